@@ -1,0 +1,167 @@
+"""Top-n unseen restaurants for every cohort user in one distributed plan.
+
+Plan shape (per the cost of each side at scale):
+
+* Users are the large side. Each distinct hashed cohort user is joined with
+  its factor vector and with the set of catalogue items it already rated
+  (a set of at most the catalogue's size), then hash-partitioned by user.
+* The scored catalogue (item, vector) is broadcast only after its row count
+  is checked against ``max_broadcast_items``. A larger catalogue is cut into
+  chunks under that bound and each chunk's per-user top-n is merged.
+* Within each user partition every catalogue item is scored, seen items are
+  skipped and a ranking window keeps the top n. The user-item candidates are
+  never shuffled: the only exchange before ranking is the one on user.
+* Ranking runs once per distinct hashed user; user id strings join back
+  afterwards, so strings sharing a hash share the list.
+"""
+
+from __future__ import annotations
+
+import math
+
+from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
+
+from dinerank.functions import java_string_hash
+from dinerank.operators.scoring import dot, factor_rank, top_n
+
+# Largest catalogue broadcast whole: about 8 MB of rank-12 float vectors.
+DEFAULT_MAX_BROADCAST_ITEMS = 100_000
+
+
+def cohort_keys(users: DataFrame) -> DataFrame:
+    """``(user_id, user)`` for distinct non-null user id strings."""
+    return (
+        users.select("user_id").where(F.col("user_id").isNotNull()).distinct()
+        .withColumn("user", java_string_hash("user_id"))
+    )
+
+
+def catalogue_items(restaurants: DataFrame) -> DataFrame:
+    """Distinct hashed items ``(item)`` of a restaurant table."""
+    return restaurants.select(java_string_hash("business_id").alias("item")).where(
+        F.col("item").isNotNull()
+    ).distinct()
+
+
+def _checked_broadcast(items: DataFrame, max_items: int) -> tuple[int, int]:
+    """Counts the catalogue and returns ``(count, chunks)`` keeping each chunk broadcastable."""
+    n = items.count()
+    chunks = max(1, math.ceil(n / max_items))
+    return n, chunks
+
+
+def candidate_pairs(users: DataFrame, items: DataFrame,
+                    max_broadcast_items: int = DEFAULT_MAX_BROADCAST_ITEMS) -> DataFrame:
+    """``(user_id, user, item)``: every cohort user with every distinct catalogue item.
+
+    The result is the full product by definition (users times items rows).
+    The item side is broadcast only after its size is checked; a larger
+    catalogue is paired chunk by chunk.
+    """
+    cohort = cohort_keys(users)
+    _, chunks = _checked_broadcast(items, max_broadcast_items)
+    parts = []
+    for c in range(chunks):
+        chunk = items if chunks == 1 else items.where(F.pmod(F.col("item"), F.lit(chunks)) == c)
+        parts.append(cohort.crossJoin(F.broadcast(chunk.select("item"))))
+    out = parts[0]
+    for p in parts[1:]:
+        out = out.unionByName(p)
+    return out.select("user_id", "user", "item")
+
+
+def exclude_seen(candidates: DataFrame, seen: DataFrame) -> DataFrame:
+    """Candidate rows whose hashed ``(user, item)`` is not among ``seen`` pairs."""
+    return candidates.join(seen.select("user", "item").distinct(), ["user", "item"], "left_anti").select(
+        *candidates.columns
+    )
+
+
+def _users_with_seen(users: DataFrame, seen: DataFrame, items: DataFrame,
+                     user_factors: DataFrame | None, partitions: int) -> DataFrame:
+    """Distinct hashed cohort users with their (optional) vector and seen catalogue items."""
+    distinct_users = cohort_keys(users).select("user").distinct()
+    if user_factors is not None:
+        distinct_users = distinct_users.join(
+            user_factors.select(F.col("id").alias("user"), F.col("features").alias("uf")), "user"
+        )
+    seen_sets = (
+        seen.select("user", "item").join(items.select("item"), "item", "left_semi")
+        .join(distinct_users.select("user"), "user", "left_semi")
+        .groupBy("user").agg(F.collect_set("item").alias("seen"))
+    )
+    return distinct_users.join(seen_sets, "user", "left").repartition(partitions, "user")
+
+
+def unseen_candidates(users: DataFrame, items: DataFrame, seen: DataFrame,
+                      max_broadcast_items: int = DEFAULT_MAX_BROADCAST_ITEMS) -> DataFrame:
+    """``(user_id, user, item)``: candidate pairs minus the pairs in ``seen``.
+
+    Equal to ``exclude_seen(candidate_pairs(users, items), seen)`` but the
+    products are built inside user partitions, so they are never shuffled.
+    """
+    spark = users.sparkSession
+    parts_n = int(spark.conf.get("spark.sql.shuffle.partitions"))
+    items = items.select("item").distinct()
+    side = _users_with_seen(users, seen, items, None, parts_n)
+    _, chunks = _checked_broadcast(items, max_broadcast_items)
+    parts = []
+    for c in range(chunks):
+        chunk = items if chunks == 1 else items.where(F.pmod(F.col("item"), F.lit(chunks)) == c)
+        pairs = side.crossJoin(F.broadcast(chunk))
+        keep = ~F.coalesce(F.array_contains(F.col("seen"), F.col("item")), F.lit(False))
+        parts.append(pairs.where(keep).select("user", "item"))
+    out = parts[0]
+    for p in parts[1:]:
+        out = out.unionByName(p)
+    return cohort_keys(users).join(out, "user").select("user_id", "user", "item")
+
+
+def recommend(users: DataFrame, items: DataFrame, seen: DataFrame, user_factors: DataFrame,
+              item_factors: DataFrame, n: int = 10, rank: int | None = None,
+              max_broadcast_items: int = DEFAULT_MAX_BROADCAST_ITEMS) -> DataFrame:
+    """``(user_id, user, position, item, prediction)``: top ``n`` unseen catalogue items per cohort user.
+
+    ``users`` holds cohort user id strings, ``items`` the catalogue's hashed
+    items, ``seen`` hashed ``(user, item)`` pairs to skip. Users or items
+    without vectors get no rows; each user gets ``min(n, m)`` rows for ``m``
+    scorable unseen items, ties by lower item.
+    """
+    spark = users.sparkSession
+    parts_n = int(spark.conf.get("spark.sql.shuffle.partitions"))
+    rank = rank or factor_rank(item_factors) or 1
+    items = items.select("item").distinct()
+    scored_items = items.join(
+        item_factors.select(F.col("id").alias("item"), F.col("features").alias("itf")), "item"
+    )
+    side = _users_with_seen(users, seen, items, user_factors, parts_n)
+    _, chunks = _checked_broadcast(scored_items, max_broadcast_items)
+    tops = []
+    for c in range(chunks):
+        chunk = scored_items if chunks == 1 else scored_items.where(F.pmod(F.col("item"), F.lit(chunks)) == c)
+        pairs = side.crossJoin(F.broadcast(chunk))
+        keep = ~F.coalesce(F.array_contains(F.col("seen"), F.col("item")), F.lit(False))
+        scored = pairs.where(keep).select("user", "item", dot("uf", "itf", rank).alias("prediction"))
+        tops.append(top_n(scored, n))
+    best = tops[0]
+    if chunks > 1:
+        merged = tops[0].select("user", "item", "prediction")
+        for t in tops[1:]:
+            merged = merged.unionByName(t.select("user", "item", "prediction"))
+        best = top_n(merged, n)
+    return cohort_keys(users).join(best, "user").select("user_id", "user", "position", "item", "prediction")
+
+
+def attach_item_names(recs: DataFrame, dictionary: DataFrame) -> DataFrame:
+    """Adds ``business_id`` and ``name`` from the item dictionary to each recommendation."""
+    return recs.join(dictionary.select("item", "business_id", "name"), "item")
+
+
+def backtest(recs: DataFrame, actuals: DataFrame) -> DataFrame:
+    """Adds ``actual``: the stars the user later gave the item, else null.
+
+    Every recommendation row stays exactly once (``actuals`` has one row per
+    hashed pair).
+    """
+    return recs.join(actuals.select("user", "item", "actual"), ["user", "item"], "left")
