@@ -2,10 +2,17 @@
 
 Ratings key users, restaurants and reviews by the signed 32-bit Java
 ``String.hashCode`` of their id (h = 31*h + c over UTF-16 code units, with
-wraparound). Spark's own ``hash`` and ``xxhash64`` give different values, so
-the key is computed by the JVM itself: ``reflect`` calls
-``java.util.Objects.hashCode`` on each string. The call stays JVM-side and
-is about seven times faster than an equivalent higher-order SQL expression.
+wraparound). Spark's own ``hash`` and ``xxhash64`` give different values.
+
+Two JVM-side forms are offered:
+
+* ``"reflect"`` (default) lets the JVM compute the hash itself by calling
+  ``java.util.Objects.hashCode`` through ``reflect``. It is about ten times
+  faster than the SQL form, but Catalyst treats it as non-deterministic, so
+  it must not appear directly inside an aggregate: compute the key in a
+  projection first and aggregate the column (as every operator here does).
+* ``"sql"`` is a deterministic higher-order expression over code points,
+  splitting characters above U+FFFF into their two UTF-16 units.
 """
 
 from __future__ import annotations
@@ -18,8 +25,26 @@ def _col(c: Column | str) -> Column:
     return F.col(c) if isinstance(c, str) else c
 
 
-def java_string_hash(c: Column | str) -> Column:
+HASH_METHOD = "reflect"
+
+# Java string hash as a deterministic SQL expression over code points of {s}.
+_SQL_HASH = (
+    "CAST(aggregate(sequence(1, char_length({s})), 0L, (h, i) -> "
+    "CASE WHEN ascii(substring({s}, i, 1)) < 65536 "
+    "THEN pmod(h * 31 + ascii(substring({s}, i, 1)), 4294967296) "
+    "ELSE pmod(h * 961 + (55232 + shiftright(ascii(substring({s}, i, 1)), 10)) * 31 "
+    "+ (56320 + (ascii(substring({s}, i, 1)) & 1023)), 4294967296) END, "
+    "h -> CASE WHEN h >= 2147483648 THEN h - 4294967296 ELSE h END) AS INT)"
+)
+
+
+def java_string_hash(c: Column | str, method: str | None = None) -> Column:
     """Signed 32-bit Java string hash of a string column; null stays null."""
+    method = method or HASH_METHOD
+    if method == "sql":
+        if not isinstance(c, str):
+            raise ValueError("the sql hash form takes a column name")
+        return F.when(F.col(c).isNotNull(), F.expr(_SQL_HASH.format(s=f"`{c}`")))
     c = _col(c)
     hashed = F.call_function("reflect", F.lit("java.util.Objects"), F.lit("hashCode"), c)
     return F.when(c.isNotNull(), hashed.cast("int"))

@@ -8,7 +8,7 @@ independent evaluation.
 from dinerank.functions.ids import duckdb_java_hash
 
 # Restaurant test: a whole category, lower-cased, is 'food' or 'restaurants'.
-IS_RESTAURANT = "coalesce(len(list_filter(categories, c -> lower(c) IN ('food', 'restaurants'))) > 0, false)"
+IS_RESTAURANT = "coalesce(len(list_filter(categories, lambda c: lower(c) IN ('food', 'restaurants'))) > 0, false)"
 # Regional test: the state is exactly NJ, NY or CT.
 IS_REGIONAL = "coalesce(state IN ('NJ', 'NY', 'CT'), false)"
 # Review periods by the first four characters of the date text.

@@ -31,7 +31,11 @@ RECOMMENDED_CONF = {
 def build_session(master: str | None = None, app_name: str = "dinerank",
                   shuffle_partitions: int | None = None, extra: dict | None = None) -> SparkSession:
     """A session with the recommended settings; the web UI stays off."""
-    builder = SparkSession.builder.appName(app_name).config("spark.ui.enabled", "false")
+    builder = (
+        SparkSession.builder.appName(app_name)
+        .config("spark.ui.enabled", "false")
+        .config("spark.ui.showConsoleProgress", "false")
+    )
     if master:
         builder = builder.master(master)
     for key, value in RECOMMENDED_CONF.items():

@@ -21,6 +21,7 @@ are under the session's shared work root.
 from __future__ import annotations
 
 import logging
+import os
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -29,7 +30,7 @@ from pyspark.sql.types import StructType
 from dinerank import schemas
 from dinerank.functions import is_restaurant, java_string_hash
 from dinerank.operators.upserts import latest_feed_reviews
-from dinerank.session import job_folder
+from dinerank.session import job_folder, local_path
 from dinerank.sources.deliveries import decode_review_feed
 from dinerank.sources.tables import load_businesses, table_path
 
@@ -72,6 +73,11 @@ def ingest_review_feed(spark: SparkSession, source: str, folder: str,
     reader = spark.readStream.schema(schemas.REVIEW_FEED)
     if max_files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", str(max_files_per_trigger))
+    local = local_path(source)
+    if local is not None and os.path.isfile(local):
+        # A single-file table is watched through its folder, filtered to its name.
+        reader = reader.option("pathGlobFilter", os.path.basename(local))
+        source = os.path.dirname(local)
     stream = reader.parquet(source)
     query = (
         stream.writeStream.foreachBatch(_apply_batch(folder))
@@ -118,10 +124,11 @@ def rating_counts(current: DataFrame, businesses: DataFrame) -> DataFrame:
     """One row: current ratings of catalogue restaurants, distinct hashed users and items."""
     restaurants = businesses.where(is_restaurant("categories")).select("business_id").distinct()
     rated = current.where(F.col("stars").isNotNull()).join(restaurants, "business_id", "left_semi")
-    return rated.agg(
+    keyed = rated.select(java_string_hash("user_id").alias("user"), java_string_hash("business_id").alias("item"))
+    return keyed.agg(
         F.count(F.lit(1)).alias("n_ratings"),
-        F.count_distinct(java_string_hash("user_id")).alias("n_users"),
-        F.count_distinct(java_string_hash("business_id")).alias("n_items"),
+        F.count_distinct("user").alias("n_users"),
+        F.count_distinct("item").alias("n_items"),
     )
 
 
