@@ -19,7 +19,7 @@ from dinerank.operators.ratings import (
     to_ratings,
     user_history,
 )
-from dinerank.operators.recommend import (
+from dinerank.operators.recommendation import (
     attach_item_names,
     backtest,
     candidate_pairs,

@@ -24,6 +24,16 @@ from pyspark.sql import functions as F
 
 from dinerank.functions import java_string_hash
 from dinerank.operators.scoring import dot, factor_rank, top_n
+from dinerank.operators.sql_parts import COHORT, REGIONAL_ITEMS, USER_HISTORY
+
+# Reference SQL (DuckDB, views named after the tables).
+CANDIDATE_PAIRS_SQL = f"""
+SELECT c.user_id, c."user", i.item FROM ({COHORT}) c CROSS JOIN ({REGIONAL_ITEMS}) i
+"""
+EXCLUDE_SEEN_SQL = f"""
+SELECT c.user_id, c."user", i.item FROM ({COHORT}) c CROSS JOIN ({REGIONAL_ITEMS}) i
+WHERE NOT EXISTS (SELECT 1 FROM ({USER_HISTORY}) h WHERE h."user" = c."user" AND h.item = i.item)
+"""
 
 # Largest catalogue broadcast whole: about 8 MB of rank-12 float vectors.
 DEFAULT_MAX_BROADCAST_ITEMS = 100_000

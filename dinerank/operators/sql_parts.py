@@ -84,3 +84,61 @@ WITH r AS (SELECT {duckdb_java_hash('business_id')} AS item, business_id, name
 SELECT DISTINCT m.item, m.business_id, r.name
 FROM m JOIN r ON r.item = m.item AND r.business_id = m.business_id
 """
+
+
+def _json_field(field: str, spark_type: str, line: str = "line") -> str:
+    """DuckDB text extracting one typed field of a JSON-object line, null on a type mismatch."""
+    t = f"json_type({line}, '$.{field}')"
+    if spark_type == "string":
+        value = f"json_extract_string({line}, '$.{field}')"
+    elif spark_type == "double":
+        value = f"CASE WHEN {t} IN ('UBIGINT', 'BIGINT', 'DOUBLE') THEN CAST(json_extract({line}, '$.{field}') AS DOUBLE) END"
+    elif spark_type == "bigint":
+        value = f"CASE WHEN {t} IN ('UBIGINT', 'BIGINT') THEN CAST(json_extract({line}, '$.{field}') AS BIGINT) END"
+    elif spark_type == "array<string>":
+        value = f"CASE WHEN {t} = 'ARRAY' THEN CAST(json_extract({line}, '$.{field}') AS VARCHAR[]) END"
+    else:
+        raise ValueError(spark_type)
+    return f"CASE WHEN json_valid({line}) THEN {value} END AS {field}"
+
+
+def json_fields(columns: list[tuple[str, str]], line: str = "line") -> str:
+    return ",\n       ".join(_json_field(name, t, line) for name, t in columns)
+
+
+BUSINESS_FIELDS = [
+    ("business_id", "string"), ("name", "string"), ("neighborhood", "string"), ("address", "string"),
+    ("city", "string"), ("state", "string"), ("postal_code", "string"), ("latitude", "double"),
+    ("longitude", "double"), ("stars", "double"), ("review_count", "bigint"), ("is_open", "bigint"),
+    ("attributes", "array<string>"), ("categories", "array<string>"), ("hours", "array<string>"),
+    ("type", "string"),
+]
+REVIEW_FIELDS = [
+    ("review_id", "string"), ("user_id", "string"), ("business_id", "string"), ("stars", "double"),
+    ("date", "string"), ("text", "string"), ("useful", "bigint"), ("funny", "bigint"), ("cool", "bigint"),
+    ("type", "string"),
+]
+IS_OBJECT_LINE = "(CASE WHEN json_valid(line) THEN json_type(line) = 'OBJECT' ELSE false END)"
+
+# Reason a feed line is rejected, or null (the same rules as the Spark validation).
+FEED_REASON = f"""CASE
+  WHEN NOT coalesce({IS_OBJECT_LINE}, false) THEN 'malformed'
+  WHEN coalesce(json_type(line, '$.review_id'), '') <> 'VARCHAR'
+    OR coalesce(json_type(line, '$.user_id'), '') <> 'VARCHAR'
+    OR coalesce(json_type(line, '$.business_id'), '') <> 'VARCHAR' THEN 'missing_id'
+  WHEN coalesce(json_type(line, '$.stars'), '') NOT IN ('UBIGINT', 'BIGINT', 'DOUBLE')
+    OR NOT coalesce(TRY_CAST(json_extract(line, '$.stars') AS DOUBLE) BETWEEN 1 AND 5, false) THEN 'bad_stars'
+END"""
+
+DECODED_FEED = f"""
+SELECT feed_seq, arrived_at, line, ({FEED_REASON}) AS reason
+FROM review_feed
+"""
+
+LATEST_FEED_REVIEWS = f"""
+SELECT {json_fields(REVIEW_FIELDS)}, arrived_at, feed_seq
+FROM (SELECT *, row_number() OVER (PARTITION BY json_extract_string(line, '$.review_id')
+                                   ORDER BY arrived_at DESC, feed_seq DESC) AS rn
+      FROM ({DECODED_FEED}) d WHERE reason IS NULL) w
+WHERE rn = 1
+"""

@@ -11,6 +11,33 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from dinerank import schemas
+from dinerank.operators.sql_parts import BUSINESS_FIELDS, IS_OBJECT_LINE, LATEST_FEED_REVIEWS, json_fields
+
+_BUSINESS_COLS = ", ".join(name for name, _ in BUSINESS_FIELDS)
+_REVIEW_COLS = "review_id, user_id, business_id, stars, date, text, useful, funny, cool, type"
+
+# Reference SQL (DuckDB, views named after the tables).
+CATALOGUE_REFRESH_SQL = f"""
+WITH lines AS (
+  SELECT line_no, {json_fields(BUSINESS_FIELDS)}
+  FROM business_lines
+  WHERE coalesce({IS_OBJECT_LINE}, false)
+    AND CASE WHEN json_valid(line) THEN json_type(line, '$.business_id') = 'VARCHAR' ELSE false END),
+latest AS (
+  SELECT * FROM (SELECT *, row_number() OVER (PARTITION BY business_id ORDER BY line_no DESC) AS rn FROM lines) x
+  WHERE rn = 1)
+SELECT {_BUSINESS_COLS}, 'delivery' AS origin FROM latest
+UNION ALL
+SELECT DISTINCT {_BUSINESS_COLS}, 'catalogue' AS origin FROM businesses
+WHERE business_id IS NOT NULL AND business_id NOT IN (SELECT business_id FROM latest)
+"""
+REVIEW_FEED_MERGE_SQL = f"""
+WITH w AS ({LATEST_FEED_REVIEWS})
+SELECT {_REVIEW_COLS}, 'feed' AS origin FROM w
+UNION ALL
+SELECT {_REVIEW_COLS}, 'snapshot' AS origin FROM reviews r
+WHERE r.review_id IS NULL OR r.review_id NOT IN (SELECT review_id FROM w)
+"""
 
 
 def refresh_catalogue(businesses: DataFrame, decoded_lines: DataFrame) -> DataFrame:

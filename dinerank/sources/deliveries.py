@@ -13,12 +13,46 @@ from pyspark.sql import functions as F
 from dinerank import schemas
 from dinerank.functions import is_restaurant
 from dinerank.functions.json_lines import decode, is_json_number, is_json_object, is_json_string, parse_variant
+from dinerank.operators.sql_parts import (
+    BUSINESS_FIELDS,
+    DECODED_FEED,
+    IS_OBJECT_LINE,
+    IS_RESTAURANT,
+    REVIEW_FIELDS,
+    json_fields,
+)
 
 # Reasons a review feed line is rejected, in the order they are tested.
 REJECT_REASONS = ("malformed", "missing_id", "bad_stars")
 # Ids a review feed line must carry as JSON strings.
 REVIEW_IDS = ("review_id", "user_id", "business_id")
 
+# Reference SQL (DuckDB, views named after the tables).
+READ_BUSINESSES_SQL = f"""
+SELECT line_no, {json_fields(BUSINESS_FIELDS)}
+FROM business_lines WHERE coalesce({IS_OBJECT_LINE}, false)
+"""
+AUDIT_BUSINESSES_SQL = f"""
+SELECT line_no, business_id, name, coalesce(ok AND {IS_RESTAURANT}, false) AS is_restaurant, NOT ok AS is_corrupt
+FROM (SELECT line_no, ok,
+             CASE WHEN json_valid(line) AND ok THEN json_extract_string(line, '$.business_id') END AS business_id,
+             CASE WHEN json_valid(line) AND ok THEN json_extract_string(line, '$.name') END AS name,
+             CASE WHEN json_valid(line) AND ok AND json_type(line, '$.categories') = 'ARRAY'
+                  THEN CAST(json_extract(line, '$.categories') AS VARCHAR[]) END AS categories
+      FROM (SELECT line_no, line, coalesce({IS_OBJECT_LINE}, false) AS ok FROM business_lines) l) a
+"""
+READ_REVIEWS_SQL = f"""
+SELECT feed_seq, arrived_at, {json_fields(REVIEW_FIELDS)}
+FROM review_feed WHERE coalesce({IS_OBJECT_LINE}, false)
+"""
+REVIEW_FEED_VALIDATION_SQL = f"""
+SELECT feed_seq, arrived_at,
+       CASE WHEN reason IS DISTINCT FROM 'malformed' THEN json_extract_string(line, '$.review_id') END AS review_id,
+       reason,
+       feed_seq > min(feed_seq) OVER (PARTITION BY line) AS is_redelivery
+FROM ({DECODED_FEED}) d
+"""
+
 
 def decode_business_lines(lines: DataFrame) -> DataFrame:
     """``(line_no, <16 business fields>, is_object)`` for every delivery line.

@@ -13,6 +13,16 @@ from pyspark.sql.types import StructType
 from dinerank import schemas
 
 
+def _select_sql(table: str, schema: StructType) -> str:
+    return f"SELECT {', '.join(schema.fieldNames())} FROM {table}"
+
+
+# Reference SQL (DuckDB, views named after the tables).
+READ_USERS_SQL = _select_sql("users", schemas.USER)
+READ_TIPS_SQL = _select_sql("tips", schemas.TIP)
+READ_CHECKINS_SQL = _select_sql("checkins", schemas.CHECKIN)
+
+
 def table_path(tables_dir: str, name: str) -> str:
     """Location of a stored table: ``<tables_dir>/<name>.parquet``."""
     return f"{tables_dir.rstrip('/')}/{name}.parquet"

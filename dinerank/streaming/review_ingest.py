@@ -29,13 +29,25 @@ from pyspark.sql.types import StructType
 
 from dinerank import schemas
 from dinerank.functions import is_restaurant, java_string_hash
+from dinerank.operators.sql_parts import IS_RESTAURANT, LATEST_FEED_REVIEWS
 from dinerank.operators.upserts import latest_feed_reviews
+from dinerank.functions.ids import duckdb_java_hash
 from dinerank.session import job_folder, local_path
 from dinerank.sources.deliveries import decode_review_feed
 from dinerank.sources.tables import load_businesses, table_path
 
 log = logging.getLogger(__name__)
 
+# Reference SQL (DuckDB): the final tables once the whole feed is consumed.
+STREAM_REVIEW_INGEST_SQL = LATEST_FEED_REVIEWS
+STREAM_RATING_SUMMARY_SQL = f"""
+SELECT count(*) AS n_ratings, count(DISTINCT {duckdb_java_hash('user_id')}) AS n_users,
+       count(DISTINCT {duckdb_java_hash('business_id')}) AS n_items
+FROM ({LATEST_FEED_REVIEWS}) c
+WHERE stars IS NOT NULL
+  AND business_id IN (SELECT business_id FROM businesses WHERE {IS_RESTAURANT})
+"""
+
 CURRENT_COLUMNS = schemas.REVIEW_COLUMNS + ["arrived_at", "feed_seq"]
 LOG_SCHEMA = StructType.fromDDL(
     "review_id string, user_id string, business_id string, stars double, date string, text string, "
