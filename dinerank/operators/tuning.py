@@ -18,6 +18,8 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
+
+from dinerank.schemas import struct
 from pyspark.sql.utils import AnalysisException
 
 from dinerank.operators.model import DEFAULT_SEED, fit_als
@@ -30,11 +32,11 @@ DEFAULT_RANKS = (8, 12)
 DEFAULT_REG_PARAMS = (0.1, 10.0)
 DEFAULT_MAX_ITERS = (10, 20)
 
-TRIALS_SCHEMA = StructType.fromDDL(
+TRIALS_SCHEMA = struct(
     "trial int, rank int, reg_param double, max_iter int, rmse double, n_scored bigint"
 )
 # Stored trials also record the folder holding their factor tables.
-STORED_TRIALS_SCHEMA = StructType.fromDDL(
+STORED_TRIALS_SCHEMA = struct(
     "trial int, rank int, reg_param double, max_iter int, rmse double, n_scored bigint, factors string"
 )
 TRIAL_COLUMNS = TRIALS_SCHEMA.fieldNames()

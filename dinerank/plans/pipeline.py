@@ -13,6 +13,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
+from dinerank.schemas import struct
+
 from dinerank import operators as op
 from dinerank.functions import in_history, in_holdout, in_region
 from dinerank.plans.inputs import ReviewInputs
@@ -20,7 +22,7 @@ from dinerank.plans.writes import run_folder, write_table
 
 log = logging.getLogger(__name__)
 
-REPORT_SCHEMA = StructType.fromDDL("step string, metric string, value double")
+REPORT_SCHEMA = struct("step string, metric string, value double")
 
 RESULT_COLUMNS = ["user_id", "position", "business_id", "name", "prediction", "actual"]
 

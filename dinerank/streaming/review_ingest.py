@@ -27,6 +27,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
+from dinerank.schemas import struct
+
 from dinerank import schemas
 from dinerank.functions import is_restaurant, java_string_hash
 from dinerank.operators.sql_parts import IS_RESTAURANT, LATEST_FEED_REVIEWS
@@ -49,12 +51,12 @@ WHERE stars IS NOT NULL
 """
 
 CURRENT_COLUMNS = schemas.REVIEW_COLUMNS + ["arrived_at", "feed_seq"]
-LOG_SCHEMA = StructType.fromDDL(
+LOG_SCHEMA = struct(
     "review_id string, user_id string, business_id string, stars double, date string, text string, "
     "useful bigint, funny bigint, cool bigint, type string, arrived_at timestamp, feed_seq bigint, "
     "batch_id bigint"
 )
-QUARANTINE_SCHEMA = StructType.fromDDL(
+QUARANTINE_SCHEMA = struct(
     "feed_seq bigint, arrived_at timestamp, reason string, line string, batch_id bigint"
 )
 
