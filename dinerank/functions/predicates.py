@@ -27,19 +27,30 @@ def is_restaurant(categories: Column | str = "categories", wanted: Sequence[str]
 
 
 def in_region(state: Column | str = "state", states: Sequence[str] = DEFAULT_STATES) -> Column:
-    """Exact, case-sensitive state membership; null is not regional."""
+    """Exact, case-sensitive state membership.
+
+    A null state gives null, which filters and counts like false; the plain
+    ``IN`` form is pushed down into Parquet scans.
+    """
     s = F.col(state) if isinstance(state, str) else state
-    return F.coalesce(s.isin(*states), F.lit(False))
+    return s.isin(*states)
 
 
-def _year(date: Column) -> Column:
-    return F.substring(date, 1, 4)
+def _starts_with_any(d: Column, prefixes: Sequence[str]) -> Column:
+    cond = d.startswith(prefixes[0])
+    for p in prefixes[1:]:
+        cond = cond | d.startswith(p)
+    return cond
 
 
 def in_holdout(date: Column | str = "date", holdout_years: Sequence[str] = DEFAULT_HOLDOUT_YEARS) -> Column:
-    """Date text starting with a holdout year; null dates are in neither period."""
+    """Date text starting with a holdout year, in any separator style.
+
+    Null dates give null (in neither period). Prefix tests push down into
+    Parquet scans and prune date-partitioned tables.
+    """
     d = F.col(date) if isinstance(date, str) else date
-    return F.coalesce(_year(d).isin(*holdout_years), F.lit(False))
+    return _starts_with_any(d, holdout_years)
 
 
 def in_history(date: Column | str = "date", holdout_years: Sequence[str] = DEFAULT_HOLDOUT_YEARS) -> Column:
@@ -49,4 +60,4 @@ def in_history(date: Column | str = "date", holdout_years: Sequence[str] = DEFAU
     long enough; null and short dates are in neither period.
     """
     d = F.col(date) if isinstance(date, str) else date
-    return F.coalesce((F.length(d) >= 4) & ~_year(d).isin(*holdout_years), F.lit(False))
+    return (F.length(d) >= 4) & ~_starts_with_any(d, holdout_years)

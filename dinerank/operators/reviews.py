@@ -87,7 +87,7 @@ def _restaurant_names(businesses: DataFrame) -> DataFrame:
         filter_by_category(businesses.select("business_id", "name", "state", "categories"))
         .where(F.col("business_id").isNotNull())
         .select("business_id", "name", "state")
-        .dropDuplicates(["business_id"])
+        .distinct()
     )
 
 
@@ -121,7 +121,7 @@ def enrich_reviews_wide(reviews: DataFrame, businesses: DataFrame) -> DataFrame:
     The business's ``stars`` and ``type`` become ``business_stars`` and
     ``business_type`` so that ``stars`` and ``type`` stay the review's.
     """
-    rest = filter_by_category(businesses).where(F.col("business_id").isNotNull()).dropDuplicates(["business_id"])
+    rest = filter_by_category(businesses).where(F.col("business_id").isNotNull()).distinct()
     rest = rest.select(
         *[
             F.col(c).alias({"stars": "business_stars", "type": "business_type"}.get(c, c))

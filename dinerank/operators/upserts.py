@@ -56,7 +56,7 @@ def refresh_catalogue(businesses: DataFrame, decoded_lines: DataFrame) -> DataFr
     ).select("rec.*").withColumn("origin", F.lit("delivery"))
     kept = (
         businesses.where(F.col("business_id").isNotNull())
-        .dropDuplicates(["business_id"])
+        .distinct()
         .join(latest.select("business_id"), "business_id", "left_anti")
         .select(*cols)
         .withColumn("origin", F.lit("catalogue"))

@@ -61,12 +61,14 @@ def test_is_restaurant_whole_lowercased_elements(spark):
 def test_in_region_is_exact(spark):
     df = spark.createDataFrame([("NJ",), ("nj",), ("NJ ",), ("PA",), (None,)], "state string")
     got = [r["r"] for r in df.select(in_region("state").alias("r")).collect()]
-    assert got == [True, False, False, False, False]
+    assert got == [True, False, False, False, None]
+    assert [r["state"] for r in df.where(in_region("state")).collect()] == ["NJ"]
 
 
 def test_periods(spark):
     dates = ["2015-12-31", "2016-01-01", "2017-12-31", "2018-01-01", "2016/05/01", "2015/03/01", "20", None]
     df = spark.createDataFrame([(d,) for d in dates], "date string")
     rows = df.select(in_history("date").alias("h"), in_holdout("date").alias("o")).collect()
-    assert [r["h"] for r in rows] == [True, False, False, True, False, True, False, False]
-    assert [r["o"] for r in rows] == [False, True, True, False, True, False, False, False]
+    assert [bool(r["h"]) for r in rows] == [True, False, False, True, False, True, False, False]
+    assert [bool(r["o"]) for r in rows] == [False, True, True, False, True, False, False, False]
+    assert rows[-1]["h"] is None and rows[-1]["o"] is None
