@@ -8,17 +8,29 @@ factors. Long fits checkpoint to the session's checkpoint directory.
 
 from __future__ import annotations
 
+import math
+
 from pyspark.ml.recommendation import ALS, ALSModel
 from pyspark.sql import DataFrame
 
 from dinerank.session import work_root
 
 DEFAULT_SEED = 42
+# Training rows per ALS block: small inputs use few blocks (less per-stage
+# overhead), large ones as many as the session's shuffle partitions.
+ROWS_PER_BLOCK = 500_000
+
 
+def blocks_for(df: DataFrame, rows: int | None = None) -> int:
+    """ALS block count for a training set: one per ``ROWS_PER_BLOCK`` rows, at most
+    the session's shuffle partition count.
 
-def default_blocks(df: DataFrame) -> int:
-    """Block count for ALS: the session's shuffle partition count."""
-    return max(1, int(df.sparkSession.conf.get("spark.sql.shuffle.partitions")))
+    A function of the row count only, so refitting the same data uses the
+    same blocks and gives the same factors.
+    """
+    rows = df.count() if rows is None else rows
+    cap = max(1, int(df.sparkSession.conf.get("spark.sql.shuffle.partitions")))
+    return max(1, min(cap, math.ceil(rows / ROWS_PER_BLOCK)))
 
 
 def fit_als(train: DataFrame, rank: int = 8, reg_param: float = 0.1, max_iter: int = 10,
@@ -30,7 +42,7 @@ def fit_als(train: DataFrame, rank: int = 8, reg_param: float = 0.1, max_iter: i
     when scoring).
     """
     work_root(train.sparkSession)
-    blocks = num_blocks or default_blocks(train)
+    blocks = num_blocks or blocks_for(train)
     als = ALS(
         rank=rank,
         maxIter=max_iter,

@@ -1,10 +1,12 @@
 """Review operators: periods, deduplication, enrichment and the returning cohort.
 
 Reviews are the largest table and are skewed: one business holds about a
-tenth of all rows and a few users are very active. Plans here therefore
-shuffle reviews on keys that spread them (whole rows, review_id, distinct
-user ids) and leave the skewed business_id join to adaptive skew splitting,
-with nothing downstream that needs business_id partitioning.
+tenth of all rows, a few users are very active and copies of one review may
+be many. Plans here therefore deduplicate with map-side partial aggregation
+(copies collapse before any shuffle, which then hashes whole rows), reduce
+users to distinct ids before pairing them, and leave the skewed business_id
+join to adaptive skew splitting, with nothing after it that needs
+business_id partitioning.
 """
 
 from __future__ import annotations
@@ -70,11 +72,11 @@ def distinct_reviews(reviews: DataFrame) -> DataFrame:
     """Each row equal in every column once; rows sharing a review_id but
     differing anywhere (text, votes) all stay.
 
-    Exact repeats share their review_id, so the rows are hash-partitioned on
-    review_id and deduplicated within partitions: one shuffle that spreads
-    evenly whatever the business or user skew.
+    Copies collapse map-side (partial aggregation) before the shuffle, which
+    hashes whole rows, so even a group of copies holding a large share of
+    the table never lands in one task.
     """
-    return reviews.repartition("review_id").distinct()
+    return reviews.distinct()
 
 
 def _restaurant_names(businesses: DataFrame) -> DataFrame:
@@ -95,24 +97,25 @@ def enrich_reviews(reviews: DataFrame, businesses: DataFrame, columns: list[str]
     """Restaurant reviews with the restaurant's ``name`` and ``state``, exact repeats once.
 
     Inner equi-join on business_id: reviews of other, unknown or null
-    businesses drop. The join leaves its rows partitioned by business_id, which
-    one business dominates; the rows are re-partitioned on review_id before
-    deduplication so that the skewed key never lands in one task (and
-    adaptive execution may split the skewed join partition itself).
+    businesses drop. Since each business_id has one restaurant row, removing
+    repeats before the join gives the same rows as after it; doing it first
+    keeps the deduplication shuffle on whole rows and lets adaptive
+    execution split the join partition of the dominant business.
 
     With ``columns`` the result keeps only those columns but the same rows:
-    repeats are still judged on all twelve columns, with the review text
+    repeats are still judged on every column, with the review text
     represented by its length and 64-bit hash, so the text itself is never
     shuffled. Rows that differ only in text of equal length and equal hash
     would merge; for texts of one review id that is vanishingly unlikely.
     """
-    joined = reviews.join(_restaurant_names(businesses), "business_id")
+    restaurants = _restaurant_names(businesses)
     if columns is None:
-        return joined.select(*ENRICHED_COLUMNS).repartition("review_id").distinct()
+        unique = reviews.distinct()
+        return unique.join(restaurants, "business_id").select(*ENRICHED_COLUMNS)
     digest = [F.length("text").alias("_text_len"), F.xxhash64("text").alias("_text_hash")]
-    key_cols = [c for c in ENRICHED_COLUMNS if c != "text"]
-    lean = joined.select(*key_cols, *digest)
-    return lean.repartition("review_id").distinct().select(*columns)
+    key_cols = [c for c in REVIEW_COLUMNS if c != "text"]
+    unique = reviews.where(F.col("business_id").isNotNull()).select(*key_cols, *digest).distinct()
+    return unique.join(restaurants, "business_id").select(*columns)
 
 
 def enrich_reviews_wide(reviews: DataFrame, businesses: DataFrame) -> DataFrame:
@@ -131,8 +134,7 @@ def enrich_reviews_wide(reviews: DataFrame, businesses: DataFrame) -> DataFrame:
     wide_columns = REVIEW_COLUMNS + [
         {"stars": "business_stars", "type": "business_type"}.get(c, c) for c in BUSINESS_COLUMNS if c != "business_id"
     ]
-    joined = reviews.join(rest, "business_id")
-    return joined.select(*wide_columns).repartition("review_id").distinct()
+    return reviews.distinct().join(rest, "business_id").select(*wide_columns)
 
 
 def _regional_users(enriched: DataFrame, period, states: Sequence[str]) -> DataFrame:

@@ -11,8 +11,10 @@ from __future__ import annotations
 
 import itertools
 import logging
+import math
 import uuid
 from collections.abc import Sequence
+from concurrent.futures import ThreadPoolExecutor
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
@@ -22,8 +24,8 @@ from pyspark.sql.types import StructType
 from dinerank.schemas import struct
 from pyspark.sql.utils import AnalysisException
 
-from dinerank.operators.model import DEFAULT_SEED, fit_als
-from dinerank.operators.scoring import rmse, score_pairs
+from dinerank.operators.model import DEFAULT_SEED, blocks_for, fit_als
+from dinerank.operators.scoring import dot, rmse, score_pairs
 
 log = logging.getLogger(__name__)
 
@@ -73,9 +75,35 @@ def evaluate_factors(ratings: DataFrame, user_factors: DataFrame, item_factors:
     return rmse(ratings, preds)
 
 
-def _score(validation: DataFrame, user_factors: DataFrame, item_factors: DataFrame, rank: int):
-    row = evaluate_factors(validation, user_factors, item_factors, rank).first()
-    return row["rmse"], int(row["n_scored"])
+def pair_stats(ratings: DataFrame) -> DataFrame:
+    """Per rated pair: count ``k`` and sums of ratings and squared ratings.
+
+    Squared errors of a prediction ``p`` follow as ``s2 - 2*p*s1 + k*p^2``,
+    so each trial scores one row per pair instead of re-joining every rating.
+    """
+    r = F.col("rating")
+    return ratings.groupBy("user", "item").agg(
+        F.count(F.lit(1)).alias("k"), F.sum(r).alias("s1"), F.sum(r * r).alias("s2")
+    )
+
+
+def _score(stats: DataFrame, user_factors: DataFrame, item_factors: DataFrame, rank: int):
+    """``(rmse, n_scored)`` of factor tables from :func:`pair_stats`, as :func:`rmse` weights them."""
+    uf = user_factors.select(F.col("id").alias("user"), F.col("features").alias("uf"))
+    itf = item_factors.select(F.col("id").alias("item"), F.col("features").alias("itf"))
+    p = dot("uf", "itf", rank)
+    scored = stats.join(uf, "user").join(itf, "item").select(
+        "k", (F.col("s2") - 2 * p * F.col("s1") + F.col("k") * p * p).alias("sse")
+    )
+    row = scored.agg(
+        F.sum(F.col("k") * F.col("sse")).alias("wsse"),
+        F.sum(F.col("k") * F.col("k")).alias("wk"),
+        F.sum("k").alias("n"),
+    ).first()
+    n = int(row["n"] or 0)
+    if n == 0:
+        return None, 0
+    return math.sqrt(max(row["wsse"], 0.0) / row["wk"]), n
 
 
 def _check_train(train: DataFrame) -> None:
@@ -97,34 +125,55 @@ def _trials_frame(spark: SparkSession, trials: list[Trial]) -> DataFrame:
 def grid_search(train: DataFrame, validation: DataFrame, ranks: Sequence[int] = DEFAULT_RANKS,
                 reg_params: Sequence[float] = DEFAULT_REG_PARAMS,
                 max_iters: Sequence[int] = DEFAULT_MAX_ITERS, seed: int = DEFAULT_SEED,
-                num_blocks: int | None = None) -> tuple[DataFrame, Trial]:
+                num_blocks: int | None = None, parallelism: int = 1) -> tuple[DataFrame, Trial]:
     """Fits every grid setting on ``train`` and scores it on ``validation``.
 
     Returns the trials table ``(trial, rank, reg_param, max_iter, rmse,
     n_scored)`` and the winning :class:`Trial` with its factors. Raises a
-    clear error when train is empty or no trial can be scored.
+    clear error when train is empty or no trial can be scored; the second
+    check runs before any fit, since which validation rows can be scored
+    depends only on the ids present in train. ``parallelism`` trials are
+    fitted at once as concurrent Spark jobs; each fit is seeded, so the
+    result does not depend on it.
     """
     spark = train.sparkSession
     train = train.select("user", "item", "rating").persist()
-    validation = validation.select("user", "item", "rating").persist()
+    stats = pair_stats(validation).persist()
     _check_train(train)
-    trials: list[Trial] = []
-    best: Trial | None = None
-    for trial, rank, lam, iters in grid(ranks, reg_params, max_iters):
-        model = fit_als(train, rank, lam, iters, seed, num_blocks)
+    _check_scorable(train, stats)
+    blocks = num_blocks or blocks_for(train)
+
+    def run(setting) -> Trial:
+        trial, rank, lam, iters = setting
+        model = fit_als(train, rank, lam, iters, seed, blocks)
         uf, itf = model.userFactors, model.itemFactors
-        score, n_scored = _score(validation, uf, itf, rank)
+        score, n_scored = _score(stats, uf, itf, rank)
         log.info("trial %d rank=%d reg_param=%s max_iter=%d validation rmse=%s n_scored=%d",
                  trial, rank, lam, iters, score, n_scored)
-        t = Trial(trial, rank, lam, iters, score, n_scored, uf, itf)
-        trials.append(t)
-        if score is not None and score == score and (best is None or score < best.rmse):
-            best = t
-    validation.unpersist()
+        return Trial(trial, rank, lam, iters, score, n_scored, uf, itf)
+
+    settings = grid(ranks, reg_params, max_iters)
+    if parallelism > 1:
+        with ThreadPoolExecutor(max_workers=parallelism) as pool:
+            trials = list(pool.map(run, settings))
+    else:
+        trials = [run(s) for s in settings]
+    stats.unpersist()
     _check_scored(trials)
+    best = min((t for t in trials if t.rmse is not None and t.rmse == t.rmse), key=lambda t: (t.rmse, t.trial))
     return _trials_frame(spark, trials), best
 
 
+def _check_scorable(train: DataFrame, validation: DataFrame) -> None:
+    users = train.select("user").distinct()
+    items = train.select("item").distinct()
+    scorable = validation.join(users, "user", "left_semi").join(items, "item", "left_semi")
+    if scorable.isEmpty():
+        raise ValueError(
+            "no trial could be scored: no validation row has a user and an item seen in training"
+        )
+
+
 def best_trial(trials: DataFrame) -> DataFrame:
     """The trial with the lowest rmse; the lower trial number wins a tie.
 
@@ -171,8 +220,9 @@ def resume_grid_search(train: DataFrame, validation: DataFrame, store: str,
     """
     spark = train.sparkSession
     train = train.select("user", "item", "rating").persist()
-    validation = validation.select("user", "item", "rating").persist()
+    stats = pair_stats(validation).persist()
     _check_train(train)
+    blocks = num_blocks or blocks_for(train)
     metrics_path = f"{store}/trials"
     stored = _read_or_none(spark, metrics_path, STORED_TRIALS_SCHEMA)
     done = set() if stored is None else {r["trial"] for r in stored.select("trial").collect()}
@@ -182,20 +232,20 @@ def resume_grid_search(train: DataFrame, validation: DataFrame, store: str,
             continue
         if stop_after is not None and fitted >= stop_after:
             break
-        model = fit_als(train, rank, lam, iters, seed, num_blocks)
+        model = fit_als(train, rank, lam, iters, seed, blocks)
         # Each attempt writes into a fresh folder, so nothing is ever overwritten.
         folder = f"{store}/factors/trial={trial}/attempt={uuid.uuid4().hex}"
         model.userFactors.write.parquet(f"{folder}/side=user")
         model.itemFactors.write.parquet(f"{folder}/side=item")
         uf = spark.read.parquet(f"{folder}/side=user")
         itf = spark.read.parquet(f"{folder}/side=item")
-        score, n_scored = _score(validation, uf, itf, rank)
+        score, n_scored = _score(stats, uf, itf, rank)
         log.info("stored trial %d rank=%d reg_param=%s max_iter=%d validation rmse=%s",
                  trial, rank, lam, iters, score)
         spark.createDataFrame([(trial, rank, lam, iters, score, n_scored, folder)], STORED_TRIALS_SCHEMA) \
             .coalesce(1).write.mode("append").parquet(metrics_path)
         fitted += 1
-    validation.unpersist()
+    stats.unpersist()
     stored = spark.read.schema(STORED_TRIALS_SCHEMA).parquet(metrics_path).dropDuplicates(["trial"])
     rows = stored.collect()
     table = stored.select(*TRIAL_COLUMNS)

@@ -30,6 +30,9 @@ from dinerank.sources.tables import (
 
 log = logging.getLogger(__name__)
 
+# Grid trials fitted at once as concurrent Spark jobs.
+PARALLEL_TRIALS = 4
+
 
 # ----------------------------------------------------------------- sources
 
@@ -255,7 +258,7 @@ def fit_als(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def _grid(spark: SparkSession, tables_dir: str) -> tuple[DataFrame, Trial, DataFrame]:
     train, validation, test = _train_validation_test(ReviewInputs(spark, tables_dir))
-    trials, best = op.grid_search(train, validation)
+    trials, best = op.grid_search(train, validation, parallelism=PARALLEL_TRIALS)
     return trials, best, test
 
 

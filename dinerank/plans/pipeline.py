@@ -22,6 +22,9 @@ from dinerank.plans.writes import run_folder, write_table
 
 log = logging.getLogger(__name__)
 
+# Grid trials fitted at once as concurrent Spark jobs.
+PARALLEL_TRIALS = 4
+
 REPORT_SCHEMA = struct("step string, metric string, value double")
 
 RESULT_COLUMNS = ["user_id", "position", "business_id", "name", "prediction", "actual"]
@@ -47,7 +50,7 @@ class Report:
 
 
 def _grid_with_report(report: Report, train: DataFrame, validation: DataFrame):
-    trials, best = op.grid_search(train, validation)
+    trials, best = op.grid_search(train, validation, parallelism=PARALLEL_TRIALS)
     for r in trials.orderBy("trial").collect():
         report.add(f"trial {r['trial']}", rank=r["rank"], reg_param=r["reg_param"], max_iter=r["max_iter"],
                    validation_rmse=r["rmse"], n_scored=r["n_scored"])
