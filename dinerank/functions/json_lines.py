@@ -15,7 +15,7 @@ from __future__ import annotations
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
-from pyspark.sql.types import StructType
+from pyspark.sql.types import StringType, StructType
 
 # Variant type names of JSON numbers.
 _NUMBER_TYPES = ("TINYINT", "SMALLINT", "INT", "BIGINT", "FLOAT", "DOUBLE")
@@ -52,3 +52,22 @@ def decode(line: Column | str, schema: StructType) -> Column:
     """Typed struct of the line under ``schema`` (partial results on type errors)."""
     line = F.col(line) if isinstance(line, str) else line
     return F.from_json(line, schema)
+
+
+def typed_fields(line: Column | str, schema: StructType) -> list[Column]:
+    """One column per schema field, null where the JSON value has the wrong type.
+
+    Spark's reader already nulls a mistyped number, array or bool (a quoted
+    "4" in a double column); a string column would instead receive the text
+    of a number, so string columns also require a JSON string.
+    """
+    line = F.col(line) if isinstance(line, str) else line
+    rec = decode(line, schema)
+    v = parse_variant(line)
+    cols = []
+    for field in schema.fields:
+        value = rec[field.name]
+        if isinstance(field.dataType, StringType):
+            value = F.when(is_json_string(v, field.name), value)
+        cols.append(value.alias(field.name))
+    return cols

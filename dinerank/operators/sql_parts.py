@@ -90,7 +90,7 @@ def _json_field(field: str, spark_type: str, line: str = "line") -> str:
     """DuckDB text extracting one typed field of a JSON-object line, null on a type mismatch."""
     t = f"json_type({line}, '$.{field}')"
     if spark_type == "string":
-        value = f"json_extract_string({line}, '$.{field}')"
+        value = f"CASE WHEN {t} = 'VARCHAR' THEN json_extract_string({line}, '$.{field}') END"
     elif spark_type == "double":
         value = f"CASE WHEN {t} IN ('UBIGINT', 'BIGINT', 'DOUBLE') THEN CAST(json_extract({line}, '$.{field}') AS DOUBLE) END"
     elif spark_type == "bigint":

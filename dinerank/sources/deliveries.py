@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 
 from dinerank import schemas
 from dinerank.functions import is_restaurant
-from dinerank.functions.json_lines import decode, is_json_number, is_json_object, is_json_string, parse_variant
+from dinerank.functions.json_lines import decode, is_json_number, is_json_object, is_json_string, parse_variant, typed_fields
 from dinerank.operators.sql_parts import (
     BUSINESS_FIELDS,
     DECODED_FEED,
@@ -54,17 +54,20 @@ FROM ({DECODED_FEED}) d
 """
 
 
+def _when_object(ok, columns, names):
+    return [F.when(ok, c).alias(n) for c, n in zip(columns, names)]
+
+
 def decode_business_lines(lines: DataFrame) -> DataFrame:
     """``(line_no, <16 business fields>, is_object)`` for every delivery line.
 
     Fields are null unless the line is one JSON object.
     """
     v = parse_variant("line")
-    rec = decode("line", schemas.BUSINESS)
     ok = is_json_object(v)
     return lines.select(
         "line_no",
-        *[F.when(ok, rec[c]).alias(c) for c in schemas.BUSINESS_COLUMNS],
+        *_when_object(ok, typed_fields("line", schemas.BUSINESS), schemas.BUSINESS_COLUMNS),
         ok.alias("is_object"),
         F.when(ok, is_json_string(v, "business_id")).otherwise(F.lit(False)).alias("has_string_id"),
     )
@@ -105,6 +108,8 @@ def decode_review_feed(feed: DataFrame) -> DataFrame:
     v = parse_variant("line")
     rec = decode("line", schemas.REVIEW)
     ok = is_json_object(v)
+    # The review id is reported as decoded even when it is not a string.
+    typed = [rec["review_id"]] + typed_fields("line", schemas.REVIEW)[1:]
     ids_ok = is_json_string(v, REVIEW_IDS[0])
     for field in REVIEW_IDS[1:]:
         ids_ok = ids_ok & is_json_string(v, field)
@@ -117,7 +122,7 @@ def decode_review_feed(feed: DataFrame) -> DataFrame:
     return feed.select(
         "feed_seq",
         "arrived_at",
-        *[F.when(ok, rec[c]).alias(c) for c in schemas.REVIEW_COLUMNS],
+        *_when_object(ok, typed, schemas.REVIEW_COLUMNS),
         reason.alias("reason"),
         "line",
     )
@@ -129,10 +134,8 @@ def read_reviews(feed: DataFrame) -> DataFrame:
     A field of the wrong JSON type (quoted stars, a misnamed key) is null
     while the row stays; ``feed_seq`` and ``arrived_at`` are carried.
     """
-    v = parse_variant("line")
-    rec = decode("line", schemas.REVIEW)
-    return feed.where(is_json_object(v)).select(
-        "feed_seq", "arrived_at", *[rec[c].alias(c) for c in schemas.REVIEW_COLUMNS]
+    return feed.where(is_json_object(parse_variant("line"))).select(
+        "feed_seq", "arrived_at", *typed_fields("line", schemas.REVIEW)
     )
 
 

@@ -17,6 +17,7 @@ BUSINESS_LINES = [
     (5, '{business_id:"b3"}'),
     (6, '{"name":"no id","categories":["Restaurants",null]}'),
     (7, '{"business_id":null,"name":"null id"}'),
+    (8, '{"business_id":"b4","name":12,"review_count":4.0,"is_open":"1","latitude":"40.1"}'),
 ]
 
 
@@ -36,16 +37,20 @@ def test_audit_counts_every_line(spark):
 
 def test_read_businesses_keeps_valid_objects_only(spark):
     rows = {r["line_no"]: r for r in deliveries.read_businesses(_lines(spark)).collect()}
-    assert sorted(rows) == [1, 2, 6, 7]
+    assert sorted(rows) == [1, 2, 6, 7, 8]
     assert rows[1]["stars"] == 4.0 and rows[1]["hours"] is None
     assert rows[6]["categories"] == ["Restaurants", None]
+    mistyped = rows[8]
+    assert mistyped["business_id"] == "b4"
+    assert (mistyped["name"], mistyped["review_count"], mistyped["is_open"], mistyped["latitude"]) == (
+        None, None, None, None)
 
 
 def test_catalogue_refresh_latest_valid_line_wins(spark):
     catalogue = businesses_df(spark, [business("b1", "Old"), business("b9", "Kept"), business("b9", "Kept")])
     decoded = deliveries.decode_business_lines(_lines(spark))
     rows = {r["business_id"]: r for r in op.refresh_catalogue(catalogue, decoded).collect()}
-    assert sorted(rows) == ["b1", "b9"]
+    assert sorted(rows) == ["b1", "b4", "b9"]
     assert rows["b1"]["name"] == "A2" and rows["b1"]["origin"] == "delivery"
     assert rows["b1"]["categories"] == [" Restaurants"]
     assert rows["b9"]["origin"] == "catalogue"
@@ -66,6 +71,7 @@ FEED = [
     (8, T0, '{"review_id":"r1","user_id":"u","business_id":"b","stars":4,"date":"2018-07-01","text":"a\\nb"}'),
     (9, T0, '{"review_id":"r6","user_id":"u","business_id":"b","stars":null,"date":"2009-01-01"}'),
     (10, T0, '{"review_id":"r7","user_id":"u","business_id":"b","stars":1,"date":"2009-01-01","extra":1}'),
+    (11, T0, '{"review_id":77,"user_id":"u","business_id":"b","stars":3}'),
 ]
 
 
@@ -77,9 +83,10 @@ def test_feed_validation_reasons_and_redeliveries(spark):
     rows = {r["feed_seq"]: r for r in deliveries.review_feed_validation(_feed(spark)).collect()}
     reasons = {k: r["reason"] for k, r in rows.items()}
     assert reasons == {1: None, 2: None, 3: None, 4: "missing_id", 5: "bad_stars", 6: "bad_stars",
-                       7: "malformed", 8: None, 9: "bad_stars", 10: None}
+                       7: "malformed", 8: None, 9: "bad_stars", 10: None, 11: "missing_id"}
     assert [k for k, r in rows.items() if r["is_redelivery"]] == [8]
     assert rows[7]["review_id"] is None and rows[4]["review_id"] == "r2"
+    assert rows[11]["review_id"] == "77"
 
 
 def test_read_reviews_nulls_wrong_types_only(spark):
@@ -88,6 +95,7 @@ def test_read_reviews_nulls_wrong_types_only(spark):
     assert rows[5]["stars"] is None and rows[5]["review_id"] == "r3"
     assert rows[4]["user_id"] is None
     assert rows[1]["text"] == "a\nb"
+    assert rows[11]["review_id"] is None
 
 
 def test_feed_merge_latest_arrival_wins(spark):
