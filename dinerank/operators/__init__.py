@@ -22,6 +22,7 @@ from dinerank.operators.ratings import (
 from dinerank.operators.recommendation import (
     attach_item_names,
     backtest,
+    backtest_summary,
     candidate_pairs,
     catalogue_items,
     cohort_keys,

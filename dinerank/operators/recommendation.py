@@ -175,3 +175,30 @@ def backtest(recs: DataFrame, actuals: DataFrame) -> DataFrame:
     hashed pair).
     """
     return recs.join(actuals.select("user", "item", "actual"), ["user", "item"], "left")
+
+
+def backtest_summary(backtested: DataFrame) -> DataFrame:
+    """One row summarising a backtest: how many recommendations were later rated.
+
+    ``n_users`` distinct users with recommendations, ``n_recommendations``
+    rows, ``n_hits`` rows with a later rating, ``hit_rate`` their share,
+    ``mean_actual`` the mean later rating of hits and ``hit_rmse`` the root
+    mean squared error of predictions on hits (null without hits).
+    """
+    hit = F.col("actual").isNotNull()
+    err2 = F.pow(F.col("prediction") - F.col("actual"), 2)
+    totals = backtested.agg(
+        F.count_distinct("user_id").alias("n_users"),
+        F.count(F.lit(1)).alias("n_recommendations"),
+        F.count_if(hit).alias("n_hits"),
+        F.avg("actual").alias("mean_actual"),
+        F.avg(F.when(hit, err2)).alias("mse"),
+    )
+    return totals.select(
+        "n_users",
+        "n_recommendations",
+        "n_hits",
+        F.when(F.col("n_recommendations") > 0, F.col("n_hits") / F.col("n_recommendations")).alias("hit_rate"),
+        "mean_actual",
+        F.sqrt("mse").alias("hit_rmse"),
+    )

@@ -16,7 +16,7 @@ from pyspark.sql.types import StructType
 from dinerank.schemas import struct
 
 from dinerank import operators as op
-from dinerank.functions import in_history, in_holdout, in_region
+from dinerank.functions import in_holdout, in_region
 from dinerank.plans.inputs import ReviewInputs
 from dinerank.plans.writes import run_folder, write_table
 
@@ -138,3 +138,20 @@ def out_of_time_evaluation(spark: SparkSession, tables_dir: str) -> DataFrame:
     return err.select(
         "rmse", "n_scored", (F.col("n_scored") + F.col("n_unscored")).cast("bigint").alias("n_rows")
     )
+
+
+def out_of_time_hit_rate(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """How often recommendations from a history-only model were later rated.
+
+    ALS (rank 8, reg_param 0.1, 10 iterations) is fitted on history-period
+    ratings only; every returning user gets the ten best regional
+    restaurants not rated in history; those recommendations are compared
+    with the users' regional holdout ratings. One row: users, recommendations,
+    hits, hit rate, mean later rating of hits and prediction error on hits.
+    """
+    inputs = ReviewInputs(spark, tables_dir)
+    model = op.fit_als(inputs.history_ratings.select("user", "item", "rating"), rank=8, reg_param=0.1, max_iter=10)
+    cohort = op.returning_users(inputs.lean)
+    seen = op.user_history(inputs.history_ratings, cohort)
+    recs = op.recommend(cohort, inputs.regional_items, seen, model.userFactors, model.itemFactors, n=10, rank=8)
+    return op.backtest_summary(op.backtest(recs, op.holdout_actuals(inputs.lean)))

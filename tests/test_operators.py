@@ -212,3 +212,14 @@ def test_backtest_keeps_every_recommendation(spark):
     actuals = spark.createDataFrame([(1, 10, 4.0), (9, 11, 1.0)], "user int, item int, actual double")
     rows = op.backtest(recs, actuals).orderBy("position").collect()
     assert [r["actual"] for r in rows] == [4.0, None]
+
+
+def test_backtest_summary_counts_hits(spark):
+    rows = [("a", 1, 1, 10, 4.0, 5.0), ("a", 1, 2, 11, 3.0, None), ("b", 2, 1, 10, 2.0, 4.0), ("b", 2, 2, 12, 1.0, None)]
+    bt = spark.createDataFrame(rows, "user_id string, user int, position int, item int, prediction double, actual double")
+    row = op.backtest_summary(bt).first()
+    assert (row["n_users"], row["n_recommendations"], row["n_hits"]) == (2, 4, 2)
+    assert math.isclose(row["hit_rate"], 0.5) and math.isclose(row["mean_actual"], 4.5)
+    assert math.isclose(row["hit_rmse"], math.sqrt((1 + 4) / 2))
+    empty = op.backtest_summary(bt.where("false")).first()
+    assert empty["n_recommendations"] == 0 and empty["hit_rate"] is None and empty["hit_rmse"] is None
