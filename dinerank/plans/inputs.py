@@ -18,6 +18,7 @@ from dinerank.operators import (
     split_ratings,
     to_ratings,
 )
+from dinerank.plans.writes import run_folder, write_table
 from dinerank.sources.tables import load_businesses, load_reviews
 
 # Columns the rating, cohort and backtest steps read from enriched reviews.
@@ -26,10 +27,17 @@ LEAN_COLUMNS = ["review_id", "user_id", "business_id", "stars", "date", "state"]
 
 @dataclass
 class ReviewInputs:
-    """Catalogue and review DataFrames of one tables folder, derived lazily."""
+    """Catalogue and review DataFrames of one tables folder, derived lazily.
+
+    With ``durable`` the deduplicated review table reused by several steps is
+    written to the shared work folder and read back, so a lost executor costs
+    a re-read rather than a recomputation from the raw reviews; otherwise it
+    is cached.
+    """
 
     spark: SparkSession
     tables_dir: str
+    durable: bool = False
 
     @cached_property
     def businesses(self) -> DataFrame:
@@ -55,7 +63,10 @@ class ReviewInputs:
     @cached_property
     def lean(self) -> DataFrame:
         """Enriched reviews without text (same rows), kept for reuse across steps."""
-        return enrich_reviews(self.reviews, self.businesses, LEAN_COLUMNS).persist(StorageLevel.MEMORY_AND_DISK)
+        lean = enrich_reviews(self.reviews, self.businesses, LEAN_COLUMNS)
+        if self.durable:
+            return write_table(lean, f"{run_folder(self.spark, 'enriched_reviews')}/lean")
+        return lean.persist(StorageLevel.MEMORY_AND_DISK)
 
     @cached_property
     def ratings(self) -> DataFrame:

@@ -11,14 +11,12 @@ import logging
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import StructType
-
-from dinerank.schemas import struct
 
 from dinerank import operators as op
 from dinerank.functions import in_holdout, in_region
 from dinerank.plans.inputs import ReviewInputs
 from dinerank.plans.writes import run_folder, write_table
+from dinerank.schemas import struct
 
 log = logging.getLogger(__name__)
 
@@ -70,7 +68,7 @@ def recommend_returning_users(spark: SparkSession, tables_dir: str) -> DataFrame
     regional holdout ratings. The recommendation table is written and
     returned.
     """
-    inputs = ReviewInputs(spark, tables_dir)
+    inputs = ReviewInputs(spark, tables_dir, durable=True)
     report = Report()
     folder = run_folder(spark, "recommend_returning_users")
 
@@ -93,7 +91,6 @@ def recommend_returning_users(spark: SparkSession, tables_dir: str) -> DataFrame
     result = op.backtest(named, op.holdout_actuals(inputs.lean)).select(*RESULT_COLUMNS)
     written = write_table(result, f"{folder}/recommendations")
     report.write(spark, f"{folder}/report")
-    inputs.lean.unpersist()
     return written
 
 
@@ -107,7 +104,7 @@ def local_training_run(spark: SparkSession, tables_dir: str) -> DataFrame:
     validation row no trial can be judged and the job fails with a clear
     error.
     """
-    inputs = ReviewInputs(spark, tables_dir)
+    inputs = ReviewInputs(spark, tables_dir, durable=True)
     report = Report()
     ratings = op.to_ratings(inputs.lean, modulus=None)
     report.add_row("ratings", op.rating_summary(ratings).first())
@@ -128,7 +125,7 @@ def out_of_time_evaluation(spark: SparkSession, tables_dir: str) -> DataFrame:
     One row: pair-count-weighted ``rmse`` over evaluation rows with both
     factors, ``n_scored`` and ``n_rows``.
     """
-    inputs = ReviewInputs(spark, tables_dir)
+    inputs = ReviewInputs(spark, tables_dir, durable=True)
     train = inputs.history_ratings.select("user", "item", "rating")
     model = op.fit_als(train, rank=8, reg_param=0.1, max_iter=10)
     cohort = op.returning_users(inputs.lean)
@@ -149,7 +146,7 @@ def out_of_time_hit_rate(spark: SparkSession, tables_dir: str) -> DataFrame:
     with the users' regional holdout ratings. One row: users, recommendations,
     hits, hit rate, mean later rating of hits and prediction error on hits.
     """
-    inputs = ReviewInputs(spark, tables_dir)
+    inputs = ReviewInputs(spark, tables_dir, durable=True)
     model = op.fit_als(inputs.history_ratings.select("user", "item", "rating"), rank=8, reg_param=0.1, max_iter=10)
     cohort = op.returning_users(inputs.lean)
     seen = op.user_history(inputs.history_ratings, cohort)
