@@ -207,55 +207,72 @@ def resume_grid_search(train: DataFrame, validation: DataFrame, store: str,
                        ranks: Sequence[int] = DEFAULT_RANKS,
                        reg_params: Sequence[float] = DEFAULT_REG_PARAMS,
                        max_iters: Sequence[int] = DEFAULT_MAX_ITERS, seed: int = DEFAULT_SEED,
-                       num_blocks: int | None = None, stop_after: int | None = None
-                       ) -> tuple[DataFrame, Trial | None]:
+                       num_blocks: int | None = None, stop_after: int | None = None,
+                       parallelism: int = 1) -> tuple[DataFrame, Trial | None]:
     """Grid search that stores each finished trial durably and skips stored trials.
 
-    ``store`` is a folder on shared storage. A trial's factor tables are
-    written first and its metrics row is appended last, so a trial counts as
-    finished only once its factors are safe. ``stop_after`` ends the run after
-    that many newly fitted trials (as an interruption would). Returns the
-    trials table with every stored trial and, when all are done, the winner.
+    ``store`` is a folder on shared storage. Every attempt at a trial writes
+    into its own fresh folder: the factor tables first, then a one-row
+    metrics table, whose presence marks the trial finished. Nothing is ever
+    overwritten, concurrent trials never share a write target, and an
+    attempt cut off before its metrics were written is simply ignored.
+    ``stop_after`` ends the run after that many newly fitted trials (as an
+    interruption would). Returns the trials table with every stored trial
+    and, when all are done, the winner.
     """
     spark = train.sparkSession
     train = train.select("user", "item", "rating").persist()
     stats = pair_stats(validation).persist()
     _check_train(train)
     blocks = num_blocks or blocks_for(train)
-    metrics_path = f"{store}/trials"
-    stored = _read_or_none(spark, metrics_path, STORED_TRIALS_SCHEMA)
-    done = set() if stored is None else {r["trial"] for r in stored.select("trial").collect()}
-    fitted = 0
-    for trial, rank, lam, iters in grid(ranks, reg_params, max_iters):
-        if trial in done:
-            continue
-        if stop_after is not None and fitted >= stop_after:
-            break
+    settings = grid(ranks, reg_params, max_iters)
+    done = {r["trial"] for r in _stored_trials(spark, store)}
+    todo = [s for s in settings if s[0] not in done]
+    if stop_after is not None:
+        todo = todo[:stop_after]
+
+    def run(setting) -> None:
+        trial, rank, lam, iters = setting
         model = fit_als(train, rank, lam, iters, seed, blocks)
-        # Each attempt writes into a fresh folder, so nothing is ever overwritten.
-        folder = f"{store}/factors/trial={trial}/attempt={uuid.uuid4().hex}"
-        model.userFactors.write.parquet(f"{folder}/side=user")
-        model.itemFactors.write.parquet(f"{folder}/side=item")
-        uf = spark.read.parquet(f"{folder}/side=user")
-        itf = spark.read.parquet(f"{folder}/side=item")
+        folder = f"{store}/trial-{trial}/attempt-{uuid.uuid4().hex}"
+        model.userFactors.write.parquet(f"{folder}/user_factors")
+        model.itemFactors.write.parquet(f"{folder}/item_factors")
+        uf = spark.read.parquet(f"{folder}/user_factors")
+        itf = spark.read.parquet(f"{folder}/item_factors")
         score, n_scored = _score(stats, uf, itf, rank)
+        spark.createDataFrame([(trial, rank, lam, iters, score, n_scored, folder)], STORED_TRIALS_SCHEMA) \
+            .coalesce(1).write.parquet(f"{folder}/metrics")
         log.info("stored trial %d rank=%d reg_param=%s max_iter=%d validation rmse=%s",
                  trial, rank, lam, iters, score)
-        spark.createDataFrame([(trial, rank, lam, iters, score, n_scored, folder)], STORED_TRIALS_SCHEMA) \
-            .coalesce(1).write.mode("append").parquet(metrics_path)
-        fitted += 1
+
+    if parallelism > 1 and len(todo) > 1:
+        with ThreadPoolExecutor(max_workers=parallelism) as pool:
+            list(pool.map(run, todo))
+    else:
+        for setting in todo:
+            run(setting)
     stats.unpersist()
-    stored = spark.read.schema(STORED_TRIALS_SCHEMA).parquet(metrics_path).dropDuplicates(["trial"])
-    rows = stored.collect()
-    table = stored.select(*TRIAL_COLUMNS)
-    if len(rows) < len(grid(ranks, reg_params, max_iters)):
+    rows = sorted(_stored_trials(spark, store), key=lambda r: r["trial"])
+    table = spark.createDataFrame([tuple(r[c] for c in TRIAL_COLUMNS) for r in rows], TRIALS_SCHEMA)
+    if len(rows) < len(settings):
         return table, None
     trials = [
         Trial(r["trial"], r["rank"], r["reg_param"], r["max_iter"], r["rmse"], r["n_scored"],
-              spark.read.parquet(f"{r['factors']}/side=user"),
-              spark.read.parquet(f"{r['factors']}/side=item"))
-        for r in sorted(rows, key=lambda r: r["trial"])
+              spark.read.parquet(f"{r['factors']}/user_factors"),
+              spark.read.parquet(f"{r['factors']}/item_factors"))
+        for r in rows
     ]
     _check_scored(trials)
     best = min((t for t in trials if t.rmse is not None and t.rmse == t.rmse), key=lambda t: (t.rmse, t.trial))
     return table, best
+
+
+def _stored_trials(spark: SparkSession, store: str) -> list:
+    """Metrics rows of finished trials, one per trial (the first attempt by folder name)."""
+    stored = _read_or_none(spark, f"{store}/trial-*/attempt-*/metrics", STORED_TRIALS_SCHEMA)
+    if stored is None:
+        return []
+    first: dict[int, object] = {}
+    for r in sorted(stored.collect(), key=lambda r: (r["trial"], r["factors"])):
+        first.setdefault(r["trial"], r)
+    return list(first.values())

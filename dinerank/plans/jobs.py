@@ -10,6 +10,7 @@ from __future__ import annotations
 
 import logging
 
+from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -285,7 +286,7 @@ def resume_grid_search(spark: SparkSession, tables_dir: str) -> DataFrame:
     train, validation, _ = _train_validation_test(ReviewInputs(spark, tables_dir))
     store = job_folder(spark, "resume_grid_search", table_path(tables_dir, "reviews"),
                        table_path(tables_dir, "businesses"))
-    trials, _ = op.resume_grid_search(train, validation, store)
+    trials, _ = op.resume_grid_search(train, validation, store, parallelism=PARALLEL_TRIALS)
     return trials
 
 
@@ -300,10 +301,12 @@ def catalogue_refresh(spark: SparkSession, tables_dir: str) -> DataFrame:
     """
     inputs = ReviewInputs(spark, tables_dir)
     lines = load_business_lines(spark, tables_dir)
-    decoded = deliveries.decode_business_lines(lines)
+    decoded = deliveries.decode_business_lines(lines).persist(StorageLevel.MEMORY_AND_DISK)
     folder = run_folder(spark, "catalogue_refresh")
     write_table(op.invalid_business_lines(lines, decoded), f"{folder}/quarantine")
-    return write_table(op.refresh_catalogue(inputs.businesses, decoded), f"{folder}/catalogue")
+    refreshed = write_table(op.refresh_catalogue(inputs.businesses, decoded), f"{folder}/catalogue")
+    decoded.unpersist()
+    return refreshed
 
 
 def review_feed_merge(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -313,8 +316,10 @@ def review_feed_merge(spark: SparkSession, tables_dir: str) -> DataFrame:
     is written and returned.
     """
     inputs = ReviewInputs(spark, tables_dir)
-    decoded = deliveries.decode_review_feed(load_review_feed(spark, tables_dir))
+    decoded = deliveries.decode_review_feed(load_review_feed(spark, tables_dir)).persist(StorageLevel.MEMORY_AND_DISK)
     folder = run_folder(spark, "review_feed_merge")
     write_table(decoded.where(F.col("reason").isNotNull()).select("feed_seq", "arrived_at", "reason", "line"),
                 f"{folder}/quarantine")
-    return write_table(op.merge_review_feed(inputs.reviews, decoded), f"{folder}/reviews")
+    merged = write_table(op.merge_review_feed(inputs.reviews, decoded), f"{folder}/reviews")
+    decoded.unpersist()
+    return merged

@@ -100,9 +100,9 @@ def test_resumed_grid_search_equals_uninterrupted(spark, planted, scratch_dir):
     store = os.path.join(scratch_dir, "store")
     partial, best = op.resume_grid_search(train, held, store, stop_after=1, **grid)
     assert partial.count() == 1 and best is None
-    partial, best = op.resume_grid_search(train, held, store, stop_after=2, **grid)
+    partial, best = op.resume_grid_search(train, held, store, stop_after=2, parallelism=2, **grid)
     assert partial.count() == 3 and best is None
-    final, best = op.resume_grid_search(train, held, store, **grid)
+    final, best = op.resume_grid_search(train, held, store, parallelism=2, **grid)
     again, _ = op.resume_grid_search(train, held, store, **grid)
     full, full_best = op.grid_search(train, held, **grid)
     got = {r["trial"]: r["rmse"] for r in final.collect()}
@@ -112,4 +112,4 @@ def test_resumed_grid_search_equals_uninterrupted(spark, planted, scratch_dir):
     assert best.trial == full_best.trial
     assert again.count() == 4
     for trial in range(1, 5):
-        assert len(glob.glob(os.path.join(store, "factors", f"trial={trial}", "attempt=*"))) == 1
+        assert len(glob.glob(os.path.join(store, f"trial-{trial}", "attempt-*"))) == 1
