@@ -19,7 +19,7 @@ from __future__ import annotations
 
 import math
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from dinerank.functions import java_string_hash
@@ -54,11 +54,25 @@ def catalogue_items(restaurants: DataFrame) -> DataFrame:
     ).distinct()
 
 
-def _checked_broadcast(items: DataFrame, max_items: int) -> tuple[int, int]:
-    """Counts the catalogue and returns ``(count, chunks)`` keeping each chunk broadcastable."""
+def _checked_chunks(items: DataFrame, max_items: int) -> list[DataFrame]:
+    """The catalogue split into broadcastable chunks that together cover every item.
+
+    The row count is checked first; a catalogue over ``max_items`` rows is cut
+    by the item hash into ``ceil(count / max_items)`` chunks (ids are already
+    uniformly spread hashes), each broadcast on its own.
+    """
     n = items.count()
     chunks = max(1, math.ceil(n / max_items))
-    return n, chunks
+    if chunks == 1:
+        return [items]
+    return [items.where(F.pmod(F.col("item"), F.lit(chunks)) == c) for c in range(chunks)]
+
+
+def _union(parts: list[DataFrame]) -> DataFrame:
+    out = parts[0]
+    for p in parts[1:]:
+        out = out.unionByName(p)
+    return out
 
 
 def candidate_pairs(users: DataFrame, items: DataFrame,
@@ -70,15 +84,9 @@ def candidate_pairs(users: DataFrame, items: DataFrame,
     catalogue is paired chunk by chunk.
     """
     cohort = cohort_keys(users)
-    _, chunks = _checked_broadcast(items, max_broadcast_items)
-    parts = []
-    for c in range(chunks):
-        chunk = items if chunks == 1 else items.where(F.pmod(F.col("item"), F.lit(chunks)) == c)
-        parts.append(cohort.crossJoin(F.broadcast(chunk.select("item"))))
-    out = parts[0]
-    for p in parts[1:]:
-        out = out.unionByName(p)
-    return out.select("user_id", "user", "item")
+    parts = [cohort.crossJoin(F.broadcast(chunk.select("item")))
+             for chunk in _checked_chunks(items.select("item").distinct(), max_broadcast_items)]
+    return _union(parts).select("user_id", "user", "item")
 
 
 def exclude_seen(candidates: DataFrame, seen: DataFrame) -> DataFrame:
@@ -88,20 +96,22 @@ def exclude_seen(candidates: DataFrame, seen: DataFrame) -> DataFrame:
     )
 
 
-def _users_with_seen(users: DataFrame, seen: DataFrame, items: DataFrame,
-                     user_factors: DataFrame | None, partitions: int) -> DataFrame:
-    """Distinct hashed cohort users with their (optional) vector and seen catalogue items."""
-    distinct_users = cohort_keys(users).select("user").distinct()
-    if user_factors is not None:
-        distinct_users = distinct_users.join(
-            user_factors.select(F.col("id").alias("user"), F.col("features").alias("uf")), "user"
-        )
+def _users_with_seen(users: DataFrame, seen: DataFrame, chunk: DataFrame, partitions: int) -> DataFrame:
+    """Hashed cohort users (with any extra columns) and the chunk's items each has seen.
+
+    A seen set holds items of one broadcast chunk only, so its size is bounded
+    by the checked chunk size however active the user is.
+    """
     seen_sets = (
-        seen.select("user", "item").join(items.select("item"), "item", "left_semi")
-        .join(distinct_users.select("user"), "user", "left_semi")
+        seen.select("user", "item").join(chunk.select("item"), "item", "left_semi")
+        .join(users.select("user"), "user", "left_semi")
         .groupBy("user").agg(F.collect_set("item").alias("seen"))
     )
-    return distinct_users.join(seen_sets, "user", "left").repartition(partitions, "user")
+    return users.join(seen_sets, "user", "left").repartition(partitions, "user")
+
+
+def _unseen() -> Column:
+    return ~F.coalesce(F.array_contains(F.col("seen"), F.col("item")), F.lit(False))
 
 
 def unseen_candidates(users: DataFrame, items: DataFrame, seen: DataFrame,
@@ -112,20 +122,14 @@ def unseen_candidates(users: DataFrame, items: DataFrame, seen: DataFrame,
     products are built inside user partitions, so they are never shuffled.
     """
     spark = users.sparkSession
-    parts_n = int(spark.conf.get("spark.sql.shuffle.partitions"))
-    items = items.select("item").distinct()
-    side = _users_with_seen(users, seen, items, None, parts_n)
-    _, chunks = _checked_broadcast(items, max_broadcast_items)
+    partitions = int(spark.conf.get("spark.sql.shuffle.partitions"))
+    distinct_users = cohort_keys(users).select("user").distinct()
     parts = []
-    for c in range(chunks):
-        chunk = items if chunks == 1 else items.where(F.pmod(F.col("item"), F.lit(chunks)) == c)
+    for chunk in _checked_chunks(items.select("item").distinct(), max_broadcast_items):
+        side = _users_with_seen(distinct_users, seen, chunk, partitions)
         pairs = side.crossJoin(F.broadcast(chunk))
-        keep = ~F.coalesce(F.array_contains(F.col("seen"), F.col("item")), F.lit(False))
-        parts.append(pairs.where(keep).select("user", "item"))
-    out = parts[0]
-    for p in parts[1:]:
-        out = out.unionByName(p)
-    return cohort_keys(users).join(out, "user").select("user_id", "user", "item")
+        parts.append(pairs.where(_unseen()).select("user", "item"))
+    return cohort_keys(users).join(_union(parts), "user").select("user_id", "user", "item")
 
 
 def recommend(users: DataFrame, items: DataFrame, seen: DataFrame, user_factors: DataFrame,
@@ -139,27 +143,23 @@ def recommend(users: DataFrame, items: DataFrame, seen: DataFrame, user_factors:
     scorable unseen items, ties by lower item.
     """
     spark = users.sparkSession
-    parts_n = int(spark.conf.get("spark.sql.shuffle.partitions"))
+    partitions = int(spark.conf.get("spark.sql.shuffle.partitions"))
     rank = rank or factor_rank(item_factors) or 1
-    items = items.select("item").distinct()
-    scored_items = items.join(
+    scored_items = items.select("item").distinct().join(
         item_factors.select(F.col("id").alias("item"), F.col("features").alias("itf")), "item"
     )
-    side = _users_with_seen(users, seen, items, user_factors, parts_n)
-    _, chunks = _checked_broadcast(scored_items, max_broadcast_items)
+    vectors = cohort_keys(users).select("user").distinct().join(
+        user_factors.select(F.col("id").alias("user"), F.col("features").alias("uf")), "user"
+    )
     tops = []
-    for c in range(chunks):
-        chunk = scored_items if chunks == 1 else scored_items.where(F.pmod(F.col("item"), F.lit(chunks)) == c)
+    for chunk in _checked_chunks(scored_items, max_broadcast_items):
+        side = _users_with_seen(vectors, seen, chunk, partitions)
         pairs = side.crossJoin(F.broadcast(chunk))
-        keep = ~F.coalesce(F.array_contains(F.col("seen"), F.col("item")), F.lit(False))
-        scored = pairs.where(keep).select("user", "item", dot("uf", "itf", rank).alias("prediction"))
+        scored = pairs.where(_unseen()).select("user", "item", dot("uf", "itf", rank).alias("prediction"))
         tops.append(top_n(scored, n))
     best = tops[0]
-    if chunks > 1:
-        merged = tops[0].select("user", "item", "prediction")
-        for t in tops[1:]:
-            merged = merged.unionByName(t.select("user", "item", "prediction"))
-        best = top_n(merged, n)
+    if len(tops) > 1:
+        best = top_n(_union([t.select("user", "item", "prediction") for t in tops]), n)
     return cohort_keys(users).join(best, "user").select("user_id", "user", "position", "item", "prediction")
 
 
