@@ -3,11 +3,13 @@
 Plan shape (per the cost of each side at scale):
 
 * Users are the large side. Each distinct hashed cohort user is joined with
-  its factor vector and with the set of catalogue items it already rated
-  (a set of at most the catalogue's size), then hash-partitioned by user.
+  its factor vector and with the set of catalogue items it already rated,
+  then hash-partitioned by user.
 * The scored catalogue (item, vector) is broadcast only after its row count
   is checked against ``max_broadcast_items``. A larger catalogue is cut into
-  chunks under that bound and each chunk's per-user top-n is merged.
+  chunks under that bound and each chunk's per-user top-n is merged. A
+  user's seen set only holds items of the chunk at hand, so it is bounded by
+  the same checked size.
 * Within each user partition every catalogue item is scored, seen items are
   skipped and a ranking window keeps the top n. The user-item candidates are
   never shuffled: the only exchange before ranking is the one on user.
