@@ -7,12 +7,12 @@ from functools import cached_property
 
 from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
-from dinerank.functions import in_history, in_holdout, in_region
+from dinerank.functions import in_history
 from dinerank.operators import (
     catalogue_items,
     enrich_reviews,
+    returning_users,
     filter_by_category,
     filter_by_region,
     split_ratings,
@@ -80,13 +80,11 @@ class ReviewInputs:
     def splits(self) -> DataFrame:
         return split_ratings(self.ratings)
 
+    @cached_property
+    def cohort(self) -> DataFrame:
+        """Returning users (distinct user ids), cached: several steps read them."""
+        return returning_users(self.lean).persist(StorageLevel.MEMORY_AND_DISK)
+
     @cached_property
     def regional_items(self) -> DataFrame:
         return catalogue_items(self.regional_restaurants)
-
-    def regional_period_users(self, history: bool) -> DataFrame:
-        period = in_history("date") if history else in_holdout("date")
-        return (
-            self.lean.where(in_region("state") & period & F.col("user_id").isNotNull())
-            .select("user_id").distinct()
-        )

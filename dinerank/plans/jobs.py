@@ -159,7 +159,7 @@ def user_reviews(spark: SparkSession, tables_dir: str) -> DataFrame:
     inputs = ReviewInputs(spark, tables_dir)
     enriched = op.enrich_reviews(inputs.reviews, inputs.businesses,
                                  ["review_id", "user_id", "business_id", "stars", "date", "name", "state"])
-    return op.user_reviews(enriched, op.returning_users(inputs.lean))
+    return op.user_reviews(enriched, inputs.cohort)
 
 
 def holdout_actuals(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -225,19 +225,19 @@ def split_sizes(spark: SparkSession, tables_dir: str) -> DataFrame:
 def user_history(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Hashed pairs rated by returning users in the history period."""
     inputs = ReviewInputs(spark, tables_dir)
-    return op.user_history(inputs.history_ratings, op.returning_users(inputs.lean))
+    return op.user_history(inputs.history_ratings, inputs.cohort)
 
 
 def candidate_pairs(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Every returning user with every regional restaurant, by hashed ids."""
     inputs = ReviewInputs(spark, tables_dir)
-    return op.candidate_pairs(op.returning_users(inputs.lean), inputs.regional_items)
+    return op.candidate_pairs(inputs.cohort, inputs.regional_items)
 
 
 def exclude_seen(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Candidate pairs minus the restaurants each user rated in the history period."""
     inputs = ReviewInputs(spark, tables_dir)
-    cohort = op.returning_users(inputs.lean)
+    cohort = inputs.cohort
     seen = op.user_history(inputs.history_ratings, cohort)
     return op.unseen_candidates(cohort, inputs.regional_items, seen)
 

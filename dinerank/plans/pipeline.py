@@ -83,7 +83,7 @@ def recommend_returning_users(spark: SparkSession, tables_dir: str) -> DataFrame
     report.add_row("test", op.evaluate_best(best, test).first())
     report.add_row("catalogue", op.catalog_summary(inputs.businesses).first())
 
-    cohort = op.returning_users(inputs.lean)
+    cohort = inputs.cohort
     seen = op.user_history(inputs.history_ratings, cohort)
     recs = op.recommend(cohort, inputs.regional_items, seen, best.user_factors, best.item_factors,
                         n=10, rank=best.rank)
@@ -128,7 +128,7 @@ def out_of_time_evaluation(spark: SparkSession, tables_dir: str) -> DataFrame:
     inputs = ReviewInputs(spark, tables_dir, durable=True)
     train = inputs.history_ratings.select("user", "item", "rating")
     model = op.fit_als(train, rank=8, reg_param=0.1, max_iter=10)
-    cohort = op.returning_users(inputs.lean)
+    cohort = inputs.cohort
     holdout = inputs.lean.where(in_region("state") & in_holdout("date")).join(cohort, "user_id", "left_semi")
     evaluation = op.to_ratings(holdout).select("user", "item", "rating")
     err = op.rmse(evaluation, op.score_pairs(evaluation, model.userFactors, model.itemFactors, 8))
@@ -148,7 +148,7 @@ def out_of_time_hit_rate(spark: SparkSession, tables_dir: str) -> DataFrame:
     """
     inputs = ReviewInputs(spark, tables_dir, durable=True)
     model = op.fit_als(inputs.history_ratings.select("user", "item", "rating"), rank=8, reg_param=0.1, max_iter=10)
-    cohort = op.returning_users(inputs.lean)
+    cohort = inputs.cohort
     seen = op.user_history(inputs.history_ratings, cohort)
     recs = op.recommend(cohort, inputs.regional_items, seen, model.userFactors, model.itemFactors, n=10, rank=8)
     return op.backtest_summary(op.backtest(recs, op.holdout_actuals(inputs.lean)))
