@@ -224,6 +224,7 @@ def resume_grid_search(train: DataFrame, validation: DataFrame, store: str,
     train = train.select("user", "item", "rating").persist()
     stats = pair_stats(validation).persist()
     _check_train(train)
+    _check_scorable(train, stats)
     blocks = num_blocks or blocks_for(train)
     settings = grid(ranks, reg_params, max_iters)
     done = {r["trial"] for r in _stored_trials(spark, store)}
@@ -267,6 +268,25 @@ def resume_grid_search(train: DataFrame, validation: DataFrame, store: str,
     return table, best
 
 
+def ratings_fingerprint(*frames: DataFrame) -> str:
+    """Content fingerprint of rating tables: row count and order-free hash sums.
+
+    Equal inputs give equal fingerprints whatever their order or
+    partitioning, so a store keyed by it is reused only for the same rows.
+    """
+    parts = []
+    for df in frames:
+        row_hash = F.xxhash64("user", "item", "rating")
+        low = row_hash % F.lit(1000003)
+        row = df.agg(
+            F.count(F.lit(1)).alias("n"),
+            F.sum(row_hash.cast("decimal(38,0)")).alias("h"),
+            F.sum((low * low).cast("decimal(38,0)")).alias("h2"),
+        ).first()
+        parts.append(f"{row['n']}:{row['h']}:{row['h2']}")
+    return "|".join(parts)
+
+
 def _stored_trials(spark: SparkSession, store: str) -> list:
     """Metrics rows of finished trials, one per trial (the first attempt by folder name)."""
     stored = _read_or_none(spark, f"{store}/trial-*/attempt-*/metrics", STORED_TRIALS_SCHEMA)

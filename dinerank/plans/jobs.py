@@ -15,6 +15,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from dinerank import operators as op
+from dinerank.operators.model import DEFAULT_SEED
 from dinerank.operators.tuning import Trial
 from dinerank.plans.inputs import ReviewInputs
 from dinerank.plans.writes import run_folder, write_table
@@ -26,7 +27,6 @@ from dinerank.sources.tables import (
     read_checkins as scan_checkins,
     read_tips as scan_tips,
     read_users as scan_users,
-    table_path,
 )
 
 log = logging.getLogger(__name__)
@@ -257,9 +257,28 @@ def fit_als(spark: SparkSession, tables_dir: str) -> DataFrame:
     return op.factors_long(model.userFactors, model.itemFactors)
 
 
+def trial_store(spark: SparkSession, train: DataFrame, validation: DataFrame) -> str:
+    """Durable folder for the grid trials of these train and validation rows.
+
+    Keyed by the rows' content fingerprint, the grid and the seed: fits are
+    deterministic for a given input, so every job over the same splits reuses
+    the stored trials and factors instead of refitting them.
+    """
+    grid = op.grid()
+    return job_folder(spark, "grid_trials", op.ratings_fingerprint(train, validation), repr(grid),
+                      str(DEFAULT_SEED))
+
+
+def stored_grid(spark: SparkSession, train: DataFrame, validation: DataFrame) -> tuple[DataFrame, Trial]:
+    """The eight-trial grid over the splits, fitted once and then read from its store."""
+    trials, best = op.resume_grid_search(train, validation, trial_store(spark, train, validation),
+                                         parallelism=PARALLEL_TRIALS)
+    return trials, best
+
+
 def _grid(spark: SparkSession, tables_dir: str) -> tuple[DataFrame, Trial, DataFrame]:
     train, validation, test = _train_validation_test(ReviewInputs(spark, tables_dir))
-    trials, best = op.grid_search(train, validation, parallelism=PARALLEL_TRIALS)
+    trials, best = stored_grid(spark, train, validation)
     return trials, best, test
 
 
@@ -284,9 +303,7 @@ def evaluate_best(spark: SparkSession, tables_dir: str) -> DataFrame:
 def resume_grid_search(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Grid search whose finished trials are stored and never refitted on restart."""
     train, validation, _ = _train_validation_test(ReviewInputs(spark, tables_dir))
-    store = job_folder(spark, "resume_grid_search", table_path(tables_dir, "reviews"),
-                       table_path(tables_dir, "businesses"))
-    trials, _ = op.resume_grid_search(train, validation, store, parallelism=PARALLEL_TRIALS)
+    trials, _ = stored_grid(spark, train, validation)
     return trials
 
 

@@ -15,14 +15,12 @@ from pyspark.sql import functions as F
 from dinerank import operators as op
 from dinerank.functions import in_holdout, in_region
 from dinerank.plans.inputs import ReviewInputs
+from dinerank.plans.jobs import stored_grid
 from dinerank.plans.writes import run_folder, write_table
 from dinerank.schemas import struct
 
 log = logging.getLogger(__name__)
 
-# Grid trials fitted at once as concurrent Spark jobs.
-PARALLEL_TRIALS = 4
-
 REPORT_SCHEMA = struct("step string, metric string, value double")
 
 RESULT_COLUMNS = ["user_id", "position", "business_id", "name", "prediction", "actual"]
@@ -48,7 +46,7 @@ class Report:
 
 
 def _grid_with_report(report: Report, train: DataFrame, validation: DataFrame):
-    trials, best = op.grid_search(train, validation, parallelism=PARALLEL_TRIALS)
+    trials, best = stored_grid(train.sparkSession, train, validation)
     for r in trials.orderBy("trial").collect():
         report.add(f"trial {r['trial']}", rank=r["rank"], reg_param=r["reg_param"], max_iter=r["max_iter"],
                    validation_rmse=r["rmse"], n_scored=r["n_scored"])
