@@ -113,3 +113,23 @@ def test_resumed_grid_search_equals_uninterrupted(spark, planted, scratch_dir):
     assert again.count() == 4
     for trial in range(1, 5):
         assert len(glob.glob(os.path.join(store, f"trial-{trial}", "attempt-*"))) == 1
+
+
+def test_fingerprint_ignores_order_and_sees_changes(spark, planted):
+    train, held = planted
+    base = op.ratings_fingerprint(train, held)
+    assert op.ratings_fingerprint(train.repartition(7).orderBy("rating"), held.repartition(3)) == base
+    changed = train.withColumn("rating", train["rating"] + 0.5)
+    assert op.ratings_fingerprint(changed, held) != base
+    assert op.ratings_fingerprint(train.limit(10), held) != base
+
+
+def test_stored_trials_are_reused_not_refitted(spark, planted, scratch_dir):
+    train, held = planted
+    grid = dict(ranks=(2,), reg_params=(0.1, 10.0), max_iters=(2,))
+    store = os.path.join(scratch_dir, "reuse")
+    first, best = op.resume_grid_search(train, held, store, parallelism=2, **grid)
+    second, again = op.resume_grid_search(train, held, store, **grid)
+    assert sorted(map(tuple, first.collect())) == sorted(map(tuple, second.collect()))
+    assert best.trial == again.trial
+    assert len(glob.glob(os.path.join(store, "trial-*", "attempt-*"))) == 2
