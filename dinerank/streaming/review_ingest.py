@@ -25,6 +25,7 @@ import os
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.utils import AnalysisException
 
 from dinerank import schemas
 from dinerank.functions import is_restaurant, java_string_hash
@@ -109,7 +110,8 @@ def current_reviews(spark: SparkSession, folder: str) -> DataFrame:
     """The upserted review table: one current row per review_id."""
     try:
         changes = spark.read.schema(LOG_SCHEMA).parquet(f"{folder}/upserts")
-    except Exception:
+    except AnalysisException:
+        # No batch has produced a valid line yet.
         return spark.createDataFrame([], LOG_SCHEMA).select(*CURRENT_COLUMNS)
     latest = changes.groupBy("review_id").agg(
         F.max_by(F.struct(*CURRENT_COLUMNS), F.struct("arrived_at", "feed_seq")).alias("rec")
@@ -118,8 +120,12 @@ def current_reviews(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def quarantined_lines(spark: SparkSession, folder: str) -> DataFrame:
-    """Rejected feed lines, once per feed_seq."""
-    return spark.read.schema(QUARANTINE_SCHEMA).parquet(f"{folder}/quarantine").dropDuplicates(["feed_seq"])
+    """Rejected feed lines, once per feed_seq (a replayed batch may have appended twice)."""
+    try:
+        rejected = spark.read.schema(QUARANTINE_SCHEMA).parquet(f"{folder}/quarantine")
+    except AnalysisException:
+        return spark.createDataFrame([], QUARANTINE_SCHEMA)
+    return rejected.dropDuplicates(["feed_seq"])
 
 
 def _feed_folder(spark: SparkSession, tables_dir: str) -> str:

@@ -43,3 +43,17 @@ def test_restarted_stream_equals_batch_merge(spark, sf01, scratch_dir):
     rejected = quarantined_lines(spark, state)
     assert rejected.count() > 0
     assert rejected.where(F.col("reason").isNull()).count() == 0
+
+
+def test_replayed_batch_changes_nothing(spark, sf001, scratch_dir):
+    from dinerank.streaming.review_ingest import _apply_batch
+
+    feed = load_review_feed(spark, sf001)
+    apply = _apply_batch(os.path.join(scratch_dir, "state"))
+    apply(feed, 0)
+    once = sorted(map(tuple, current_reviews(spark, os.path.join(scratch_dir, "state")).collect()))
+    apply(feed, 0)                       # the same batch again, as after a failure before commit
+    twice = sorted(map(tuple, current_reviews(spark, os.path.join(scratch_dir, "state")).collect()))
+    assert once == twice
+    rejected = quarantined_lines(spark, os.path.join(scratch_dir, "state"))
+    assert rejected.count() == rejected.select("feed_seq").distinct().count()
