@@ -60,7 +60,8 @@ QUARANTINE_SCHEMA = struct(
 )
 
 
-def _apply_batch(folder: str):
+def batch_writer(folder: str):
+    """The foreachBatch function: quarantine rejected lines, append each review's latest valid line."""
     def apply(batch: DataFrame, batch_id: int) -> None:
         decoded = decode_review_feed(batch).persist()
         rejected = decoded.where(F.col("reason").isNotNull()).select(
@@ -93,7 +94,7 @@ def ingest_review_feed(spark: SparkSession, source: str, folder: str,
         source = os.path.dirname(local)
     stream = reader.parquet(source)
     query = (
-        stream.writeStream.foreachBatch(_apply_batch(folder))
+        stream.writeStream.foreachBatch(batch_writer(folder))
         .option("checkpointLocation", f"{folder}/checkpoint")
         .trigger(availableNow=True)
         .start()

@@ -9,7 +9,12 @@ from pyspark.sql import functions as F
 from dinerank.operators.sql_parts import LATEST_FEED_REVIEWS
 from dinerank.sources.tables import load_businesses, load_review_feed
 from dinerank.streaming import current_reviews, ingest_review_feed
-from dinerank.streaming.review_ingest import STREAM_RATING_SUMMARY_SQL, quarantined_lines, rating_counts
+from dinerank.streaming.review_ingest import (
+    STREAM_RATING_SUMMARY_SQL,
+    batch_writer,
+    quarantined_lines,
+    rating_counts,
+)
 from tests.oracle import compare
 
 
@@ -46,10 +51,8 @@ def test_restarted_stream_equals_batch_merge(spark, sf01, scratch_dir):
 
 
 def test_replayed_batch_changes_nothing(spark, sf001, scratch_dir):
-    from dinerank.streaming.review_ingest import _apply_batch
-
     feed = load_review_feed(spark, sf001)
-    apply = _apply_batch(os.path.join(scratch_dir, "state"))
+    apply = batch_writer(os.path.join(scratch_dir, "state"))
     apply(feed, 0)
     once = sorted(map(tuple, current_reviews(spark, os.path.join(scratch_dir, "state")).collect()))
     apply(feed, 0)                       # the same batch again, as after a failure before commit
