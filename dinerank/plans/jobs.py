@@ -15,7 +15,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from dinerank import operators as op
-from dinerank.operators.model import DEFAULT_SEED
+from dinerank.operators.model import DEFAULT_SEED, blocks_for
 from dinerank.operators.tuning import Trial
 from dinerank.plans.inputs import ReviewInputs
 from dinerank.plans.writes import run_folder, write_table
@@ -257,22 +257,22 @@ def fit_als(spark: SparkSession, tables_dir: str) -> DataFrame:
     return op.factors_long(model.userFactors, model.itemFactors)
 
 
-def trial_store(spark: SparkSession, train: DataFrame, validation: DataFrame) -> str:
+def trial_store(spark: SparkSession, train: DataFrame, validation: DataFrame, blocks: int) -> str:
     """Durable folder for the grid trials of these train and validation rows.
 
-    Keyed by the rows' content fingerprint, the grid and the seed: fits are
-    deterministic for a given input, so every job over the same splits reuses
-    the stored trials and factors instead of refitting them.
+    Keyed by the rows' content fingerprint, the grid, the seed and the ALS
+    block count: fits are deterministic for those, so every job over the same
+    splits reuses the stored trials and factors instead of refitting them.
     """
-    grid = op.grid()
-    return job_folder(spark, "grid_trials", op.ratings_fingerprint(train, validation), repr(grid),
-                      str(DEFAULT_SEED))
+    return job_folder(spark, "grid_trials", op.ratings_fingerprint(train, validation), repr(op.grid()),
+                      f"seed={DEFAULT_SEED}", f"blocks={blocks}")
 
 
 def stored_grid(spark: SparkSession, train: DataFrame, validation: DataFrame) -> tuple[DataFrame, Trial]:
     """The eight-trial grid over the splits, fitted once and then read from its store."""
-    trials, best = op.resume_grid_search(train, validation, trial_store(spark, train, validation),
-                                         parallelism=PARALLEL_TRIALS)
+    blocks = blocks_for(train)
+    trials, best = op.resume_grid_search(train, validation, trial_store(spark, train, validation, blocks),
+                                         num_blocks=blocks, parallelism=PARALLEL_TRIALS)
     return trials, best
 
 

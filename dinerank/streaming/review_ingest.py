@@ -62,6 +62,7 @@ QUARANTINE_SCHEMA = struct(
 
 def batch_writer(folder: str):
     """The foreachBatch function: quarantine rejected lines, append each review's latest valid line."""
+
     def apply(batch: DataFrame, batch_id: int) -> None:
         decoded = decode_review_feed(batch).persist()
         rejected = decoded.where(F.col("reason").isNotNull()).select(
