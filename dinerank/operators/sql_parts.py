@@ -136,7 +136,7 @@ FROM review_feed
 """
 
 LATEST_FEED_REVIEWS = f"""
-SELECT {json_fields(REVIEW_FIELDS)}, arrived_at, feed_seq
+SELECT {json_fields(REVIEW_FIELDS)}, CAST(arrived_at AS TIMESTAMP) AS arrived_at, feed_seq
 FROM (SELECT *, row_number() OVER (PARTITION BY json_extract_string(line, '$.review_id')
                                    ORDER BY arrived_at DESC, feed_seq DESC) AS rn
       FROM ({DECODED_FEED}) d WHERE reason IS NULL) w

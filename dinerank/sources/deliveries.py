@@ -42,11 +42,11 @@ FROM (SELECT line_no, ok,
       FROM (SELECT line_no, line, coalesce({IS_OBJECT_LINE}, false) AS ok FROM business_lines) l) a
 """
 READ_REVIEWS_SQL = f"""
-SELECT feed_seq, arrived_at, {json_fields(REVIEW_FIELDS)}
+SELECT feed_seq, CAST(arrived_at AS TIMESTAMP) AS arrived_at, {json_fields(REVIEW_FIELDS)}
 FROM review_feed WHERE coalesce({IS_OBJECT_LINE}, false)
 """
 REVIEW_FEED_VALIDATION_SQL = f"""
-SELECT feed_seq, arrived_at,
+SELECT feed_seq, CAST(arrived_at AS TIMESTAMP) AS arrived_at,
        CASE WHEN reason IS DISTINCT FROM 'malformed' THEN json_extract_string(line, '$.review_id') END AS review_id,
        reason,
        feed_seq > min(feed_seq) OVER (PARTITION BY line) AS is_redelivery
