@@ -130,13 +130,18 @@ def quarantined_lines(spark: SparkSession, folder: str) -> DataFrame:
     return rejected.dropDuplicates(["feed_seq"])
 
 
+# Files per micro-batch when catching up on a backlog: bounds each batch's size.
+MAX_FILES_PER_TRIGGER = 1000
+
+
 def _feed_folder(spark: SparkSession, tables_dir: str) -> str:
     return job_folder(spark, "review_ingest", table_path(tables_dir, "review_feed"))
 
 
 def stream_review_ingest(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Ingests ``review_feed`` as a stream and returns the current review table."""
-    folder = ingest_review_feed(spark, table_path(tables_dir, "review_feed"), _feed_folder(spark, tables_dir))
+    folder = ingest_review_feed(spark, table_path(tables_dir, "review_feed"), _feed_folder(spark, tables_dir),
+                                max_files_per_trigger=MAX_FILES_PER_TRIGGER)
     return current_reviews(spark, folder)
 
 
@@ -154,5 +159,6 @@ def rating_counts(current: DataFrame, businesses: DataFrame) -> DataFrame:
 
 def stream_rating_summary(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Rating, user and restaurant counts over the upserted stream of the review feed."""
-    folder = ingest_review_feed(spark, table_path(tables_dir, "review_feed"), _feed_folder(spark, tables_dir))
+    folder = ingest_review_feed(spark, table_path(tables_dir, "review_feed"), _feed_folder(spark, tables_dir),
+                                max_files_per_trigger=MAX_FILES_PER_TRIGGER)
     return rating_counts(current_reviews(spark, folder), load_businesses(spark, tables_dir))
