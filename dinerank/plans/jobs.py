@@ -16,6 +16,7 @@ from pyspark.sql import functions as F
 
 from dinerank import operators as op
 from dinerank.operators.model import DEFAULT_SEED, blocks_for
+from dinerank.operators.sql_parts import SPLIT_RATINGS
 from dinerank.operators.tuning import Trial
 from dinerank.plans.inputs import ReviewInputs
 from dinerank.plans.writes import run_folder, write_table
@@ -31,6 +32,17 @@ from dinerank.sources.tables import (
 
 log = logging.getLogger(__name__)
 
+# Reference SQL (DuckDB) of the columns of the grid jobs fixed by the data: validation and
+# test rows whose user and item both occur in train (only those rows can be scored).
+_SCORABLE = """
+SELECT count(*) AS n_scored FROM ({splits}) s
+WHERE split = '{part}'
+  AND "user" IN (SELECT "user" FROM ({splits}) t WHERE split = 'train')
+  AND item IN (SELECT item FROM ({splits}) t WHERE split = 'train')
+"""
+GRID_SCORED_ROWS_SQL = _SCORABLE.format(splits=SPLIT_RATINGS, part="validation")
+TEST_SCORED_ROWS_SQL = _SCORABLE.format(splits=SPLIT_RATINGS, part="test")
+
 # Grid trials fitted at once as concurrent Spark jobs.
 PARALLEL_TRIALS = 4
 

@@ -17,10 +17,27 @@ from dinerank.functions import in_holdout, in_region
 from dinerank.plans.inputs import ReviewInputs
 from dinerank.plans.jobs import stored_grid
 from dinerank.plans.writes import run_folder, write_table
+from dinerank.functions.ids import duckdb_java_hash
+from dinerank.operators.sql_parts import ENRICHED, HISTORY_RATINGS, IS_HOLDOUT, IS_REGIONAL, RETURNING_USERS
 from dinerank.schemas import struct
 
 log = logging.getLogger(__name__)
 
+# Reference SQL (DuckDB) of the out-of-time evaluation's columns fixed by the data:
+# evaluation rows, and those whose user and item occur in the history ratings.
+OUT_OF_TIME_COUNTS_SQL = f"""
+WITH evaluation AS (
+  SELECT {duckdb_java_hash('user_id')} AS "user", {duckdb_java_hash('business_id')} AS item
+  FROM ({ENRICHED}) e
+  WHERE user_id IS NOT NULL AND review_id IS NOT NULL AND stars IS NOT NULL
+    AND {IS_REGIONAL} AND {IS_HOLDOUT}
+    AND user_id IN (SELECT user_id FROM ({RETURNING_USERS}) u))
+SELECT count(*) FILTER (WHERE "user" IN (SELECT "user" FROM ({HISTORY_RATINGS}) h)
+                          AND item IN (SELECT item FROM ({HISTORY_RATINGS}) h)) AS n_scored,
+       count(*) AS n_rows
+FROM evaluation
+"""
+
 REPORT_SCHEMA = struct("step string, metric string, value double")
 
 RESULT_COLUMNS = ["user_id", "position", "business_id", "name", "prediction", "actual"]

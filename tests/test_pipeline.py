@@ -6,9 +6,12 @@ import math
 
 import numpy as np
 
+import pytest
+
 from dinerank import operators as op
 from dinerank.plans import jobs, pipeline
 from dinerank.plans.inputs import ReviewInputs
+from tests.oracle import compare
 
 
 def test_recommend_returning_users_matches_brute_force(spark, sf001):
@@ -43,3 +46,26 @@ def test_recommend_returning_users_matches_brute_force(spark, sf001):
             assert (r["business_id"], r["name"]) == names[item]
             assert math.isclose(r["prediction"], score, rel_tol=1e-6, abs_tol=1e-6)
             assert r["actual"] == actual.get((h, item))
+
+
+def test_grid_scored_rows_fixed_by_data(spark, sf001):
+    trials = jobs.grid_search(spark, sf001)
+    assert trials.select("n_scored").distinct().count() == 1
+    assert compare(trials.select("n_scored").distinct(), sf001, jobs.GRID_SCORED_ROWS_SQL) is None
+    best = jobs.evaluate_best(spark, sf001)
+    assert compare(best.select("n_scored"), sf001, jobs.TEST_SCORED_ROWS_SQL) is None
+    winner = jobs.best_trial(spark, sf001).first()
+    rows = trials.collect()
+    assert winner["rmse"] == min(r["rmse"] for r in rows)
+    assert best.first()["trial"] == winner["trial"]
+
+
+def test_out_of_time_counts_fixed_by_data(spark, sf001):
+    result = pipeline.out_of_time_evaluation(spark, sf001)
+    assert compare(result.select("n_scored", "n_rows"), sf001, pipeline.OUT_OF_TIME_COUNTS_SQL) is None
+    assert result.first()["rmse"] is not None
+
+
+def test_local_training_run_fails_clearly(spark, sf001):
+    with pytest.raises(ValueError, match="no trial could be scored"):
+        pipeline.local_training_run(spark, sf001)
