@@ -16,12 +16,18 @@ per review_id the row with the latest ``arrived_at`` (then higher
 Progress (source offsets and committed batches) lives in the stream's
 checkpoint folder, so a stopped run resumes where it stopped. All folders
 are under the session's shared work root.
+
+So that reads do not re-merge the whole history, the current table is
+periodically written as a snapshot covering every committed batch; a read
+merges the latest snapshot with the log rows of later batches. Snapshots
+are only added, never removed or rewritten.
 """
 
 from __future__ import annotations
 
 import logging
 import os
+import uuid
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -55,6 +61,9 @@ LOG_SCHEMA = struct(
     "useful bigint, funny bigint, cool bigint, type string, arrived_at timestamp, feed_seq bigint, "
     "batch_id bigint"
 )
+SNAPSHOT_SCHEMA = struct("upto bigint, path string")
+# Logged batches after which a finished run writes a new snapshot.
+SNAPSHOT_EVERY = 20
 QUARANTINE_SCHEMA = struct(
     "feed_seq bigint, arrived_at timestamp, reason string, line string, batch_id bigint"
 )
@@ -105,22 +114,68 @@ def ingest_review_feed(spark: SparkSession, source: str, folder: str,
         query.stop()
     if query.exception() is not None:
         raise query.exception()
+    compact(spark, folder, min_new_batches=SNAPSHOT_EVERY)
     return folder
 
 
+def _latest_snapshot(spark: SparkSession, folder: str):
+    """``(upto, path)`` of the newest snapshot, or None."""
+    try:
+        markers = spark.read.schema(SNAPSHOT_SCHEMA).parquet(f"{folder}/snapshots/*/marker")
+    except AnalysisException:
+        return None
+    row = markers.orderBy(F.col("upto").desc(), F.col("path").asc()).first()
+    return None if row is None else (row["upto"], row["path"])
+
+
 def current_reviews(spark: SparkSession, folder: str) -> DataFrame:
-    """The upserted review table: one current row per review_id."""
+    """The upserted review table: one current row per review_id.
+
+    Merges the latest snapshot with the log rows of later batches.
+    """
     try:
         changes = spark.read.schema(LOG_SCHEMA).parquet(f"{folder}/upserts")
     except AnalysisException:
         # No batch has produced a valid line yet.
         return spark.createDataFrame([], LOG_SCHEMA).select(*CURRENT_COLUMNS)
+    changes = changes.select(*CURRENT_COLUMNS, "batch_id")
+    snapshot = _latest_snapshot(spark, folder)
+    if snapshot is not None:
+        upto, path = snapshot
+        base = spark.read.parquet(f"{path}/data").select(*CURRENT_COLUMNS)
+        changes = base.unionByName(changes.where(F.col("batch_id") > upto).select(*CURRENT_COLUMNS))
     latest = changes.groupBy("review_id").agg(
         F.max_by(F.struct(*CURRENT_COLUMNS), F.struct("arrived_at", "feed_seq")).alias("rec")
     )
     return latest.select("rec.*")
 
 
+def compact(spark: SparkSession, folder: str, min_new_batches: int = 1) -> bool:
+    """Writes the current table as a snapshot covering every logged batch.
+
+    Only when at least ``min_new_batches`` batches were logged since the latest
+    snapshot. The snapshot's data is written before its marker, so a cut-off
+    snapshot is never read. Returns whether a snapshot was written.
+    """
+    try:
+        logged = spark.read.schema(LOG_SCHEMA).parquet(f"{folder}/upserts")
+    except AnalysisException:
+        return False
+    snapshot = _latest_snapshot(spark, folder)
+    since = -1 if snapshot is None else snapshot[0]
+    row = logged.where(F.col("batch_id") > since).agg(
+        F.max("batch_id").alias("upto"), F.count_distinct("batch_id").alias("n")
+    ).first()
+    if row["upto"] is None or row["n"] < min_new_batches:
+        return False
+    path = f"{folder}/snapshots/{uuid.uuid4().hex}"
+    current = current_reviews(spark, folder)
+    current.write.parquet(f"{path}/data")
+    spark.createDataFrame([(int(row["upto"]), path)], SNAPSHOT_SCHEMA).coalesce(1).write.parquet(f"{path}/marker")
+    log.info("review table snapshot up to batch %d written", row["upto"])
+    return True
+
+
 def quarantined_lines(spark: SparkSession, folder: str) -> DataFrame:
     """Rejected feed lines, once per feed_seq (a replayed batch may have appended twice)."""
     try:

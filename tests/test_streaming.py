@@ -12,6 +12,7 @@ from dinerank.streaming import current_reviews, ingest_review_feed
 from dinerank.streaming.review_ingest import (
     STREAM_RATING_SUMMARY_SQL,
     batch_writer,
+    compact,
     quarantined_lines,
     rating_counts,
 )
@@ -60,3 +61,22 @@ def test_replayed_batch_changes_nothing(spark, sf001, scratch_dir):
     assert once == twice
     rejected = quarantined_lines(spark, os.path.join(scratch_dir, "state"))
     assert rejected.count() == rejected.select("feed_seq").distinct().count()
+
+
+def test_snapshots_keep_the_current_table(spark, sf01, scratch_dir):
+    feed = load_review_feed(spark, sf01)
+    state = os.path.join(scratch_dir, "state")
+    write = batch_writer(state)
+    parts = [feed.where(F.pmod(F.col("feed_seq"), F.lit(4)) == k) for k in range(4)]
+    write(parts[0], 0)
+    write(parts[1], 1)
+    assert compact(spark, state, min_new_batches=3) is False
+    assert compact(spark, state) is True
+    assert compact(spark, state) is False                  # nothing new since the snapshot
+    write(parts[2], 2)
+    write(parts[3], 3)
+    problem = compare(current_reviews(spark, state), sf01, LATEST_FEED_REVIEWS)
+    assert problem is None, problem
+    assert compact(spark, state) is True
+    problem = compare(current_reviews(spark, state), sf01, LATEST_FEED_REVIEWS)
+    assert problem is None, problem
