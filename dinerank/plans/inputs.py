@@ -22,7 +22,7 @@ from dinerank.plans.writes import run_folder, write_table
 from dinerank.sources.tables import load_businesses, load_reviews
 
 # Columns the rating, cohort and backtest steps read from enriched reviews.
-LEAN_COLUMNS = ["review_id", "user_id", "business_id", "stars", "date", "state"]
+LEAN_COLUMNS = ["review_id", "user_id", "business_id", "stars", "date", "name", "state"]
 
 
 @dataclass

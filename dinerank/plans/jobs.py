@@ -169,9 +169,7 @@ def returning_users(spark: SparkSession, tables_dir: str) -> DataFrame:
 def user_reviews(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Regional holdout reviews of returning users, ids matched without case."""
     inputs = ReviewInputs(spark, tables_dir)
-    enriched = op.enrich_reviews(inputs.reviews, inputs.businesses,
-                                 ["review_id", "user_id", "business_id", "stars", "date", "name", "state"])
-    return op.user_reviews(enriched, inputs.cohort)
+    return op.user_reviews(inputs.lean, inputs.cohort)
 
 
 def holdout_actuals(spark: SparkSession, tables_dir: str) -> DataFrame:
