@@ -1,7 +1,9 @@
 """Readers for stored tables and raw JSON-lines deliveries."""
 
 from dinerank.sources.tables import (
+    load_business_lines,
     load_businesses,
+    load_review_feed,
     load_reviews,
     read_checkins,
     read_tips,
@@ -12,6 +14,9 @@ from dinerank.sources.deliveries import (
     audit_businesses,
     decode_business_lines,
     decode_review_feed,
+    mark_redeliveries,
+    read_businesses,
+    read_reviews,
     review_feed_validation,
 )
 
@@ -19,11 +24,16 @@ __all__ = [
     "table_path",
     "load_businesses",
     "load_reviews",
+    "load_business_lines",
+    "load_review_feed",
     "read_users",
     "read_tips",
     "read_checkins",
     "decode_business_lines",
     "decode_review_feed",
+    "read_businesses",
+    "read_reviews",
     "audit_businesses",
+    "mark_redeliveries",
     "review_feed_validation",
 ]
