@@ -158,6 +158,7 @@ def grid_search(train: DataFrame, validation: DataFrame, ranks: Sequence[int] =
     else:
         trials = [run(s) for s in settings]
     stats.unpersist()
+    train.unpersist()
     _check_scored(trials)
     best = min((t for t in trials if t.rmse is not None and t.rmse == t.rmse), key=lambda t: (t.rmse, t.trial))
     return _trials_frame(spark, trials), best
@@ -253,6 +254,7 @@ def resume_grid_search(train: DataFrame, validation: DataFrame, store: str,
         for setting in todo:
             run(setting)
     stats.unpersist()
+    train.unpersist()
     rows = sorted(_stored_trials(spark, store), key=lambda r: r["trial"])
     table = spark.createDataFrame([tuple(r[c] for c in TRIAL_COLUMNS) for r in rows], TRIALS_SCHEMA)
     if len(rows) < len(settings):
