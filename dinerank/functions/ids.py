@@ -12,7 +12,8 @@ Two JVM-side forms are offered:
   it must not appear directly inside an aggregate: compute the key in a
   projection first and aggregate the column (as every operator here does).
 * ``"sql"`` is a deterministic higher-order expression over code points,
-  splitting characters above U+FFFF into their two UTF-16 units.
+  splitting characters above U+FFFF into their two UTF-16 units; it may be
+  used anywhere, including inside aggregates.
 """
 
 from __future__ import annotations
@@ -27,25 +28,33 @@ def _col(c: Column | str) -> Column:
 
 HASH_METHOD = "reflect"
 
-# Java string hash as a deterministic SQL expression over code points of {s}.
-_SQL_HASH = (
-    "CAST(aggregate(sequence(1, char_length({s})), 0L, (h, i) -> "
-    "CASE WHEN ascii(substring({s}, i, 1)) < 65536 "
-    "THEN pmod(h * 31 + ascii(substring({s}, i, 1)), 4294967296) "
-    "ELSE pmod(h * 961 + (55232 + shiftright(ascii(substring({s}, i, 1)), 10)) * 31 "
-    "+ (56320 + (ascii(substring({s}, i, 1)) & 1023)), 4294967296) END, "
-    "h -> CASE WHEN h >= 2147483648 THEN h - 4294967296 ELSE h END) AS INT)"
-)
+_MOD = 4294967296  # 2**32: hashes wrap modulo this, then map to the signed range
+
+
+def _sql_java_hash(c: Column) -> Column:
+    """Deterministic fold over code points; characters above U+FFFF count as
+    their two UTF-16 surrogate units (0xD800 + high bits, 0xDC00 + low bits)."""
+
+    def step(h: Column, i: Column) -> Column:
+        cp = F.ascii(F.substr(c, i, F.lit(1))).cast("bigint")
+        bmp = F.pmod(h * 31 + cp, F.lit(_MOD))
+        high = F.lit(55232) + F.shiftright(cp, 10)
+        low = F.lit(56320) + cp.bitwiseAND(F.lit(1023))
+        astral = F.pmod(h * 961 + high * 31 + low, F.lit(_MOD))
+        return F.when(cp < 65536, bmp).otherwise(astral)
+
+    def signed(h: Column) -> Column:
+        return F.when(h >= 2147483648, h - F.lit(_MOD)).otherwise(h)
+
+    return F.aggregate(F.sequence(F.lit(1), F.char_length(c)), F.lit(0).cast("bigint"), step, signed).cast("int")
 
 
 def java_string_hash(c: Column | str, method: str | None = None) -> Column:
     """Signed 32-bit Java string hash of a string column; null stays null."""
     method = method or HASH_METHOD
-    if method == "sql":
-        if not isinstance(c, str):
-            raise ValueError("the sql hash form takes a column name")
-        return F.when(F.col(c).isNotNull(), F.expr(_SQL_HASH.format(s=f"`{c}`")))
     c = _col(c)
+    if method == "sql":
+        return F.when(c.isNotNull(), _sql_java_hash(c))
     hashed = F.call_function("reflect", F.lit("java.util.Objects"), F.lit("hashCode"), c)
     return F.when(c.isNotNull(), hashed.cast("int"))
 

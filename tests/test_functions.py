@@ -72,3 +72,11 @@ def test_periods(spark):
     assert [bool(r["h"]) for r in rows] == [True, False, False, True, False, True, False, False]
     assert [bool(r["o"]) for r in rows] == [False, True, True, False, True, False, False, False]
     assert rows[-1]["h"] is None and rows[-1]["o"] is None
+
+
+def test_deterministic_hash_works_inside_aggregates(spark):
+    df = spark.createDataFrame([("Aa",), ("BB",), ("aa",), (None,)], "s string")
+    row = df.agg(F.count_distinct(java_string_hash("s", "sql")).alias("n"),
+                 F.max(java_string_hash(F.upper("s"), "sql")).alias("m")).first()
+    assert row["n"] == 2
+    assert row["m"] == 2112
