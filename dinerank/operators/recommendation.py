@@ -56,17 +56,26 @@ def catalogue_items(restaurants: DataFrame) -> DataFrame:
     ).distinct()
 
 
-def _checked_chunks(items: DataFrame, max_items: int) -> list[DataFrame]:
+def checked_chunks(items: DataFrame, max_items: int) -> list[DataFrame]:
     """The catalogue split into broadcastable chunks that together cover every item.
 
     The row count is checked first; a catalogue over ``max_items`` rows is cut
-    by the item hash into ``ceil(count / max_items)`` chunks (ids are already
-    uniformly spread hashes), each broadcast on its own.
+    by the item hash into chunks, and the largest chunk is counted too, adding
+    chunks until every one holds at most ``max_items`` rows. Each chunk is then
+    broadcast on its own.
     """
     n = items.count()
-    chunks = max(1, math.ceil(n / max_items))
-    if chunks == 1:
+    if n <= max_items:
         return [items]
+    chunks = math.ceil(n / max_items)
+    while True:
+        largest = (
+            items.groupBy(F.pmod(F.col("item"), F.lit(chunks)).alias("chunk")).count()
+            .agg(F.max("count").alias("largest")).first()["largest"]
+        )
+        if largest <= max_items:
+            break
+        chunks = math.ceil(chunks * 1.25) + 1
     return [items.where(F.pmod(F.col("item"), F.lit(chunks)) == c) for c in range(chunks)]
 
 
@@ -87,7 +96,7 @@ def candidate_pairs(users: DataFrame, items: DataFrame,
     """
     cohort = cohort_keys(users)
     parts = [cohort.crossJoin(F.broadcast(chunk.select("item")))
-             for chunk in _checked_chunks(items.select("item").distinct(), max_broadcast_items)]
+             for chunk in checked_chunks(items.select("item").distinct(), max_broadcast_items)]
     return _union(parts).select("user_id", "user", "item")
 
 
@@ -127,7 +136,7 @@ def unseen_candidates(users: DataFrame, items: DataFrame, seen: DataFrame,
     partitions = int(spark.conf.get("spark.sql.shuffle.partitions"))
     distinct_users = cohort_keys(users).select("user").distinct()
     parts = []
-    for chunk in _checked_chunks(items.select("item").distinct(), max_broadcast_items):
+    for chunk in checked_chunks(items.select("item").distinct(), max_broadcast_items):
         side = _users_with_seen(distinct_users, seen, chunk, partitions)
         pairs = side.crossJoin(F.broadcast(chunk))
         parts.append(pairs.where(_unseen()).select("user", "item"))
@@ -154,7 +163,7 @@ def recommend(users: DataFrame, items: DataFrame, seen: DataFrame, user_factors:
         user_factors.select(F.col("id").alias("user"), F.col("features").alias("uf")), "user"
     )
     tops = []
-    for chunk in _checked_chunks(scored_items, max_broadcast_items):
+    for chunk in checked_chunks(scored_items, max_broadcast_items):
         side = _users_with_seen(vectors, seen, chunk, partitions)
         pairs = side.crossJoin(F.broadcast(chunk))
         scored = pairs.where(_unseen()).select("user", "item", dot("uf", "itf", rank).alias("prediction"))

@@ -223,3 +223,14 @@ def test_backtest_summary_counts_hits(spark):
     assert math.isclose(row["hit_rmse"], math.sqrt((1 + 4) / 2))
     empty = op.backtest_summary(bt.where("false")).first()
     assert empty["n_recommendations"] == 0 and empty["hit_rate"] is None and empty["hit_rmse"] is None
+
+
+def test_catalogue_chunks_are_bounded_and_cover_everything(spark):
+    from dinerank.operators.recommendation import checked_chunks
+
+    items = spark.createDataFrame([(i * 7919,) for i in range(-200, 300)], "item int")
+    chunks = checked_chunks(items, 40)
+    sizes = [c.count() for c in chunks]
+    assert max(sizes) <= 40 and sum(sizes) == 500
+    assert sorted(r["item"] for c in chunks for r in c.collect()) == sorted(r["item"] for r in items.collect())
+    assert len(checked_chunks(items, 500)) == 1
