@@ -2,6 +2,9 @@
 
 from __future__ import annotations
 
+import pytest
+from pyspark.sql.utils import AnalysisException
+
 from dinerank.plans.writes import run_folder, write_table
 from dinerank.session import CHECKPOINT_KEY, job_folder, work_root
 
@@ -23,9 +26,5 @@ def test_written_tables_are_never_overwritten(spark):
     path = run_folder(spark, "write-test") + "/t"
     df = spark.range(3)
     assert write_table(df, path).count() == 3
-    try:
+    with pytest.raises(AnalysisException):
         write_table(df, path)
-        raised = False
-    except Exception:
-        raised = True
-    assert raised
