@@ -66,6 +66,7 @@ from dinerank.operators.tuning import (
     grid_search,
     ratings_fingerprint,
     resume_grid_search,
+    stored_fit,
 )
 from dinerank.operators.upserts import (
     invalid_business_lines,

@@ -289,6 +289,31 @@ def ratings_fingerprint(*frames: DataFrame) -> str:
     return "|".join(parts)
 
 
+FIT_SCHEMA = struct("factors string")
+
+
+def stored_fit(train: DataFrame, store: str, rank: int = 8, reg_param: float = 0.1, max_iter: int = 10,
+               seed: int = DEFAULT_SEED, num_blocks: int | None = None) -> tuple[DataFrame, DataFrame]:
+    """``(user_factors, item_factors)`` of one ALS fit, fitted once per ``store``.
+
+    ``store`` should be keyed by the training rows and settings (see
+    :func:`ratings_fingerprint`). The first call fits and writes the factor
+    tables into a fresh attempt folder, then a marker; later calls read the
+    factors of the first finished attempt.
+    """
+    spark = train.sparkSession
+    markers = _read_or_none(spark, f"{store}/attempt-*/marker", FIT_SCHEMA)
+    rows = [] if markers is None else sorted(r["factors"] for r in markers.collect())
+    if not rows:
+        model = fit_als(train, rank, reg_param, max_iter, seed, num_blocks)
+        folder = f"{store}/attempt-{uuid.uuid4().hex}"
+        model.userFactors.write.parquet(f"{folder}/user_factors")
+        model.itemFactors.write.parquet(f"{folder}/item_factors")
+        spark.createDataFrame([(folder,)], FIT_SCHEMA).coalesce(1).write.parquet(f"{folder}/marker")
+        rows = [folder]
+    return spark.read.parquet(f"{rows[0]}/user_factors"), spark.read.parquet(f"{rows[0]}/item_factors")
+
+
 def _stored_trials(spark: SparkSession, store: str) -> list:
     """Metrics rows of finished trials, one per trial (the first attempt by folder name)."""
     stored = _read_or_none(spark, f"{store}/trial-*/attempt-*/metrics", STORED_TRIALS_SCHEMA)

@@ -260,11 +260,19 @@ def _train_validation_test(inputs: ReviewInputs):
     return op.split_part(splits, "train"), op.split_part(splits, "validation"), op.split_part(splits, "test")
 
 
+def fitted_factors(spark: SparkSession, train: DataFrame, rank: int = 8, reg_param: float = 0.1,
+                   max_iter: int = 10) -> tuple[DataFrame, DataFrame]:
+    """Factor tables of one ALS fit on ``train``, stored and shared by every job over the same rows."""
+    blocks = blocks_for(train)
+    store = job_folder(spark, "fits", op.ratings_fingerprint(train), f"rank={rank}", f"reg_param={reg_param}",
+                       f"max_iter={max_iter}", f"seed={DEFAULT_SEED}", f"blocks={blocks}")
+    return op.stored_fit(train, store, rank, reg_param, max_iter, num_blocks=blocks)
+
+
 def fit_als(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Factors of ALS (rank 8, reg_param 0.1, 10 iterations) on the train split."""
     train, _, _ = _train_validation_test(ReviewInputs(spark, tables_dir))
-    model = op.fit_als(train, rank=8, reg_param=0.1, max_iter=10)
-    return op.factors_long(model.userFactors, model.itemFactors)
+    return op.factors_long(*fitted_factors(spark, train))
 
 
 def trial_store(spark: SparkSession, train: DataFrame, validation: DataFrame, blocks: int) -> str:

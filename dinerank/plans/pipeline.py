@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 from dinerank import operators as op
 from dinerank.functions import in_holdout, in_region
 from dinerank.plans.inputs import ReviewInputs
-from dinerank.plans.jobs import stored_grid
+from dinerank.plans.jobs import fitted_factors, stored_grid
 from dinerank.plans.writes import run_folder, write_table
 from dinerank.functions.ids import duckdb_java_hash
 from dinerank.operators.sql_parts import ENRICHED, HISTORY_RATINGS, IS_HOLDOUT, IS_REGIONAL, RETURNING_USERS
@@ -141,12 +141,11 @@ def out_of_time_evaluation(spark: SparkSession, tables_dir: str) -> DataFrame:
     factors, ``n_scored`` and ``n_rows``.
     """
     inputs = ReviewInputs(spark, tables_dir, durable=True)
-    train = inputs.history_ratings.select("user", "item", "rating")
-    model = op.fit_als(train, rank=8, reg_param=0.1, max_iter=10)
+    user_factors, item_factors = fitted_factors(spark, inputs.history_ratings.select("user", "item", "rating"))
     cohort = inputs.cohort
     holdout = inputs.lean.where(in_region("state") & in_holdout("date")).join(cohort, "user_id", "left_semi")
     evaluation = op.to_ratings(holdout).select("user", "item", "rating")
-    err = op.rmse(evaluation, op.score_pairs(evaluation, model.userFactors, model.itemFactors, 8))
+    err = op.rmse(evaluation, op.score_pairs(evaluation, user_factors, item_factors, 8))
     return err.select(
         "rmse", "n_scored", (F.col("n_scored") + F.col("n_unscored")).cast("bigint").alias("n_rows")
     )
@@ -162,8 +161,8 @@ def out_of_time_hit_rate(spark: SparkSession, tables_dir: str) -> DataFrame:
     hits, hit rate, mean later rating of hits and prediction error on hits.
     """
     inputs = ReviewInputs(spark, tables_dir, durable=True)
-    model = op.fit_als(inputs.history_ratings.select("user", "item", "rating"), rank=8, reg_param=0.1, max_iter=10)
+    user_factors, item_factors = fitted_factors(spark, inputs.history_ratings.select("user", "item", "rating"))
     cohort = inputs.cohort
     seen = op.user_history(inputs.history_ratings, cohort)
-    recs = op.recommend(cohort, inputs.regional_items, seen, model.userFactors, model.itemFactors, n=10, rank=8)
+    recs = op.recommend(cohort, inputs.regional_items, seen, user_factors, item_factors, n=10, rank=8)
     return op.backtest_summary(op.backtest(recs, op.holdout_actuals(inputs.lean)))
