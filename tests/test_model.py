@@ -133,3 +133,13 @@ def test_stored_trials_are_reused_not_refitted(spark, planted, scratch_dir):
     assert sorted(map(tuple, first.collect())) == sorted(map(tuple, second.collect()))
     assert best.trial == again.trial
     assert len(glob.glob(os.path.join(store, "trial-*", "attempt-*"))) == 2
+
+
+def test_stored_fit_fits_once(spark, planted, scratch_dir):
+    train, _ = planted
+    store = os.path.join(scratch_dir, "fit")
+    uf1, if1 = op.stored_fit(train, store, rank=2, reg_param=0.1, max_iter=3)
+    uf2, if2 = op.stored_fit(train, store, rank=2, reg_param=0.1, max_iter=3)
+    assert sorted(map(tuple, uf1.collect())) == sorted(map(tuple, uf2.collect()))
+    assert if1.count() == if2.count() > 0
+    assert len(glob.glob(os.path.join(store, "attempt-*"))) == 1
