@@ -37,8 +37,16 @@ SELECT c.user_id, c."user", i.item FROM ({COHORT}) c CROSS JOIN ({REGIONAL_ITEMS
 WHERE NOT EXISTS (SELECT 1 FROM ({USER_HISTORY}) h WHERE h."user" = c."user" AND h.item = i.item)
 """
 
-# Largest catalogue broadcast whole: about 8 MB of rank-12 float vectors.
+# Largest catalogue broadcast whole: about 8 MB of rank-12 float vectors. The session
+# setting below overrides it when no bound is passed explicitly.
 DEFAULT_MAX_BROADCAST_ITEMS = 100_000
+MAX_BROADCAST_ITEMS_KEY = "spark.dinerank.recommend.maxBroadcastItems"
+
+
+def _bound(df: DataFrame, max_items: int | None) -> int:
+    if max_items is not None:
+        return max_items
+    return int(df.sparkSession.conf.get(MAX_BROADCAST_ITEMS_KEY, str(DEFAULT_MAX_BROADCAST_ITEMS)))
 
 
 def cohort_keys(users: DataFrame) -> DataFrame:
@@ -87,7 +95,7 @@ def _union(parts: list[DataFrame]) -> DataFrame:
 
 
 def candidate_pairs(users: DataFrame, items: DataFrame,
-                    max_broadcast_items: int = DEFAULT_MAX_BROADCAST_ITEMS) -> DataFrame:
+                    max_broadcast_items: int | None = None) -> DataFrame:
     """``(user_id, user, item)``: every cohort user with every distinct catalogue item.
 
     The result is the full product by definition (users times items rows).
@@ -96,7 +104,7 @@ def candidate_pairs(users: DataFrame, items: DataFrame,
     """
     cohort = cohort_keys(users)
     parts = [cohort.crossJoin(F.broadcast(chunk.select("item")))
-             for chunk in checked_chunks(items.select("item").distinct(), max_broadcast_items)]
+             for chunk in checked_chunks(items.select("item").distinct(), _bound(items, max_broadcast_items))]
     return _union(parts).select("user_id", "user", "item")
 
 
@@ -126,7 +134,7 @@ def _unseen() -> Column:
 
 
 def unseen_candidates(users: DataFrame, items: DataFrame, seen: DataFrame,
-                      max_broadcast_items: int = DEFAULT_MAX_BROADCAST_ITEMS) -> DataFrame:
+                      max_broadcast_items: int | None = None) -> DataFrame:
     """``(user_id, user, item)``: candidate pairs minus the pairs in ``seen``.
 
     Equal to ``exclude_seen(candidate_pairs(users, items), seen)`` but the
@@ -136,7 +144,7 @@ def unseen_candidates(users: DataFrame, items: DataFrame, seen: DataFrame,
     partitions = int(spark.conf.get("spark.sql.shuffle.partitions"))
     distinct_users = cohort_keys(users).select("user").distinct()
     parts = []
-    for chunk in checked_chunks(items.select("item").distinct(), max_broadcast_items):
+    for chunk in checked_chunks(items.select("item").distinct(), _bound(items, max_broadcast_items)):
         side = _users_with_seen(distinct_users, seen, chunk, partitions)
         pairs = side.crossJoin(F.broadcast(chunk))
         parts.append(pairs.where(_unseen()).select("user", "item"))
@@ -145,7 +153,7 @@ def unseen_candidates(users: DataFrame, items: DataFrame, seen: DataFrame,
 
 def recommend(users: DataFrame, items: DataFrame, seen: DataFrame, user_factors: DataFrame,
               item_factors: DataFrame, n: int = 10, rank: int | None = None,
-              max_broadcast_items: int = DEFAULT_MAX_BROADCAST_ITEMS) -> DataFrame:
+              max_broadcast_items: int | None = None) -> DataFrame:
     """``(user_id, user, position, item, prediction)``: top ``n`` unseen catalogue items per cohort user.
 
     ``users`` holds cohort user id strings, ``items`` the catalogue's hashed
@@ -163,7 +171,7 @@ def recommend(users: DataFrame, items: DataFrame, seen: DataFrame, user_factors:
         user_factors.select(F.col("id").alias("user"), F.col("features").alias("uf")), "user"
     )
     tops = []
-    for chunk in checked_chunks(scored_items, max_broadcast_items):
+    for chunk in checked_chunks(scored_items, _bound(items, max_broadcast_items)):
         side = _users_with_seen(vectors, seen, chunk, partitions)
         pairs = side.crossJoin(F.broadcast(chunk))
         scored = pairs.where(_unseen()).select("user", "item", dot("uf", "itf", rank).alias("prediction"))

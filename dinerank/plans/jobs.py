@@ -43,8 +43,10 @@ WHERE split = '{part}'
 GRID_SCORED_ROWS_SQL = _SCORABLE.format(splits=SPLIT_RATINGS, part="validation")
 TEST_SCORED_ROWS_SQL = _SCORABLE.format(splits=SPLIT_RATINGS, part="test")
 
-# Grid trials fitted at once as concurrent Spark jobs.
+# Grid trials fitted at once as concurrent Spark jobs; the session setting
+# below overrides it (fewer on a busy shared cluster, more on an idle one).
 PARALLEL_TRIALS = 4
+PARALLEL_TRIALS_KEY = "spark.dinerank.grid.parallelism"
 
 
 # ----------------------------------------------------------------- sources
@@ -289,8 +291,9 @@ def trial_store(spark: SparkSession, train: DataFrame, validation: DataFrame, bl
 def stored_grid(spark: SparkSession, train: DataFrame, validation: DataFrame) -> tuple[DataFrame, Trial]:
     """The eight-trial grid over the splits, fitted once and then read from its store."""
     blocks = blocks_for(train)
+    parallelism = int(spark.conf.get(PARALLEL_TRIALS_KEY, str(PARALLEL_TRIALS)))
     trials, best = op.resume_grid_search(train, validation, trial_store(spark, train, validation, blocks),
-                                         num_blocks=blocks, parallelism=PARALLEL_TRIALS)
+                                         num_blocks=blocks, parallelism=parallelism)
     return trials, best
 
 

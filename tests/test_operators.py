@@ -234,3 +234,17 @@ def test_catalogue_chunks_are_bounded_and_cover_everything(spark):
     assert max(sizes) <= 40 and sum(sizes) == 500
     assert sorted(r["item"] for c in chunks for r in c.collect()) == sorted(r["item"] for r in items.collect())
     assert len(checked_chunks(items, 500)) == 1
+
+
+def test_broadcast_bound_from_session_setting(spark):
+    from dinerank.operators.recommendation import MAX_BROADCAST_ITEMS_KEY
+
+    users = spark.createDataFrame([("a",), ("b",)], "user_id string")
+    items = spark.createDataFrame([(i,) for i in range(30)], "item int")
+    seen = spark.createDataFrame([], "user int, item int")
+    spark.conf.set(MAX_BROADCAST_ITEMS_KEY, "7")
+    try:
+        chunked = op.unseen_candidates(users, items, seen)
+        assert chunked.count() == 60
+    finally:
+        spark.conf.unset(MAX_BROADCAST_ITEMS_KEY)
