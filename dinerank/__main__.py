@@ -10,7 +10,9 @@ The job name is any job function of ``dinerank.plans.jobs``,
 from __future__ import annotations
 
 import argparse
+import inspect
 import logging
+import sys
 
 from dinerank.plans import jobs, pipeline
 from dinerank.session import build_session
@@ -19,6 +21,19 @@ from dinerank.streaming import review_ingest
 JOB_MODULES = (pipeline, jobs, review_ingest)
 
 
+def job_names() -> list[str]:
+    """Names of every job: functions taking ``(spark, tables_dir)`` in the job modules."""
+    names = set()
+    for module in JOB_MODULES:
+        for name, value in vars(module).items():
+            if name.startswith("_") or not callable(value) or getattr(value, "__module__", "") != module.__name__:
+                continue
+            params = list(inspect.signature(value).parameters)
+            if params[:2] == ["spark", "tables_dir"]:
+                names.add(name)
+    return sorted(names)
+
+
 def find_job(name: str):
     for module in JOB_MODULES:
         job = getattr(module, name, None)
@@ -28,7 +43,12 @@ def find_job(name: str):
 
 
 def main(argv: list[str] | None = None) -> None:
-    parser = argparse.ArgumentParser(prog="dinerank", description=__doc__.splitlines()[0])
+    argv = sys.argv[1:] if argv is None else argv
+    if argv[:1] == ["--list"]:
+        print("\n".join(job_names()))
+        return
+    parser = argparse.ArgumentParser(prog="dinerank", description=__doc__.splitlines()[0],
+                                     epilog="Use --list alone to print the job names.")
     parser.add_argument("job", help="job name, e.g. recommend_returning_users")
     parser.add_argument("tables_dir", help="folder holding <table>.parquet")
     parser.add_argument("output", help="folder to write the result to (must not exist)")

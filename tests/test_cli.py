@@ -6,7 +6,7 @@ import os
 
 import pytest
 
-from dinerank.__main__ import find_job
+from dinerank.__main__ import find_job, job_names
 from dinerank.plans import jobs, pipeline
 from dinerank.streaming import review_ingest
 
@@ -23,3 +23,10 @@ def test_job_output_can_be_written(spark, sf001, scratch_dir):
     out = os.path.join(scratch_dir, "out")
     find_job("catalog_summary")(spark, sf001).write.parquet(out)
     assert spark.read.parquet(out).count() == 1
+
+
+def test_job_names_lists_runnable_jobs():
+    names = job_names()
+    for name in ("recommend_returning_users", "returning_users", "stream_review_ingest", "audit_businesses"):
+        assert name in names
+    assert "stored_grid" not in names and "trial_store" not in names
