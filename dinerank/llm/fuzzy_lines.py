@@ -1,49 +1,97 @@
 """Removes lines that nearly repeat a line elsewhere in the corpus.
 
-A line's character shingles start at its words. Their hashes are split into bins
-by their leading bits; the least value of every bin forms the line's MinHash
-signature, and neighbouring values form bands. Lines that share a band are
-compared on their full shingle sets, and connected components of similar lines
-keep one line each. Everything here is DataFrame and SQL functions.
+A line's character shingles are the eight bytes from the start of every word.
+Their hashes fall into bins by their leading bits; the least value of every bin
+forms the line's MinHash signature, and two bins make a band. Lines that share a
+band are compared on their full shingle sets, and connected components of
+similar lines keep one line each.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame
+from collections.abc import Iterator
+
+import numpy as np
+import pandas as pd
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from dinerank.llm.components import connected_components
+from dinerank.llm.shingles import byte_batches, mix, word_hashes
 from dinerank.plans.writes import run_folder, write_table
 
-# Eight characters from the start of every word, or what is left of the line.
-SHINGLE = r"(?=([^\x20\x09-\x0D].{0,7}))[^\x20\x09-\x0D]+"
-BIN_BITS = 4
-
-
-def line_shingles(line: str) -> Column:
-    return F.regexp_extract_all(F.lower(F.col(line)), F.lit(SHINGLE), F.lit(1))
-
-
-def corpus_lines(docs: DataFrame, id_column: str, text_column: str) -> DataFrame:
-    """(doc_id, place, line, mark): every line of every text; mark is a hash that ignores case."""
-    lines = F.posexplode(F.split(F.coalesce(F.col(text_column), F.lit("")), "\n")).alias("place", "line")
-    return docs.select(F.col(id_column).alias("doc_id"), lines).withColumn("mark", F.xxhash64(F.lower("line")))
-
-
-def line_signatures(lines: DataFrame, min_words: int) -> DataFrame:
-    """(doc_id, place, mark, bands): bands of the lines with at least ``min_words`` words."""
-    hashed = lines.select("doc_id", "place", "mark", line_shingles("line").alias("shingles"))
-    hashed = hashed.select("doc_id", "place", "mark", F.size("shingles").alias("n_words"),
-                           F.sort_array(F.transform("shingles", lambda s: F.xxhash64(s))).alias("hashes"))
-
-    def bin_of(value: Column) -> Column:
-        return F.shiftright(value, 64 - BIN_BITS)
-
-    least = F.filter("hashes", lambda h, i: (i == 0) | (bin_of(h) != bin_of(F.get("hashes", i - 1))))
-    signed = hashed.select("doc_id", "place", "mark", "n_words", least.alias("least"))
-    bands = F.transform(F.sequence(F.lit(0), F.greatest(F.size("least") - 1, F.lit(0)), F.lit(2)),
-                        lambda i: F.xxhash64(F.get("least", i), F.get("least", i + 1)))
-    return signed.where(F.col("n_words") >= min_words).select("doc_id", "place", "mark", bands.alias("bands"))
+BINS = 16
+BANDS = [f"band_{i}" for i in range(BINS // 2)]
+EMPTY = np.iinfo(np.uint64).max
+_LOWER = np.arange(256, dtype=np.uint8)
+_LOWER[65:91] += 32
+
+
+class Lines:
+    """The words of several texts, with the line of each word; texts end in a line feed."""
+
+    def __init__(self, texts: list[bytes]):
+        data = np.frombuffer(b"\n".join(texts) + b"\n", dtype=np.uint8)
+        ends = np.flatnonzero(data == 10)
+        starts, self.words = word_hashes(data)
+        self.line = np.searchsorted(ends, starts)
+        self.n_words = np.bincount(self.line, minlength=len(ends))
+        text_starts = np.cumsum([0] + [len(text) + 1 for text in texts])
+        self.first_line = np.searchsorted(ends, text_starts)
+        # Eight bytes from each word on, as one number; bytes past the line's end count as zero.
+        padded = np.concatenate((_LOWER[data], np.zeros(8, dtype=np.uint8)))
+        window = np.lib.stride_tricks.sliding_window_view(padded, 8)[starts].copy().view("<u8")[:, 0]
+        spare = np.maximum(8 - (ends[self.line] - starts), 0).astype(np.uint64) * np.uint64(8)
+        self.shingles = mix((window << spare) + spare)
+
+    def marks(self) -> np.ndarray:
+        """A hash of every line's word sequence; lines that differ in case or spacing agree."""
+        first = np.cumsum(self.n_words) - self.n_words
+        place = (np.arange(len(self.words)) - first[self.line]).astype(np.uint64)
+        marks = np.zeros(len(self.n_words), dtype=np.uint64)
+        np.add.at(marks, self.line, mix(self.words + place * np.uint64(0x9E3779B97F4A7C15)))
+        return marks.view(np.int64)
+
+    def bands(self) -> np.ndarray:
+        """One key for each line and band, 0 where the band has no shingle."""
+        least = np.full(len(self.n_words) * BINS, EMPTY, dtype=np.uint64)
+        np.minimum.at(least, self.line * BINS + (self.shingles >> np.uint64(60)).astype(np.int64), self.shingles)
+        pairs = least.reshape(-1, BINS // 2, 2)
+        keys = mix(pairs[..., 0] * np.uint64(3) + mix(pairs[..., 1]))
+        return np.where((pairs == EMPTY).all(2), 0, keys.view(np.int64))
+
+
+def line_signatures(docs: DataFrame, min_words: int) -> DataFrame:
+    """(doc_id, place, mark, bands...) of the lines with at least ``min_words`` words in (doc_id, text)."""
+
+    def sign(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        for batch in batches:
+            ids = batch["doc_id"].to_numpy()
+            for texts in byte_batches(batch["text"]):
+                lines, own, ids = Lines(texts), ids[: len(texts)], ids[len(texts) :]
+                counts = np.diff(lines.first_line)
+                frame = pd.DataFrame(lines.bands(), columns=BANDS)
+                frame.insert(0, "doc_id", np.repeat(own, counts))
+                frame.insert(1, "place", np.arange(len(frame)) - np.repeat(lines.first_line[:-1], counts))
+                frame.insert(2, "mark", lines.marks())
+                yield frame[lines.n_words >= min_words]
+
+    return docs.mapInPandas(sign, "doc_id long, place int, mark long, " + ", ".join(f"{b} long" for b in BANDS))
+
+
+def shingle_lines(docs: DataFrame) -> DataFrame:
+    """(mark, shingles) of the lines at ``places`` in (places, text)."""
+
+    def read(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        for batch in batches:
+            for places, text in zip(batch["places"], batch["text"]):
+                lines = Lines([text])
+                bounds = np.concatenate(([0], np.cumsum(lines.n_words)))
+                marks = lines.marks()
+                yield pd.DataFrame({"mark": marks[places], "shingles": [
+                    np.unique(lines.shingles[bounds[p] : bounds[p + 1]]).view(np.int64) for p in places]})
+
+    return docs.mapInPandas(read, "mark long, shingles array<long>")
 
 
 def similar_lines(docs: DataFrame, similarity: float = 0.8, min_words: int = 5, id_column: str = "doc_id",
@@ -52,25 +100,25 @@ def similar_lines(docs: DataFrame, similarity: float = 0.8, min_words: int = 5,
 
     Places count from 0. Of each component of similar lines the first stays, by
     document id and place. Lines with fewer than ``min_words`` words are too
-    common by chance and stay. Equal lines, but for case, are always similar.
+    common by chance and stay. Lines with the same words are always similar.
     """
-    spark = docs.sparkSession
-    lines = corpus_lines(docs, id_column, text_column)
-    signed = write_table(line_signatures(lines, min_words), f"{run_folder(spark, 'fuzzy_lines')}/signatures")
+    folder = run_folder(docs.sparkSession, "fuzzy_lines")
+    texts = docs.select(F.col(id_column).alias("doc_id"), F.col(text_column).cast("binary").alias("text"))
+    signed = write_table(line_signatures(texts, min_words), f"{folder}/signatures")
     marks = signed.groupBy("mark").agg(F.min(F.struct("doc_id", "place")).alias("first"), F.count("*").alias("n"),
-                                       F.first("bands").alias("bands"))
-    banded = marks.select("mark", "first", F.explode("bands").alias("band"))
-    # The earliest line of a band is compared with all others in it.
-    hubs = banded.groupBy("band").agg(F.min(F.struct("first", "mark")).alias("hub"), F.count("*").alias("n")).where("n > 1")
-    pairs = banded.join(hubs, "band").select("mark", F.col("hub.mark").alias("hub")).where("mark != hub").distinct()
-    pairs = write_table(pairs, f"{run_folder(spark, 'fuzzy_lines')}/pairs")
+                                       *[F.first(band).alias(band) for band in BANDS])
+    marks = write_table(marks, f"{folder}/marks")
+    banded = marks.select("mark", F.explode(F.array(*BANDS)).alias("band")).where("band != 0")
+    # One line of a band is compared with all others in it.
+    hubs = banded.groupBy("band").agg(F.min("mark").alias("hub"), F.count("*").alias("n")).where("n > 1")
+    pairs = banded.join(hubs, "band").where("mark != hub").select("mark", "hub").distinct()
+    pairs = write_table(pairs, f"{folder}/pairs")
 
     wanted = pairs.select("mark").unionByName(pairs.select(F.col("hub").alias("mark"))).distinct()
-    firsts = marks.join(wanted, "mark", "left_semi").select("first.doc_id", "first.place")
-    sets = write_table(
-        lines.join(firsts, ["doc_id", "place"], "left_semi")
-        .select("mark", F.array_distinct(line_shingles("line")).alias("shingles")).dropDuplicates(["mark"]),
-        f"{run_folder(spark, 'fuzzy_lines')}/shingles")
+    places = marks.join(wanted, "mark", "left_semi").groupBy("first.doc_id").agg(
+        F.collect_set("first.place").alias("places"))
+    unique = texts.join(places, "doc_id").select("places", "text")
+    sets = write_table(shingle_lines(unique), f"{folder}/shingles").dropDuplicates(["mark"])
     both = pairs.join(sets, "mark").join(sets.select(F.col("mark").alias("hub"), F.col("shingles").alias("others")), "hub")
     common = F.size(F.array_intersect("shingles", "others"))
     links = both.where(common >= similarity * (F.size("shingles") + F.size("others") - common)).select("mark", "hub")

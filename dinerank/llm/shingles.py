@@ -57,7 +57,8 @@ def word_hashes(data: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     return starts, mix((sums[ends] - sums[starts]) * down[starts])
 
 
-def _batches(texts: Sequence[bytes | None]) -> Iterator[list[bytes]]:
+def byte_batches(texts: Sequence[bytes | None]) -> Iterator[list[bytes]]:
+    """Whole texts in order, a batch of about BATCH_BYTES at a time; null counts as empty."""
     batch: list[bytes] = []
     size = 0
     for text in texts:
@@ -78,7 +79,7 @@ def shingle_sets(texts: Sequence[bytes | None], width: int = 5) -> Iterator[np.n
     shingle; a null text, or one without words, has none.
     """
     places = _PLACE_CODES[:width]
-    for batch in _batches(texts):
+    for batch in byte_batches(texts):
         starts, words = word_hashes(np.frombuffer(b" ".join(batch), dtype=np.uint8))
         bounds = np.cumsum([0] + [len(text) + 1 for text in batch])
         firsts = np.searchsorted(starts, bounds)
