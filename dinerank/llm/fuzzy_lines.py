@@ -84,12 +84,13 @@ def shingle_lines(docs: DataFrame) -> DataFrame:
 
     def read(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for batch in batches:
+            marks, sets = [], []
             for places, text in zip(batch["places"], batch["text"]):
                 lines = Lines([text])
                 bounds = np.concatenate(([0], np.cumsum(lines.n_words)))
-                marks = lines.marks()
-                yield pd.DataFrame({"mark": marks[places], "shingles": [
-                    np.unique(lines.shingles[bounds[p] : bounds[p + 1]]).view(np.int64) for p in places]})
+                marks += lines.marks()[places].tolist()
+                sets += [np.unique(lines.shingles[bounds[p] : bounds[p + 1]]).view(np.int64) for p in places]
+            yield pd.DataFrame({"mark": marks, "shingles": sets})
 
     return docs.mapInPandas(read, "mark long, shingles array<long>")
 
