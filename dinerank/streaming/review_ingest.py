@@ -94,7 +94,8 @@ def ingest_review_feed(spark: SparkSession, source: str, folder: str,
     later call with the same folder resumes after the last committed batch.
     Returns ``folder``.
     """
-    reader = spark.readStream.schema(schemas.REVIEW_FEED)
+    # A new file counts however old its timestamp is; by default old ones are passed over in silence.
+    reader = spark.readStream.schema(schemas.REVIEW_FEED).option("maxFileAge", "36500d")
     if max_files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", str(max_files_per_trigger))
     local = local_path(source)

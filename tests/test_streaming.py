@@ -80,3 +80,17 @@ def test_snapshots_keep_the_current_table(spark, sf01, scratch_dir):
     assert compact(spark, state) is True
     problem = compare(current_reviews(spark, state), sf01, LATEST_FEED_REVIEWS)
     assert problem is None, problem
+
+
+def test_files_with_old_timestamps_count(spark, sf001, scratch_dir):
+    feed = load_review_feed(spark, sf001)
+    source, state = os.path.join(scratch_dir, "feed"), os.path.join(scratch_dir, "state")
+    os.makedirs(source)
+    _write_slices(feed, source, 0, 1, 2)
+    ingest_review_feed(spark, source + "/*", state)
+    _write_slices(feed, source, 1, 2, 2)
+    month_ago = os.path.getmtime(source) - 30 * 86400
+    for name in os.listdir(os.path.join(source, "slice-1")):
+        os.utime(os.path.join(source, "slice-1", name), (month_ago, month_ago))
+    ingest_review_feed(spark, source + "/*", state)
+    assert compare(current_reviews(spark, state), sf001, LATEST_FEED_REVIEWS) is None
