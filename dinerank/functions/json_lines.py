@@ -13,7 +13,7 @@ Two JVM-side parsers cooperate:
 
 from __future__ import annotations
 
-from pyspark.sql import Column
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import StringType, StructType
 
@@ -22,9 +22,16 @@ _NUMBER_TYPES = ("TINYINT", "SMALLINT", "INT", "BIGINT", "FLOAT", "DOUBLE")
 
 
 def parse_variant(line: Column | str) -> Column:
-    """The line as a variant; null when it is not valid JSON."""
+    """The line as a variant; null unless it is exactly one JSON value.
+
+    The parser stops after a first value, so the line must also be valid as an
+    element of an array and as the value of a field: no text that follows a
+    complete value passes both.
+    """
     line = F.col(line) if isinstance(line, str) else line
-    return F.call_function("try_parse_json", line)
+    element = F.call_function("try_parse_json", F.concat(F.lit("["), line, F.lit("]")))
+    value = F.call_function("try_parse_json", F.concat(F.lit('{"r":'), line, F.lit("}")))
+    return F.when(element.isNotNull() & value.isNotNull(), F.call_function("try_parse_json", line))
 
 
 def is_json_object(variant: Column) -> Column:
@@ -54,16 +61,24 @@ def decode(line: Column | str, schema: StructType) -> Column:
     return F.from_json(line, schema)
 
 
-def typed_fields(line: Column | str, schema: StructType) -> list[Column]:
-    """One column per schema field, null where the JSON value has the wrong type.
+def with_record(lines: DataFrame, schema: StructType) -> DataFrame:
+    """Adds ``record`` and ``variant``: the line parsed once each way.
+
+    A generator makes them, since the optimizer would copy plain expressions
+    into every field that reads them.
+    """
+    parsed = F.struct(decode("line", schema).alias("record"), parse_variant("line").alias("variant"))
+    return lines.select("*", F.inline(F.array(parsed)))
+
+
+def typed_fields(schema: StructType) -> list[Column]:
+    """Of the columns of :func:`with_record`, one column per schema field, null where the JSON value has the wrong type.
 
     Spark's reader already nulls a mistyped number, array or bool (a quoted
     "4" in a double column); a string column would instead receive the text
     of a number, so string columns also require a JSON string.
     """
-    line = F.col(line) if isinstance(line, str) else line
-    rec = decode(line, schema)
-    v = parse_variant(line)
+    rec, v = F.col("record"), F.col("variant")
     cols = []
     for field in schema.fields:
         value = rec[field.name]

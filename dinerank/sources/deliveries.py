@@ -7,12 +7,12 @@ map-side) joined back to the rows, never with a window over one text group.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from dinerank import schemas
 from dinerank.functions import is_restaurant
-from dinerank.functions.json_lines import decode, is_json_number, is_json_object, is_json_string, parse_variant, typed_fields
+from dinerank.functions.json_lines import is_json_number, is_json_object, is_json_string, typed_fields, with_record
 from dinerank.operators.sql_parts import (
     BUSINESS_FIELDS,
     DECODED_FEED,
@@ -63,11 +63,11 @@ def decode_business_lines(lines: DataFrame) -> DataFrame:
 
     Fields are null unless the line is one JSON object.
     """
-    v = parse_variant("line")
+    v = F.col("variant")
     ok = is_json_object(v)
-    return lines.select(
+    return with_record(lines, schemas.BUSINESS).select(
         "line_no",
-        *_when_object(ok, typed_fields("line", schemas.BUSINESS), schemas.BUSINESS_COLUMNS),
+        *_when_object(ok, typed_fields(schemas.BUSINESS), schemas.BUSINESS_COLUMNS),
         ok.alias("is_object"),
         F.when(ok, is_json_string(v, "business_id")).otherwise(F.lit(False)).alias("has_string_id"),
     )
@@ -105,11 +105,10 @@ def decode_review_feed(feed: DataFrame) -> DataFrame:
     object), 'missing_id' (an id absent, null or not a JSON string),
     'bad_stars' (stars absent, null, not a JSON number, or outside 1 to 5).
     """
-    v = parse_variant("line")
-    rec = decode("line", schemas.REVIEW)
+    v, rec = F.col("variant"), F.col("record")
     ok = is_json_object(v)
     # The review id is reported as decoded even when it is not a string.
-    typed = [rec["review_id"]] + typed_fields("line", schemas.REVIEW)[1:]
+    typed = [rec["review_id"]] + typed_fields(schemas.REVIEW)[1:]
     ids_ok = is_json_string(v, REVIEW_IDS[0])
     for field in REVIEW_IDS[1:]:
         ids_ok = ids_ok & is_json_string(v, field)
@@ -119,7 +118,7 @@ def decode_review_feed(feed: DataFrame) -> DataFrame:
         .when(~ids_ok, F.lit("missing_id"))
         .when(~F.coalesce(stars_ok, F.lit(False)), F.lit("bad_stars"))
     )
-    return feed.select(
+    return with_record(feed, schemas.REVIEW).select(
         "feed_seq",
         "arrived_at",
         *_when_object(ok, typed, schemas.REVIEW_COLUMNS),
@@ -134,9 +133,25 @@ def read_reviews(feed: DataFrame) -> DataFrame:
     A field of the wrong JSON type (quoted stars, a misnamed key) is null
     while the row stays; ``feed_seq`` and ``arrived_at`` are carried.
     """
-    return feed.where(is_json_object(parse_variant("line"))).select(
-        "feed_seq", "arrived_at", *typed_fields("line", schemas.REVIEW)
-    )
+    parsed = with_record(feed, schemas.REVIEW).where(is_json_object(F.col("variant")))
+    return parsed.select("feed_seq", "arrived_at", *typed_fields(schemas.REVIEW))
+
+
+def load_business_files(spark: SparkSession, path: str) -> DataFrame:
+    """Typed businesses of JSON-lines files; ``path`` names a file or a folder.
+
+    Lines end at a line feed, a carriage return or both. Lines that are not one
+    JSON object give no row; repeats stay.
+    """
+    lines = spark.read.text(path).select(F.lit(0).cast("bigint").alias("line_no"), F.col("value").alias("line"))
+    return read_businesses(lines).drop("line_no")
+
+
+def load_review_files(spark: SparkSession, path: str) -> DataFrame:
+    """Typed reviews of JSON-lines files, read as :func:`load_business_files` reads businesses."""
+    lines = spark.read.text(path).select(F.lit(0).cast("bigint").alias("feed_seq"),
+                                         F.lit(None).cast("timestamp").alias("arrived_at"), F.col("value").alias("line"))
+    return read_reviews(lines).drop("feed_seq", "arrived_at")
 
 
 def mark_redeliveries(feed: DataFrame) -> DataFrame:
