@@ -1,18 +1,11 @@
 """Top-n unseen restaurants for every cohort user in one distributed plan.
 
-Plan shape (per the cost of each side at scale):
-
-* Users are the large side. Each distinct hashed cohort user is joined with
-  its factor vector and with the set of catalogue items it already rated,
-  then hash-partitioned by user.
-* The scored catalogue (item, vector) is broadcast only after its row count
-  is checked against ``max_broadcast_items``. A larger catalogue is cut into
-  chunks under that bound and each chunk's per-user top-n is merged. A
-  user's seen set only holds items of the chunk at hand, so it is bounded by
-  the same checked size.
-* Within each user partition every catalogue item is scored, seen items are
-  skipped and a ranking window keeps the top n. The user-item candidates are
-  never shuffled: the only exchange before ranking is the one on user.
+* :func:`recommend` scores blocks of users against blocks of items and keeps
+  only each user's best in every meeting of two blocks, so neither side is
+  broadcast and the candidates are never sorted or shuffled.
+* :func:`candidate_pairs` and :func:`unseen_candidates` return the products
+  themselves. They broadcast the catalogue's items after a check of their
+  number; a larger catalogue is paired chunk by chunk.
 * Ranking runs once per distinct hashed user; user id strings join back
   afterwards, so strings sharing a hash share the list.
 """
@@ -21,11 +14,13 @@ from __future__ import annotations
 
 import math
 
+import numpy as np
+import pandas as pd
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from dinerank.functions import java_string_hash
-from dinerank.operators.scoring import dot, factor_rank, top_n
+from dinerank.operators.scoring import factor_rank, top_n
 from dinerank.operators.sql_parts import COHORT, REGIONAL_ITEMS, USER_HISTORY
 
 # Reference SQL (DuckDB, views named after the tables).
@@ -126,7 +121,8 @@ def _users_with_seen(users: DataFrame, seen: DataFrame, chunk: DataFrame, partit
         .join(users.select("user"), "user", "left_semi")
         .groupBy("user").agg(F.collect_set("item").alias("seen"))
     )
-    return users.join(seen_sets, "user", "left").repartition(partitions, "user")
+    # Spread evenly, whatever the sizes: the product that follows is far larger than its inputs.
+    return users.join(seen_sets, "user", "left").repartition(partitions)
 
 
 def _unseen() -> Column:
@@ -142,44 +138,79 @@ def unseen_candidates(users: DataFrame, items: DataFrame, seen: DataFrame,
     """
     spark = users.sparkSession
     partitions = int(spark.conf.get("spark.sql.shuffle.partitions"))
-    distinct_users = cohort_keys(users).select("user").distinct()
+    cohort = cohort_keys(users)
     parts = []
     for chunk in checked_chunks(items.select("item").distinct(), _bound(items, max_broadcast_items)):
-        side = _users_with_seen(distinct_users, seen, chunk, partitions)
+        side = _users_with_seen(cohort, seen, chunk, partitions)
         pairs = side.crossJoin(F.broadcast(chunk))
-        parts.append(pairs.where(_unseen()).select("user", "item"))
-    return cohort_keys(users).join(_union(parts), "user").select("user_id", "user", "item")
+        parts.append(pairs.where(_unseen()).select("user_id", "user", "item"))
+    return _union(parts)
 
 
 def recommend(users: DataFrame, items: DataFrame, seen: DataFrame, user_factors: DataFrame,
               item_factors: DataFrame, n: int = 10, rank: int | None = None,
-              max_broadcast_items: int | None = None) -> DataFrame:
+              block_items: int = 20_000, block_users: int = 2_000) -> DataFrame:
     """``(user_id, user, position, item, prediction)``: top ``n`` unseen catalogue items per cohort user.
 
     ``users`` holds cohort user id strings, ``items`` the catalogue's hashed
     items, ``seen`` hashed ``(user, item)`` pairs to skip. Users or items
     without vectors get no rows; each user gets ``min(n, m)`` rows for ``m``
     scorable unseen items, ties by lower item.
+
+    Blocks of users meet blocks of items, and each meeting keeps the best
+    ``n`` of every user; only these short lists are sorted and merged.
     """
-    spark = users.sparkSession
-    partitions = int(spark.conf.get("spark.sql.shuffle.partitions"))
+    partitions = int(users.sparkSession.conf.get("spark.sql.shuffle.partitions"))
     rank = rank or factor_rank(item_factors) or 1
-    scored_items = items.select("item").distinct().join(
+    offered = items.select("item").distinct().join(
         item_factors.select(F.col("id").alias("item"), F.col("features").alias("itf")), "item"
     )
-    vectors = cohort_keys(users).select("user").distinct().join(
+    asking = cohort_keys(users).select("user").distinct().join(
         user_factors.select(F.col("id").alias("user"), F.col("features").alias("uf")), "user"
     )
-    tops = []
-    for chunk in checked_chunks(scored_items, _bound(items, max_broadcast_items)):
-        side = _users_with_seen(vectors, seen, chunk, partitions)
-        pairs = side.crossJoin(F.broadcast(chunk))
-        scored = pairs.where(_unseen()).select("user", "item", dot("uf", "itf", rank).alias("prediction"))
-        tops.append(top_n(scored, n))
-    best = tops[0]
-    if len(tops) > 1:
-        best = top_n(_union([t.select("user", "item", "prediction") for t in tops]), n)
-    return cohort_keys(users).join(best, "user").select("user_id", "user", "position", "item", "prediction")
+    item_blocks = max(1, math.ceil(offered.count() / block_items))
+    # Small cohorts are cut up as well, so that every partition has work.
+    user_blocks = max(partitions, math.ceil(asking.count() / block_users))
+    item_block = F.pmod(F.hash("item"), F.lit(item_blocks)).alias("item_block")
+    user_block = F.pmod(F.hash("user"), F.lit(user_blocks)).alias("user_block")
+    skipped = seen.select("user", "item", item_block).groupBy("user", "item_block").agg(
+        F.collect_set("item").alias("seen"))
+    key = ["user_block", "item_block"]
+    # A given number of partitions keeps adaptive execution from merging them.
+    asking = (
+        asking.select("user", "uf", user_block, F.explode(F.sequence(F.lit(0), F.lit(item_blocks - 1))).alias("item_block"))
+        .join(skipped, ["user", "item_block"], "left").select(*key, "user", "uf", "seen").repartition(partitions, *key)
+    )
+    offered = offered.select(
+        F.explode(F.sequence(F.lit(0), F.lit(user_blocks - 1))).alias("user_block"), item_block, "item", "itf"
+    ).repartition(partitions, *key)
+
+    def best(us: pd.DataFrame, its: pd.DataFrame) -> pd.DataFrame:
+        return best_of_block(us, its.sort_values("item"), n, rank)
+
+    tops = asking.groupBy(*key).cogroup(offered.groupBy(*key)).applyInPandas(
+        best, "user int, item int, prediction double")
+    return cohort_keys(users).join(top_n(tops, n), "user").select("user_id", "user", "position", "item", "prediction")
+
+
+def best_of_block(users: pd.DataFrame, items: pd.DataFrame, n: int, rank: int) -> pd.DataFrame:
+    """The ``n`` best unseen items of each user; ``items`` come in ascending order."""
+    found = []
+    if len(users) and len(items):
+        ids = items["item"].to_numpy()
+        vectors = np.stack(items["itf"].to_numpy()).astype(np.float64)
+        for user, features, seen in zip(users["user"], users["uf"], users["seen"]):
+            # Summed in the order of ``dot``, so both give the same doubles.
+            scores = np.float64(features[0]) * vectors[:, 0]
+            for k in range(1, rank):
+                scores += np.float64(features[k]) * vectors[:, k]
+            left = np.arange(len(ids)) if seen is None else np.flatnonzero(~np.isin(ids, seen))
+            if len(left) > n:
+                limit = np.partition(scores[left], len(left) - n)[len(left) - n]
+                left = left[scores[left] >= limit]
+            best = left[np.argsort(-scores[left], kind="stable")][:n]
+            found.append(pd.DataFrame({"user": user, "item": ids[best], "prediction": scores[best]}))
+    return pd.concat(found) if found else pd.DataFrame({"user": [], "item": [], "prediction": []})
 
 
 def attach_item_names(recs: DataFrame, dictionary: DataFrame) -> DataFrame:

@@ -199,7 +199,7 @@ def test_recommend_skips_seen_and_shares_lists_between_colliding_users(spark):
     assert sorted(got["BB"]) == sorted(got["Aa"])          # shares the hash of "Aa"
     assert sorted(got["solo"]) == [(1, 2), (2, 1)]
     assert "cold" not in got
-    chunked = op.recommend(users, items, seen, uf, itf, n=10, rank=1, max_broadcast_items=1)
+    chunked = op.recommend(users, items, seen, uf, itf, n=10, rank=1, block_items=1)
     assert sorted(map(tuple, chunked.collect())) == sorted(map(tuple, recs.collect()))
     unseen = op.unseen_candidates(users, items, seen, max_broadcast_items=2)
     plain = op.exclude_seen(op.candidate_pairs(users, items.distinct()), seen)

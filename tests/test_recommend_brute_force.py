@@ -29,7 +29,7 @@ def test_recommend_matches_brute_force(spark, max_items):
         spark.createDataFrame(sorted(seen), "user int, item int"),
         spark.createDataFrame([(h, v.tolist()) for h, v in uvec.items()], "id int, features array<float>"),
         spark.createDataFrame([(i, v.tolist()) for i, v in ivec.items()], "id int, features array<float>"),
-        n=10, rank=rank, max_broadcast_items=max_items,
+        n=10, rank=rank, block_items=max_items or 20_000,
     )
     got = {}
     for r in recs.collect():
