@@ -16,21 +16,19 @@ from pyspark.sql import DataFrame
 from dinerank.session import work_root
 
 DEFAULT_SEED = 42
-# Training rows per ALS block: small inputs use few blocks (less per-stage
-# overhead), large ones as many as the session's shuffle partitions.
+# Training rows per ALS block, and the fewest blocks, so that small fits run in parallel too.
 ROWS_PER_BLOCK = 500_000
+LEAST_BLOCKS = 4
 
 
 def blocks_for(df: DataFrame, rows: int | None = None) -> int:
-    """ALS block count for a training set: one per ``ROWS_PER_BLOCK`` rows, at most
-    the session's shuffle partition count.
+    """ALS block count for a training set: one per ``ROWS_PER_BLOCK`` rows, but some at least.
 
-    A function of the row count only, so refitting the same data uses the
-    same blocks and gives the same factors.
+    A function of the row count only: the same data gives the same blocks, and
+    so the same factors, in every session.
     """
     rows = df.count() if rows is None else rows
-    cap = max(1, int(df.sparkSession.conf.get("spark.sql.shuffle.partitions")))
-    return max(1, min(cap, math.ceil(rows / ROWS_PER_BLOCK)))
+    return max(LEAST_BLOCKS, math.ceil(rows / ROWS_PER_BLOCK))
 
 
 def fit_als(train: DataFrame, rank: int = 8, reg_param: float = 0.1, max_iter: int = 10,
