@@ -97,25 +97,20 @@ def enrich_reviews(reviews: DataFrame, businesses: DataFrame, columns: list[str]
     """Restaurant reviews with the restaurant's ``name`` and ``state``, exact repeats once.
 
     Inner equi-join on business_id: reviews of other, unknown or null
-    businesses drop. Since each business_id has one restaurant row, removing
-    repeats before the join gives the same rows as after it; doing it first
-    keeps the deduplication shuffle on whole rows and lets adaptive
-    execution split the join partition of the dominant business.
+    businesses drop before anything is compared. Since each business_id has one
+    restaurant row, removing repeats after the join gives the same rows as
+    before it. Adaptive execution splits the partition of a dominant business.
 
     With ``columns`` the result keeps only those columns but the same rows:
     repeats are still judged on every column, with the review text
-    represented by its length and 64-bit hash, so the text itself is never
-    shuffled. Rows that differ only in text of equal length and equal hash
-    would merge; for texts of one review id that is vanishingly unlikely.
+    represented by its SHA-256, so the text itself is not shuffled for it.
     """
     restaurants = _restaurant_names(businesses)
     if columns is None:
-        unique = reviews.distinct()
-        return unique.join(restaurants, "business_id").select(*ENRICHED_COLUMNS)
-    digest = [F.length("text").alias("_text_len"), F.xxhash64("text").alias("_text_hash")]
+        return reviews.join(restaurants, "business_id").select(*ENRICHED_COLUMNS).distinct()
     key_cols = [c for c in REVIEW_COLUMNS if c != "text"]
-    unique = reviews.where(F.col("business_id").isNotNull()).select(*key_cols, *digest).distinct()
-    return unique.join(restaurants, "business_id").select(*columns)
+    narrow = reviews.select(*key_cols, F.sha2("text", 256).alias("_text_digest"))
+    return narrow.join(restaurants, "business_id").distinct().select(*columns)
 
 
 def enrich_reviews_wide(reviews: DataFrame, businesses: DataFrame) -> DataFrame:
@@ -134,7 +129,8 @@ def enrich_reviews_wide(reviews: DataFrame, businesses: DataFrame) -> DataFrame:
     wide_columns = REVIEW_COLUMNS + [
         {"stars": "business_stars", "type": "business_type"}.get(c, c) for c in BUSINESS_COLUMNS if c != "business_id"
     ]
-    return reviews.distinct().join(rest, "business_id").select(*wide_columns)
+    kept = reviews.join(rest.select("business_id"), "business_id", "left_semi").distinct()
+    return kept.join(rest, "business_id").select(*wide_columns)
 
 
 def _regional_users(enriched: DataFrame, period, states: Sequence[str]) -> DataFrame:
