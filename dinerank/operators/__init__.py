@@ -64,6 +64,7 @@ from dinerank.operators.tuning import (
     evaluate_best,
     grid,
     grid_search,
+    has_scorable,
     ratings_fingerprint,
     resume_grid_search,
     stored_fit,

@@ -164,11 +164,15 @@ def grid_search(train: DataFrame, validation: DataFrame, ranks: Sequence[int] =
     return _trials_frame(spark, trials), best
 
 
-def _check_scorable(train: DataFrame, validation: DataFrame) -> None:
+def has_scorable(train: DataFrame, validation: DataFrame) -> bool:
+    """Whether some validation row has a user and an item seen in training."""
     users = train.select("user").distinct()
     items = train.select("item").distinct()
-    scorable = validation.join(users, "user", "left_semi").join(items, "item", "left_semi")
-    if scorable.isEmpty():
+    return not validation.join(users, "user", "left_semi").join(items, "item", "left_semi").isEmpty()
+
+
+def _check_scorable(train: DataFrame, validation: DataFrame) -> None:
+    if not has_scorable(train, validation):
         raise ValueError(
             "no trial could be scored: no validation row has a user and an item seen in training"
         )

@@ -5,7 +5,6 @@ from __future__ import annotations
 from dataclasses import dataclass
 from functools import cached_property
 
-from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession
 
 from dinerank.functions import in_history
@@ -31,8 +30,9 @@ class ReviewInputs:
 
     With ``durable`` the deduplicated review table reused by several steps is
     written to the shared work folder and read back, so a lost executor costs
-    a re-read rather than a recomputation from the raw reviews; otherwise it
-    is cached.
+    a re-read rather than a recomputation from the raw reviews. Otherwise it is
+    planned anew for each use. Nothing is cached: a cache would outlive the job
+    and answer later ones with old rows after a table has grown.
     """
 
     spark: SparkSession
@@ -66,7 +66,7 @@ class ReviewInputs:
         lean = enrich_reviews(self.reviews, self.businesses, LEAN_COLUMNS)
         if self.durable:
             return write_table(lean, f"{run_folder(self.spark, 'enriched_reviews')}/lean")
-        return lean.persist(StorageLevel.MEMORY_AND_DISK)
+        return lean
 
     @cached_property
     def ratings(self) -> DataFrame:
@@ -82,8 +82,11 @@ class ReviewInputs:
 
     @cached_property
     def cohort(self) -> DataFrame:
-        """Returning users (distinct user ids), cached: several steps read them."""
-        return returning_users(self.lean).persist(StorageLevel.MEMORY_AND_DISK)
+        """Returning users (distinct user ids), written with ``durable``: several steps read them."""
+        users = returning_users(self.lean)
+        if self.durable:
+            return write_table(users, f"{run_folder(self.spark, 'returning_users')}/users")
+        return users
 
     @cached_property
     def regional_items(self) -> DataFrame:

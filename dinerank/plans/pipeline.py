@@ -115,9 +115,10 @@ def local_training_run(spark: SparkSession, tables_dir: str) -> DataFrame:
     Restaurant reviews rated with their own stars, split on the raw review
     hash at 6 and 9, the eight-trial grid and the winner's test RMSE. The
     business columns of a wide join depend only on business_id, so the
-    narrow enrichment yields the same rating rows. With no scorable
-    validation row no trial can be judged and the job fails with a clear
-    error.
+    narrow enrichment yields the same rating rows. These cuts leave validation
+    almost always empty. When none of its rows can be scored all trials tie:
+    they are reported without an error, a warning is logged and the first one
+    wins. An empty train split is an error. The figures are written as a report.
     """
     inputs = ReviewInputs(spark, tables_dir, durable=True)
     report = Report()
@@ -128,9 +129,21 @@ def local_training_run(spark: SparkSession, tables_dir: str) -> DataFrame:
     train = op.split_part(splits, "train")
     validation = op.split_part(splits, "validation")
     test = op.split_part(splits, "test")
-    _, best = _grid_with_report(report, train, validation)
+    if train.isEmpty():
+        raise ValueError("the local run needs training rows, but the train split is empty")
+    if op.has_scorable(train, validation):
+        _, best = _grid_with_report(report, train, validation)
+    else:
+        log.warning("no validation row has a user and an item seen in training: the first trial wins")
+        settings = op.grid()
+        for trial, rank, reg_param, max_iter in settings:
+            report.add(f"trial {trial}", rank=rank, reg_param=reg_param, max_iter=max_iter, validation_rmse=None, n_scored=0)
+        trial, rank, reg_param, max_iter = settings[0]
+        factors = fitted_factors(spark, train.select("user", "item", "rating"), rank, reg_param, max_iter)
+        best = op.Trial(trial, rank, reg_param, max_iter, None, 0, *factors)
     result = op.evaluate_best(best, test).select("rank", "reg_param", "max_iter", "test_rmse", "n_scored")
     report.add_row("test", result.first())
+    report.write(spark, f"{run_folder(spark, 'local_training_run')}/report")
     return result
 
 

@@ -6,8 +6,6 @@ import math
 
 import numpy as np
 
-import pytest
-
 from dinerank import operators as op
 from dinerank.plans import jobs, pipeline
 from dinerank.plans.inputs import ReviewInputs
@@ -66,6 +64,7 @@ def test_out_of_time_counts_fixed_by_data(spark, sf001):
     assert result.first()["rmse"] is not None
 
 
-def test_local_training_run_fails_clearly(spark, sf001):
-    with pytest.raises(ValueError, match="no trial could be scored"):
-        pipeline.local_training_run(spark, sf001)
+def test_local_training_run_without_validation(spark, sf001):
+    row = pipeline.local_training_run(spark, sf001).first()
+    assert (row["rank"], row["reg_param"], row["max_iter"]) == (8, 0.1, 10)
+    assert row["n_scored"] > 0 and row["test_rmse"] > 0
