@@ -52,6 +52,17 @@ def test_recommend_never_shuffles_candidates(spark):
     itf = items.select(F.col("item").alias("id"), F.array(F.col("item").cast("float")).alias("features"))
     recs = op.recommend(users, items, seen, uf, itf, n=5, rank=1)
     text = plan_text(recs)
-    assert "BroadcastNestedLoopJoin" in text
+    # Blocks of users and items meet on their numbers; what leaves a meeting is a short list.
+    assert "FlatMapCoGroupsInPandas" in text
+    assert "NestedLoopJoin" not in text and "CartesianProduct" not in text
     assert not re.search(r"hashpartitioning\((user|item)#\d+, (user|item)#\d+", text)
     assert recs.count() == 50 * 5
+
+
+def test_unseen_pairs_are_spread_over_partitions(spark):
+    users = spark.createDataFrame([(f"u{i}",) for i in range(50)], "user_id string")
+    items = spark.createDataFrame([(i,) for i in range(40)], "item int")
+    seen = op.cohort_keys(users).select("user", F.lit(3).alias("item"))
+    pairs = op.unseen_candidates(users, items, seen)
+    assert pairs.count() == 50 * 39
+    assert pairs.select(F.spark_partition_id()).distinct().count() > 1
