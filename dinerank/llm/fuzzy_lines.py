@@ -80,7 +80,7 @@ def line_signatures(docs: DataFrame, min_words: int) -> DataFrame:
 
 
 def shingle_lines(docs: DataFrame) -> DataFrame:
-    """(mark, shingles) of the lines at ``places`` in (places, text)."""
+    """(mark, shingles) of the lines at ``places`` in (places, text); half a hash tells a line's shingles apart."""
 
     def read(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for batch in batches:
@@ -88,11 +88,12 @@ def shingle_lines(docs: DataFrame) -> DataFrame:
             for places, text in zip(batch["places"], batch["text"]):
                 lines = Lines([text])
                 bounds = np.concatenate(([0], np.cumsum(lines.n_words)))
+                short = (lines.shingles >> np.uint64(32)).astype(np.uint32).view(np.int32)
                 marks += lines.marks()[places].tolist()
-                sets += [np.unique(lines.shingles[bounds[p] : bounds[p + 1]]).view(np.int64) for p in places]
+                sets += [np.unique(short[bounds[p] : bounds[p + 1]]) for p in places]
             yield pd.DataFrame({"mark": marks, "shingles": sets})
 
-    return docs.mapInPandas(read, "mark long, shingles array<long>")
+    return docs.mapInPandas(read, "mark long, shingles array<int>")
 
 
 def similar_lines(docs: DataFrame, similarity: float = 0.8, min_words: int = 5, id_column: str = "doc_id",
