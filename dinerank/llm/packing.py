@@ -9,11 +9,11 @@ that sequence in logarithmic time.
 from __future__ import annotations
 
 import os
-import re
+import string
 import zlib
-from array import array
 from collections import defaultdict
-from collections.abc import Iterator
+from collections.abc import Iterable, Iterator
+from typing import TYPE_CHECKING
 
 import numpy as np
 import pandas as pd
@@ -22,37 +22,85 @@ from pyspark.sql import functions as F
 
 from dinerank.plans.writes import run_folder, write_table
 
+if TYPE_CHECKING:
+    from tokenizers import Tokenizer
+
 # Pieces that are packed together; groups are drawn by hash, so all have like lengths.
 GROUP_PIECES = 25_000
 # Words whose ids a task remembers before it starts afresh.
 KNOWN_WORDS = 500_000
+PUNCTUATION = string.punctuation.encode()
 
 
-class WordTokenizer(dict):
-    """Token ids of whole texts, for lower-casing tokenizers that join nothing across white space.
+class WordTokenizer:
+    """Token ids of whole texts, for tokenizers that lower-case and split at white space.
 
-    Words recur, so the ids of each are kept, as native 32-bit integers.
+    Words recur, so the ids of each are kept. The new words of a text are encoded
+    together: a word of letters alone ends at its one token that closes with
+    ``</w>``. A letter or digit and the punctuation behind it never share a token.
     """
 
-    # Letters and a following stop or comma are always different tokens.
-    _stop = re.compile(rb"(?<=[a-z])(?=[.,])")
-
     def __init__(self, path: str):
-        from tokenizers import Tokenizer
+        from tokenizers import Tokenizer, normalizers, pre_tokenizers
 
-        super().__init__()
         self.tokenizer = Tokenizer.from_file(path)
-
-    def __missing__(self, word: bytes) -> bytes:
-        ids = array("I", self.tokenizer.encode(word.decode(), add_special_tokens=False).ids).tobytes()
-        self[word] = ids
-        return ids
+        # Lower-case ASCII letters need no normalising and no other splitting.
+        self.ascii_tokenizer = Tokenizer.from_file(path)
+        self.ascii_tokenizer.normalizer = normalizers.Sequence([])
+        self.ascii_tokenizer.pre_tokenizer = pre_tokenizers.WhitespaceSplit()
+        vocabulary = self.tokenizer.get_vocab()
+        self.closes = np.zeros(max(vocabulary.values()) + 1, dtype=bool)
+        self.closes[[i for token, i in vocabulary.items() if token.endswith("</w>")]] = True
+        self.known: dict[bytes, bytes] = {}
+
+    def add(self, words: list[bytes], tokenizer: Tokenizer) -> None:
+        """Adds words of letters alone, encoded together."""
+        text = b" ".join(words).decode()
+        ids = np.array(tokenizer.encode_batch_fast([text], add_special_tokens=False)[0].ids, dtype="<u4")
+        ends = 4 * (np.flatnonzero(self.closes[ids]) + 1)
+        if len(ends) == len(words):
+            joined, start = ids.tobytes(), 0
+            for word, end in zip(words, ends.tolist()):
+                self.known[word] = joined[start:end]
+                start = end
+        else:
+            # Some letters are rewritten as a letter and a mark, which are two tokens.
+            self.add_singly(words)
+
+    def add_singly(self, words: Iterable[bytes]) -> None:
+        for word in words:
+            ids = self.tokenizer.encode(word.decode(), add_special_tokens=False).ids
+            self.known[word] = np.array(ids, dtype="<u4").tobytes()
+
+    def learn(self, words: set[bytes]) -> None:
+        """Adds new words to the known ones."""
+        parts = {word: split_punctuation(word) for word in words if not word.isalpha()}
+        fresh = words.difference(parts).union(*parts.values()).difference(self.known)
+        plain = [word for word in fresh if word.isalpha()]
+        fresh.difference_update(plain)
+        letters = [word for word in fresh if word.decode().isalpha()]
+        self.add(plain, self.ascii_tokenizer)
+        self.add(letters, self.tokenizer)
+        self.add_singly(fresh.difference(letters))
+        for word, (stem, tail) in parts.items():
+            self.known[word] = self.known[stem] + self.known[tail]
 
     def encode(self, text: str) -> bytes:
-        """The ids of a whole text, as bytes. Bytes split and lower-case as ASCII only."""
-        if len(self) > KNOWN_WORDS:
-            self.clear()
-        return b"".join(map(self.__getitem__, self._stop.sub(b" ", text.encode().lower()).split()))
+        """The ids of a whole text as little-endian 32-bit integers. Bytes split and lower-case as ASCII only."""
+        words = text.encode().lower().split()
+        if len(self.known) > KNOWN_WORDS:
+            self.known.clear()
+        if new := set(words).difference(self.known):
+            self.learn(new)
+        return b"".join(map(self.known.__getitem__, words))
+
+
+def split_punctuation(word: bytes) -> tuple[bytes, bytes]:
+    """A word and the ASCII punctuation behind its last letter or digit; special tokens stay whole."""
+    stem = word.rstrip(PUNCTUATION)
+    if len(stem) == len(word) or b"<|" in word or not stem.decode()[-1:].isalnum():
+        return word, b""
+    return stem, word[len(stem):]
 
 
 def token_pieces(docs: DataFrame, tokenizer: str, length: int, end_id: int, id_column: str = "doc_id",
