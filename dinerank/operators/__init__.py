@@ -8,6 +8,7 @@ from dinerank.operators.catalog import (
     item_dictionary,
     regional_restaurants,
 )
+from dinerank.operators.community import checkin_popularity, recommend_from_friends
 from dinerank.operators.ratings import (
     assign_buckets,
     encode_ids,
@@ -41,6 +42,8 @@ from dinerank.operators.reviews import (
     user_reviews,
 )
 from dinerank.operators.scoring import (
+    add_mean_ratings,
+    compare_errors,
     dot,
     factor_tables,
     factors_long,

@@ -7,6 +7,8 @@ code path. Predictions are plain dot products, never clipped.
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 from pyspark.ml.recommendation import ALSModel
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
@@ -103,6 +105,26 @@ def rmse(ratings: DataFrame, predictions: DataFrame) -> DataFrame:
     )
 
 
+def add_mean_ratings(pairs: DataFrame, train: DataFrame) -> DataFrame:
+    """Adds ``overall``, ``user_mean`` and ``item_mean``, the mean training ratings; pairs new to training drop."""
+    users = train.groupBy("user").agg(F.avg("rating").alias("user_mean"))
+    items = train.groupBy("item").agg(F.avg("rating").alias("item_mean"))
+    overall = train.agg(F.avg("rating").alias("overall"))
+    return pairs.join(users, "user").join(items, "item").join(F.broadcast(overall))
+
+
+def compare_errors(ratings: DataFrame, predictions: DataFrame, predictors: Sequence[str]) -> DataFrame:
+    """One row: the error of every predictor column, weighted as in :func:`rmse`, and ``n_scored``.
+
+    ``predictions`` has one row per (user, item); other ratings are not scored.
+    Errors are null when nothing is scored.
+    """
+    errors = [F.sum(F.pow(F.col("rating") - F.col(p), 2)).alias(p) for p in predictors]
+    per_pair = ratings.join(predictions, ["user", "item"]).groupBy("user", "item").agg(F.count("*").alias("k"), *errors)
+    weighted = [F.sqrt(F.sum(F.col("k") * F.col(p)) / F.sum(F.col("k") * F.col("k"))).alias(p) for p in predictors]
+    return per_pair.agg(*weighted, F.coalesce(F.sum("k"), F.lit(0)).cast("bigint").alias("n_scored"))
+
+
 def top_n(scored: DataFrame, n: int = 10, drop_last_when_short: bool = False,
           key: str = "user") -> DataFrame:
     """Each key's ``n`` highest predictions, ``position`` from 1.
