@@ -2,7 +2,7 @@
 
 A line's character shingles are the eight bytes from the start of every word.
 Their hashes fall into bins by their leading bits; the least value of every bin
-forms the line's MinHash signature, and two bins make a band. Lines that share a
+forms the line's MinHash signature, and two distant bins make a band. Lines that share a
 band are compared on their full shingle sets, and connected components of
 similar lines keep one line each.
 """
@@ -53,12 +53,14 @@ class Lines:
         return marks.view(np.int64)
 
     def bands(self) -> np.ndarray:
-        """One key for each line and band, 0 where the band has no shingle."""
+        """One key for each line and band; lines without a word share theirs."""
         least = np.full(len(self.n_words) * BINS, EMPTY, dtype=np.uint64)
         np.minimum.at(least, self.line * BINS + (self.shingles >> np.uint64(60)).astype(np.int64), self.shingles)
-        pairs = least.reshape(-1, BINS // 2, 2)
-        keys = mix(pairs[..., 0] * np.uint64(3) + mix(pairs[..., 1]))
-        return np.where((pairs == EMPTY).all(2), 0, keys.view(np.int64))
+        bins = least.reshape(-1, BINS)
+        # An empty bin borrows from the next filled one, so that a band speaks for two shingles in short lines too.
+        for step in (1, 2, 4, 8):
+            bins = np.where(bins == EMPTY, np.roll(bins, -step, axis=1), bins)
+        return mix(bins[:, : BINS // 2] * np.uint64(3) + mix(bins[:, BINS // 2 :])).view(np.int64)
 
 
 def line_signatures(docs: DataFrame, min_words: int) -> DataFrame:
@@ -110,7 +112,7 @@ def similar_lines(docs: DataFrame, similarity: float = 0.8, min_words: int = 5,
     marks = signed.groupBy("mark").agg(F.min(F.struct("doc_id", "place")).alias("first"), F.count("*").alias("n"),
                                        *[F.first(band).alias(band) for band in BANDS])
     marks = write_table(marks, f"{folder}/marks")
-    banded = marks.select("mark", F.explode(F.array(*BANDS)).alias("band")).where("band != 0")
+    banded = marks.select("mark", F.explode(F.array_distinct(F.array(*BANDS))).alias("band"))
     # One line of a band is compared with all others in it.
     hubs = banded.groupBy("band").agg(F.min("mark").alias("hub"), F.count("*").alias("n")).where("n > 1")
     pairs = banded.join(hubs, "band").where("mark != hub").select("mark", "hub").distinct()
