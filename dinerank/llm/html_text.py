@@ -3,7 +3,7 @@
 Text length and punctuation are summed for every path of tags that leads to
 text. Both are smoothed over the page, since content comes in runs, and fused
 into one score. The paths above the threshold show where the content lies; the
-smallest element that holds them is read whole, without furniture.
+smallest section or article that holds them is read whole, without furniture.
 """
 
 from __future__ import annotations
@@ -32,6 +32,8 @@ BLOCKS = set(
     "address article aside blockquote body center dd details dialog div dl dt fieldset figcaption figure footer "
     "form h1 h2 h3 h4 h5 h6 header hr html li main menu nav ol p pre section summary table tbody tfoot thead tr "
     "ul".split())
+# Elements that can hold a whole article.
+SECTIONS = {"article", "body", "center", "div", "html", "main", "section"}
 VOID = set("area base br col embed hr img input link meta param source track wbr".split())
 # A start tag of the first kind ends an open element of the second.
 ENDS = {"li": {"li"}, "dd": {"dd", "dt"}, "dt": {"dd", "dt"}, "tr": {"tr", "td", "th"}, "td": {"td", "th"},
@@ -55,12 +57,14 @@ class Node:
         self.tag, self.parent = tag, parent
         self.path = f"{parent.path if parent else ''}/{tag}" + "".join(f".{n}" for n in sorted(names))
         self.depth = parent.depth + 1 if parent else 0
-        within = parent is not None and parent.article
+        within = parent is not None and parent.article is not None
         odd = ({tag} & FURNITURE_TAGS) | (names & FURNITURE_NAMES)
         if within:
             odd -= HEADERS
         self.furniture = (parent is not None and parent.furniture) or (bool(odd) and tag not in ("html", "body"))
-        self.article = within or tag in ("article", "main") or "main" in names
+        # The innermost article or main element around the text.
+        own = tag in ("article", "main") or "main" in names
+        self.article = self if own else parent.article if parent else None
 
 
 def text_blocks(page: str) -> list[tuple[Node, str]]:
@@ -118,22 +122,24 @@ def text_blocks(page: str) -> list[tuple[Node, str]]:
 
 
 def path_scores(blocks: list[tuple[Node, str]]) -> np.ndarray:
-    """The fused ratio of every block: smoothed text length and punctuation of its path per block."""
-    paths, numbers = np.unique([node.path for node, _ in blocks], return_inverse=True)
+    """The fused ratio of every block's path: smoothed text length and punctuation per block.
+
+    An article or main element doubles the score of what it holds.
+    """
+    _, numbers = np.unique([node.path for node, _ in blocks], return_inverse=True)
     count = np.bincount(numbers)
     scores = []
     for values in ([len(text) for _, text in blocks], [len(_marks.findall(text)) for _, text in blocks]):
         ratio = (np.bincount(numbers, values) / count)[numbers]
         window = np.array([1, 2, 4, 2, 1]) / 10
         scores.append(np.convolve(np.pad(ratio, 2, mode="edge"), window, mode="valid"))
-    return scores[0] * (1 + scores[1])
+    fused = scores[0] * (1 + scores[1]) * [2 if node.article else 1 for node, _ in blocks]
+    return (np.bincount(numbers, fused) / count)[numbers]
 
 
 def main_text(page: str | None) -> str:
     """The article of a page, one line per block; empty if there is none."""
     blocks = [(node, text) for node, text in text_blocks(page or "") if not node.furniture]
-    if any(node.article for node, _ in blocks):
-        blocks = [(node, text) for node, text in blocks if node.article]
     if not blocks:
         return ""
     scores = path_scores(blocks)
@@ -145,17 +151,21 @@ def main_text(page: str | None) -> str:
                 root = root.parent
             else:
                 node = node.parent
-    if root.tag not in BLOCKS or len(chosen) == 1:
-        # One paragraph alone: its neighbours in the same element belong to it.
-        while root.parent and (root.tag not in BLOCKS or root.tag in ("p", "li", "h1", "h2", "h3")):
-            root = root.parent
+    # Short neighbours in the same section or article belong to the content, such as headings beside long paragraphs.
+    while root.parent and root.tag not in SECTIONS:
+        root = root.parent
+    root = root.article or root
+    articles = {id(node.article) for node in chosen}
 
     def inside(node: Node | None) -> bool:
+        # An article of its own without content is a teaser for another page.
+        if node.article and node.article is not root.article and id(node.article) not in articles:
+            return False
         while node and node.depth > root.depth:
             node = node.parent
         return node is root
 
-    return "\n".join(text for node, text in blocks if node.article or inside(node))
+    return "\n".join(text for node, text in blocks if inside(node))
 
 
 def extract_text(pages: DataFrame, html_column: str = "html") -> DataFrame:

@@ -27,6 +27,15 @@ def test_content_without_article_element():
     assert found[0] == "Head" and len(found) == 6
 
 
+def test_article_beside_teasers():
+    text = "".join(f"<p>Sentence {i}, with a few words, and an end. It goes on for a while.</p>" for i in range(5))
+    teasers = "".join(f"<article><h3>Other {i}</h3><p>Read on.</p></article>" for i in range(4))
+    for page in (f"<div class='text'><h1>Head</h1>{text}</div><div>{teasers}</div>",
+                 f"<main><div class='text'><h1>Head</h1>{text}</div>{teasers}</main>"):
+        found = main_text(page).split("\n")
+        assert len(found) == 6 and found[0] == "Head"
+
+
 def test_odd_pages():
     assert [main_text(page) for page in (None, "", "<p>", "<!-- x", "<div><p>cut <a hre")] == ["", "", "", "", "cut"]
 
