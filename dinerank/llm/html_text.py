@@ -19,21 +19,27 @@ from pyspark.sql import functions as F
 
 # Elements without text for readers.
 SILENT = "script style template noscript svg math head iframe object canvas select textarea".split()
-# Page furniture by element, and by words of its class, id or role.
+# Page furniture by element, and by the names in its class, id or role.
 FURNITURE_TAGS = set("nav aside form footer header button dialog menu".split())
 FURNITURE_NAMES = set(
     "ad ads adv advert advertisement advertising sponsor sponsored promo banner menu nav navbar navigation "
     "breadcrumb breadcrumbs sidebar footer header masthead cookie cookies consent gdpr notice notices notification "
     "alert popup modal overlay newsletter subscribe signup login form search share sharing social related "
     "recommended comment comments respond disqus replies pagination pager complementary contentinfo".split())
+COMMENTS = {"comment", "comments", "respond", "disqus", "replies"}
+# Words that may stand beside those in a name: site-footer and comments-area are furniture, has-sidebar is not.
+PARTS = set(
+    "area bar block bottom box buttons container global inner left links list main outer page posts primary right "
+    "secondary section site top widget wrap wrapper".split())
 # Inside the article these hold its own headings.
 HEADERS = {"header", "masthead"}
 BLOCKS = set(
     "address article aside blockquote body center dd details dialog div dl dt fieldset figcaption figure footer "
     "form h1 h2 h3 h4 h5 h6 header hr html li main menu nav ol p pre section summary table tbody tfoot thead tr "
     "ul".split())
-# Elements that can hold a whole article.
+# Elements that can hold a whole article, and those that can hold a whole page.
 SECTIONS = {"article", "body", "center", "div", "html", "main", "section"}
+FRAMES = SECTIONS | {"form", "table", "tbody", "tr", "td"}
 VOID = set("area base br col embed hr img input link meta param source track wbr".split())
 # A start tag of the first kind ends an open element of the second.
 ENDS = {"li": {"li"}, "dd": {"dd", "dt"}, "dt": {"dd", "dt"}, "tr": {"tr", "td", "th"}, "td": {"td", "th"},
@@ -51,25 +57,54 @@ _marks = re.compile(r"[.,;:!?…。，、؟]")
 class Node:
     """An open or closed element; ``path`` names it and its ancestors."""
 
-    __slots__ = ("tag", "parent", "path", "depth", "furniture", "article")
+    __slots__ = ("tag", "parent", "path", "depth", "odd", "article", "size", "blocks")
 
-    def __init__(self, tag: str, names: set[str], parent: Node | None):
+    def __init__(self, tag: str, names: list[str], parent: Node | None):
         self.tag, self.parent = tag, parent
-        self.path = f"{parent.path if parent else ''}/{tag}" + "".join(f".{n}" for n in sorted(names))
+        words = [set(re.findall(r"[a-z]+", name)) for name in names]
+        self.path = f"{parent.path if parent else ''}/{tag}" + "".join(f".{w}" for w in sorted(set().union(*words)))
         self.depth = parent.depth + 1 if parent else 0
         within = parent is not None and parent.article is not None
-        odd = ({tag} & FURNITURE_TAGS) | (names & FURNITURE_NAMES)
-        if within:
-            odd -= HEADERS
-        self.furniture = (parent is not None and parent.furniture) or (bool(odd) and tag not in ("html", "body"))
+        odd = {tag} & FURNITURE_TAGS
+        for found in words:
+            if found <= FURNITURE_NAMES | PARTS:
+                odd |= found & FURNITURE_NAMES
+        self.odd = odd - HEADERS if within else odd
         # The innermost article or main element around the text.
-        own = tag in ("article", "main") or "main" in names
+        own = tag in ("article", "main") or {"main"} in words
         self.article = self if own else parent.article if parent else None
+        # Characters and blocks of text inside.
+        self.size = self.blocks = 0
+
+
+def without_furniture(blocks: list[tuple[Node, str]]) -> list[tuple[Node, str]]:
+    """The blocks outside menus, adverts, comments and the like.
+
+    A form or a named element that holds most of the page's text, in several
+    blocks, is a frame around the page and not furniture. Comments are never one:
+    they can be longer than their article.
+    """
+    for node, text in blocks:
+        while node:
+            node.size += len(text)
+            node.blocks += 1
+            node = node.parent
+    total = sum(len(text) for _, text in blocks)
+
+    def furniture(node: Node | None) -> bool:
+        while node:
+            frame = node.blocks > 1 and 2 * node.size > total and node.tag in FRAMES and not node.odd & COMMENTS
+            if node.odd and not frame:
+                return True
+            node = node.parent
+        return False
+
+    return [(node, text) for node, text in blocks if not furniture(node)]
 
 
 def text_blocks(page: str) -> list[tuple[Node, str]]:
     """The page's blocks of text with the element that holds each, in page order."""
-    node = Node("html", set(), None)
+    node = Node("html", [], None)
     blocks: list[tuple[Node, str]] = []
     parts: list[str] = []
     holder = node
@@ -113,7 +148,7 @@ def text_blocks(page: str) -> list[tuple[Node, str]]:
             if ancestor.tag in ended and ancestor.parent:
                 node = ancestor.parent
             names = " ".join("".join(found) for found in _names.findall(match[4])) if match[4] else ""
-            node = Node(tag, set(re.findall(r"[a-z]+", names.lower())), node)
+            node = Node(tag, names.lower().split(), node)
     # A tag that the page breaks off in is not text.
     rest = page[last:]
     read(re.sub(r"<[a-zA-Z/!][^>]*\Z", "", rest))
@@ -139,7 +174,7 @@ def path_scores(blocks: list[tuple[Node, str]]) -> np.ndarray:
 
 def main_text(page: str | None) -> str:
     """The article of a page, one line per block; empty if there is none."""
-    blocks = [(node, text) for node, text in text_blocks(page or "") if not node.furniture]
+    blocks = without_furniture(text_blocks(page or ""))
     if not blocks:
         return ""
     scores = path_scores(blocks)

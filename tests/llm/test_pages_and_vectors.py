@@ -36,6 +36,15 @@ def test_article_beside_teasers():
         assert len(found) == 6 and found[0] == "Head"
 
 
+def test_names_of_the_layout_are_no_furniture():
+    text = "".join(f"<p>Sentence {i}, with a few words, and an end. It goes on for a while.</p>" for i in range(5))
+    for start, end in (("<div class='content has-sidebar'>", "</div>"), ("<div class='no-sidebar'>", "</div>"),
+                       ("<article class='post comments-open'>", "</article>"), ("<form id='search'><div>", "</div></form>")):
+        page = f"<body>{start}<h1>Head</h1>{text}<div class='comments-area'><p>First!</p></div>{end}<div class='site-footer'>Us</div>"
+        found = main_text(page).split("\n")
+        assert len(found) == 6 and found[0] == "Head"
+
+
 def test_odd_pages():
     assert [main_text(page) for page in (None, "", "<p>", "<!-- x", "<div><p>cut <a hre")] == ["", "", "", "", "cut"]
 
