@@ -1,6 +1,7 @@
 """Removes lines that nearly repeat a line elsewhere in the corpus.
 
-A line's character shingles are the eight bytes from the start of every word.
+A line's shingles are the eight bytes from every character of its normalised form:
+A-Z in lower case, white space as single spaces.
 Their hashes fall into bins by their leading bits; the least value of every bin
 forms the line's MinHash signature, and two distant bins make a band. Lines that share a
 band are compared on their full shingle sets, and connected components of
@@ -17,44 +18,60 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from dinerank.llm.components import connected_components
-from dinerank.llm.shingles import byte_batches, mix, word_hashes
+from dinerank.llm.shingles import byte_batches, mix
 from dinerank.plans.writes import run_folder, write_table
 
 BINS = 16
 BANDS = [f"band_{i}" for i in range(BINS // 2)]
 EMPTY = np.iinfo(np.uint64).max
-_LOWER = np.arange(256, dtype=np.uint8)
-_LOWER[65:91] += 32
+# A-Z become lower case and all white space but the line feed a space; other control characters count as one sign.
+_NORMAL = np.arange(256, dtype=np.uint8)
+_NORMAL[65:91] += 32
+_NORMAL[:32] = 127
+_NORMAL[[9, 11, 12, 13]] = 32
+_NORMAL[10] = 10
 
 
 class Lines:
-    """The words of several texts, with the line of each word; texts end in a line feed."""
+    """The shingles of several texts, with the line of each; texts end in a line feed."""
 
     def __init__(self, texts: list[bytes]):
-        data = np.frombuffer(b"\n".join(texts) + b"\n", dtype=np.uint8)
+        data = _NORMAL[np.frombuffer(b"\n".join(texts) + b"\n", dtype=np.uint8)]
+        self.first_line = np.cumsum([0] + [text.count(b"\n") + 1 for text in texts])
+        # A run of spaces becomes one, and none at the start or end of a line.
+        apart = data > 32
+        inner = np.concatenate((apart[:1], apart[1:] | (apart[:-1] & (data[1:] == 32))))
+        data = data[inner | (data == 10)]
+        data = data[(data != 32) | (np.concatenate((data[1:], data[:1])) != 10)]
         ends = np.flatnonzero(data == 10)
-        starts, self.words = word_hashes(data)
-        self.line = np.searchsorted(ends, starts)
-        self.n_words = np.bincount(self.line, minlength=len(ends))
-        text_starts = np.cumsum([0] + [len(text) + 1 for text in texts])
-        self.first_line = np.searchsorted(ends, text_starts)
-        # Eight bytes from each word on, as one number; bytes past the line's end count as zero.
-        padded = np.concatenate((_LOWER[data], np.zeros(8, dtype=np.uint8)))
-        window = np.lib.stride_tricks.sliding_window_view(padded, 8)[starts].copy().view("<u8")[:, 0]
-        spare = np.maximum(8 - (ends[self.line] - starts), 0).astype(np.uint64) * np.uint64(8)
-        self.shingles = mix((window << spare) + spare)
+        first = np.concatenate(([0], ends[:-1] + 1))
+        spaces = np.flatnonzero(data == 32)
+        self.n_words = np.diff(np.searchsorted(spaces, np.append(first, len(data)))) + (ends > first)
+        # Eight bytes from each character on, as one number. The last ones reach over the line's end, where bytes
+        # count as zero, so that every byte is in a shingle; a short line has one.
+        padded = np.concatenate((data, np.zeros(8, dtype=np.uint8)))
+        windows = np.ndarray(len(data), dtype="<u8", buffer=padded, strides=(1,)).copy()
+        starts = (data & 0xC0) != 0x80
+        for left in range(8):
+            at = (ends - left)[ends - left >= first]
+            if left < 5:
+                starts[at] = False
+            spare = np.uint64(8 * (8 - left) % 64)
+            windows[at] = (windows[at] << spare) + spare
+        starts[first[(ends > first) & (ends - first < 5)]] = True
+        self.shingles = mix(windows[starts])
+        self.bounds = np.searchsorted(np.flatnonzero(starts), np.append(first, len(data)))
+        self.line = np.repeat(np.arange(len(ends)), np.diff(self.bounds))
 
     def marks(self) -> np.ndarray:
-        """A hash of every line's word sequence; lines that differ in case or spacing agree."""
-        first = np.cumsum(self.n_words) - self.n_words
-        place = (np.arange(len(self.words)) - first[self.line]).astype(np.uint64)
-        marks = np.zeros(len(self.n_words), dtype=np.uint64)
-        np.add.at(marks, self.line, mix(self.words + place * np.uint64(0x9E3779B97F4A7C15)))
-        return marks.view(np.int64)
+        """A hash of every line's shingles; lines that differ in case or spacing agree."""
+        sums = np.zeros(len(self.shingles) + 1, dtype=np.uint64)
+        np.cumsum(self.shingles, out=sums[1:])
+        return mix(sums[self.bounds[1:]] - sums[self.bounds[:-1]]).view(np.int64)
 
     def bands(self) -> np.ndarray:
-        """One key for each line and band; lines without a word share theirs."""
-        least = np.full(len(self.n_words) * BINS, EMPTY, dtype=np.uint64)
+        """One key for each line and band; blank lines share theirs."""
+        least = np.full((len(self.bounds) - 1) * BINS, EMPTY, dtype=np.uint64)
         np.minimum.at(least, self.line * BINS + (self.shingles >> np.uint64(60)).astype(np.int64), self.shingles)
         bins = least.reshape(-1, BINS)
         # An empty bin borrows from the next filled one, so that a band speaks for two shingles in short lines too.
@@ -69,7 +86,7 @@ def line_signatures(docs: DataFrame, min_words: int) -> DataFrame:
     def sign(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for batch in batches:
             ids = batch["doc_id"].to_numpy()
-            for texts in byte_batches(batch["text"]):
+            for texts in byte_batches(batch["text"], 1 << 17):
                 lines, own, ids = Lines(texts), ids[: len(texts)], ids[len(texts) :]
                 counts = np.diff(lines.first_line)
                 frame = pd.DataFrame(lines.bands(), columns=BANDS)
@@ -89,10 +106,9 @@ def shingle_lines(docs: DataFrame) -> DataFrame:
             marks, sets = [], []
             for places, text in zip(batch["places"], batch["text"]):
                 lines = Lines([text])
-                bounds = np.concatenate(([0], np.cumsum(lines.n_words)))
                 short = (lines.shingles >> np.uint64(32)).astype(np.uint32).view(np.int32)
                 marks += lines.marks()[places].tolist()
-                sets += [np.unique(short[bounds[p] : bounds[p + 1]]) for p in places]
+                sets += [np.unique(short[lines.bounds[p] : lines.bounds[p + 1]]) for p in places]
             yield pd.DataFrame({"mark": marks, "shingles": sets})
 
     return docs.mapInPandas(read, "mark long, shingles array<int>")

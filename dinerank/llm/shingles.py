@@ -57,13 +57,13 @@ def word_hashes(data: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     return starts, mix((sums[ends] - sums[starts]) * down[starts])
 
 
-def byte_batches(texts: Sequence[bytes | None]) -> Iterator[list[bytes]]:
-    """Whole texts in order, a batch of about BATCH_BYTES at a time; null counts as empty."""
+def byte_batches(texts: Sequence[bytes | None], limit: int = BATCH_BYTES) -> Iterator[list[bytes]]:
+    """Whole texts in order, a batch of about ``limit`` bytes at a time; null counts as empty."""
     batch: list[bytes] = []
     size = 0
     for text in texts:
         text = text or b""
-        if batch and size + len(text) > BATCH_BYTES:
+        if batch and size + len(text) > limit:
             yield batch
             batch, size = [], 0
         batch.append(text)
