@@ -3,9 +3,9 @@
 A line's shingles are the eight bytes from every character of its normalised form:
 A-Z in lower case, white space as single spaces.
 Their hashes fall into bins by their leading bits; the least value of every bin
-forms the line's MinHash signature, and two distant bins make a band. Lines that share a
-band are compared on their full shingle sets, and connected components of
-similar lines keep one line each.
+forms the line's MinHash signature, and two distant bins make a band. All lines that
+share a band are compared on their full shingle sets, and connected components
+of similar lines keep one line each.
 """
 
 from __future__ import annotations
@@ -23,6 +23,9 @@ from dinerank.plans.writes import run_folder, write_table
 
 BINS = 16
 BANDS = [f"band_{i}" for i in range(BINS // 2)]
+# Lines of a group that one task compares at a time, and shingles looked up at once.
+BLOCK_LINES = 2_000
+PART_SHINGLES = 1_000_000
 EMPTY = np.iinfo(np.uint64).max
 # A-Z become lower case and all white space but the line feed a space; other control characters count as one sign.
 _NORMAL = np.arange(256, dtype=np.uint8)
@@ -98,20 +101,92 @@ def line_signatures(docs: DataFrame, min_words: int) -> DataFrame:
     return docs.mapInPandas(sign, "doc_id long, place int, mark long, " + ", ".join(f"{b} long" for b in BANDS))
 
 
-def shingle_lines(docs: DataFrame) -> DataFrame:
-    """(mark, shingles) of the lines at ``places`` in (places, text); half a hash tells a line's shingles apart."""
+def linked_lines(groups: pd.DataFrame, similarity: float) -> np.ndarray:
+    """Pairs of row numbers that join all similar lines of each group.
 
-    def read(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        for batch in batches:
-            marks, sets = [], []
-            for places, text in zip(batch["places"], batch["text"]):
-                lines = Lines([text])
-                short = (lines.shingles >> np.uint64(32)).astype(np.uint32).view(np.int32)
-                marks += lines.marks()[places].tolist()
-                sets += [np.unique(short[lines.bounds[p] : lines.bounds[p + 1]]) for p in places]
-            yield pd.DataFrame({"mark": marks, "shingles": sets})
+    ``groups`` has (hub, first, second, own, line), rows of a group together.
+    Lines already joined are not compared again. Of two different blocks, only
+    pairs across them are looked at. All groups are worked on at once: in each
+    round one line of every group meets those after it.
+    """
+    lines = Lines(list(groups["line"]))
+    # Row and 40 bits of the hash in one number, so that one sort gives the distinct shingles of every row.
+    low = np.uint64(40)
+    rows = np.repeat(np.arange(len(groups), dtype=np.uint64), np.diff(lines.bounds))
+    sets = np.unique((rows << low) + (lines.shingles >> np.uint64(24)))
+    bounds = np.searchsorted(sets, np.arange(len(groups) + 1, dtype=np.uint64) << low)
+    sizes = np.diff(bounds)
+    own = groups["own"].to_numpy()
+    across = (groups["first"] != groups["second"]).to_numpy()
+    keys = groups[["hub", "first", "second"]].to_numpy()
+    starts = np.flatnonzero(np.concatenate(([True], (keys[1:] != keys[:-1]).any(axis=1))))
+    ends = np.append(starts[1:], len(groups))
+    group_starts, group_ends = starts, ends
+    joined = np.arange(len(groups))
+    pairs = []
+    while len(starts := starts[(more := ends - starts > 1)]):
+        ends = ends[more]
+        n = ends - starts - 1
+        pivots = np.repeat(starts, n)
+        others = pivots + 1 + np.arange(len(pivots)) - np.repeat(np.cumsum(n) - n, n)
+        near = np.minimum(sizes[pivots], sizes[others]) >= similarity * np.maximum(sizes[pivots], sizes[others]) - 1e-9
+        near &= (joined[pivots] != joined[others]) & ~(across[pivots] & (own[pivots] == own[others]))
+        pivots, others = pivots[near], others[near]
+        parts = np.cumsum(sizes[others]) // PART_SHINGLES
+        for part in np.unique(parts):
+            mine, theirs = pivots[parts == part], others[parts == part]
+            n = sizes[theirs]
+            at = np.arange(n.sum()) + np.repeat(bounds[theirs] - (np.cumsum(n) - n), n)
+            wanted = (sets[at] & np.uint64((1 << 40) - 1)) + (np.repeat(mine, n).astype(np.uint64) << low)
+            found = sets[np.minimum(np.searchsorted(sets, wanted), len(sets) - 1)] == wanted
+            common = np.add.reduceat(found, np.cumsum(n) - n, dtype=np.int64)
+            alike = common >= similarity * (sizes[mine] + n - common) - 1e-9
+            pairs.append(np.stack((mine[alike], theirs[alike]), axis=1))
+            for i, j in pairs[-1]:
+                if joined[i] != joined[j]:
+                    last = np.searchsorted(group_ends, i, side="right")
+                    whole = joined[group_starts[last] : group_ends[last]]
+                    whole[whole == joined[j]] = joined[i]
+        starts = starts + 1
+    return np.concatenate(pairs) if pairs else np.empty((0, 2), dtype=np.int64)
+
+
+def whole_groups(batches: Iterator[pd.DataFrame], key: list[str]) -> Iterator[pd.DataFrame]:
+    """The rows of ``batches``, sorted by ``key``, dealt anew so that no group is split."""
+    held = None
+    for batch in batches:
+        if not len(batch):
+            continue
+        rows = pd.concat([held, batch], ignore_index=True) if held is not None else batch
+        last = int((rows[key] == rows[key].iloc[-1]).all(axis=1).to_numpy().argmax())
+        if last:
+            yield rows.iloc[:last]
+        held = rows.iloc[last:]
+    if held is not None:
+        yield held
+
+
+def compare_members(members: DataFrame, lines: DataFrame, similarity: float) -> DataFrame:
+    """Links (a, b) that connect all similar lines of every group.
+
+    ``members`` has (hub, mark), ``lines`` (mark, line). Large groups are
+    compared in blocks.
+    """
+    sizes = members.groupBy("hub").agg(F.ceil(F.count("*") / BLOCK_LINES).cast("int").alias("blocks"))
+    # Each pair of blocks meets once; a block meets itself where both numbers agree.
+    blocked = members.join(sizes, "hub").withColumn("own", F.pmod(F.xxhash64("mark"), "blocks").cast("int")).withColumn(
+        "other", F.explode(F.sequence(F.lit(0), F.col("blocks") - 1)))
+    blocked = blocked.select("mark", "hub", F.least("own", "other").alias("first"),
+                             F.greatest("own", "other").alias("second"), "own")
+    key = ["hub", "first", "second"]
 
-    return docs.mapInPandas(read, "mark long, shingles array<int>")
+    def confirm(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        for groups in whole_groups(batches, key):
+            marks = groups["mark"].to_numpy()
+            yield pd.DataFrame(marks[linked_lines(groups, similarity)], columns=["a", "b"])
+
+    return (blocked.join(lines, "mark").repartition(*key).sortWithinPartitions(*key)
+            .mapInPandas(confirm, "a long, b long"))
 
 
 def similar_lines(docs: DataFrame, similarity: float = 0.8, min_words: int = 5, id_column: str = "doc_id",
@@ -129,20 +204,17 @@ def similar_lines(docs: DataFrame, similarity: float = 0.8, min_words: int = 5,
                                        *[F.first(band).alias(band) for band in BANDS])
     marks = write_table(marks, f"{folder}/marks")
     banded = marks.select("mark", F.explode(F.array_distinct(F.array(*BANDS))).alias("band"))
-    # One line of a band is compared with all others in it.
+    # Bands with the same smallest mark are compared as one group.
     hubs = banded.groupBy("band").agg(F.min("mark").alias("hub"), F.count("*").alias("n")).where("n > 1")
-    pairs = banded.join(hubs, "band").where("mark != hub").select("mark", "hub").distinct()
-    pairs = write_table(pairs, f"{folder}/pairs")
-
-    wanted = pairs.select("mark").unionByName(pairs.select(F.col("hub").alias("mark"))).distinct()
+    members = write_table(banded.join(hubs, "band").select("hub", "mark").distinct(), f"{folder}/members")
+    wanted = members.select("mark").distinct()
     places = marks.join(wanted, "mark", "left_semi").groupBy("first.doc_id").agg(
-        F.collect_set("first.place").alias("places"))
-    unique = texts.join(places, "doc_id").select("places", "text")
-    sets = write_table(shingle_lines(unique), f"{folder}/shingles").dropDuplicates(["mark"])
-    both = pairs.join(sets, "mark").join(sets.select(F.col("mark").alias("hub"), F.col("shingles").alias("others")), "hub")
-    common = F.size(F.array_intersect("shingles", "others"))
-    links = both.where(common >= similarity * (F.size("shingles") + F.size("others") - common)).select("mark", "hub")
-    components = connected_components(links, "mark", "hub").withColumnRenamed("id", "mark")
+        F.collect_list(F.struct("mark", "first.place")).alias("places"))
+    rows = F.split(F.col("text").cast("string"), "\n")
+    lines = texts.join(places, "doc_id").select(F.explode(F.transform(
+        "places", lambda p: F.struct(p.mark.alias("mark"), F.get(rows, p.place).cast("binary").alias("line")))).alias("l"))
+    links = compare_members(members, lines.select("l.*").where("line IS NOT NULL"), similarity)
+    components = connected_components(links, "a", "b").withColumnRenamed("id", "mark")
 
     grouped = marks.select("mark", "first", "n").join(components, "mark", "left").withColumn(
         "component", F.coalesce("component", "mark"))
