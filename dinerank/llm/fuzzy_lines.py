@@ -48,13 +48,12 @@ class Lines:
         data = data[(data != 32) | (np.concatenate((data[1:], data[:1])) != 10)]
         ends = np.flatnonzero(data == 10)
         first = np.concatenate(([0], ends[:-1] + 1))
-        spaces = np.flatnonzero(data == 32)
-        self.n_words = np.diff(np.searchsorted(spaces, np.append(first, len(data)))) + (ends > first)
         # Eight bytes from each character on, as one number. The last ones reach over the line's end, where bytes
         # count as zero, so that every byte is in a shingle; a short line has one.
         padded = np.concatenate((data, np.zeros(8, dtype=np.uint8)))
         windows = np.ndarray(len(data), dtype="<u8", buffer=padded, strides=(1,)).copy()
         starts = (data & 0xC0) != 0x80
+        self.n_chars = np.add.reduceat(starts, first, dtype=np.int64) - 1
         for left in range(8):
             at = (ends - left)[ends - left >= first]
             if left < 5:
@@ -83,8 +82,8 @@ class Lines:
         return mix(bins[:, : BINS // 2] * np.uint64(3) + mix(bins[:, BINS // 2 :])).view(np.int64)
 
 
-def line_signatures(docs: DataFrame, min_words: int) -> DataFrame:
-    """(doc_id, place, mark, bands...) of the lines with at least ``min_words`` words in (doc_id, text)."""
+def line_signatures(docs: DataFrame, min_chars: int) -> DataFrame:
+    """(doc_id, place, mark, bands...) of the lines with at least ``min_chars`` characters in (doc_id, text)."""
 
     def sign(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for batch in batches:
@@ -96,7 +95,7 @@ def line_signatures(docs: DataFrame, min_words: int) -> DataFrame:
                 frame.insert(0, "doc_id", np.repeat(own, counts))
                 frame.insert(1, "place", np.arange(len(frame)) - np.repeat(lines.first_line[:-1], counts))
                 frame.insert(2, "mark", lines.marks())
-                yield frame[lines.n_words >= min_words]
+                yield frame[lines.n_chars >= min_chars]
 
     return docs.mapInPandas(sign, "doc_id long, place int, mark long, " + ", ".join(f"{b} long" for b in BANDS))
 
@@ -189,17 +188,18 @@ def compare_members(members: DataFrame, lines: DataFrame, similarity: float) ->
             .mapInPandas(confirm, "a long, b long"))
 
 
-def similar_lines(docs: DataFrame, similarity: float = 0.8, min_words: int = 5, id_column: str = "doc_id",
+def similar_lines(docs: DataFrame, similarity: float = 0.8, min_chars: int = 10, id_column: str = "doc_id",
                   text_column: str = "text") -> DataFrame:
     """(doc_id, place): the lines to remove, every one similar to a line that stays.
 
     Places count from 0. Of each component of similar lines the first stays, by
-    document id and place. Lines with fewer than ``min_words`` words are too
-    common by chance and stay. Lines with the same words are always similar.
+    document id and place. Lines with fewer than ``min_chars`` characters
+    are too common by chance and stay, exact copies too. The limit holds for
+    scripts without spaces between words as well.
     """
     folder = run_folder(docs.sparkSession, "fuzzy_lines")
     texts = docs.select(F.col(id_column).alias("doc_id"), F.col(text_column).cast("binary").alias("text"))
-    signed = write_table(line_signatures(texts, min_words), f"{folder}/signatures")
+    signed = write_table(line_signatures(texts, min_chars), f"{folder}/signatures")
     marks = signed.groupBy("mark").agg(F.min(F.struct("doc_id", "place")).alias("first"), F.count("*").alias("n"),
                                        *[F.first(band).alias(band) for band in BANDS])
     marks = write_table(marks, f"{folder}/marks")
@@ -224,7 +224,7 @@ def similar_lines(docs: DataFrame, similarity: float = 0.8, min_words: int = 5,
         F.struct("doc_id", "place") != F.col("kept")).select("doc_id", "place")
 
 
-def remove_similar_lines(docs: DataFrame, similarity: float = 0.8, min_words: int = 5, id_column: str = "doc_id",
+def remove_similar_lines(docs: DataFrame, similarity: float = 0.8, min_chars: int = 10, id_column: str = "doc_id",
                          text_column: str = "text") -> DataFrame:
     """``docs`` without the lines that nearly repeat an earlier one; columns and rows stay.
 
@@ -232,7 +232,7 @@ def remove_similar_lines(docs: DataFrame, similarity: float = 0.8, min_words: in
     Null texts stay null. Rows that repeat an id lose the same lines. An empty
     table gives no rows.
     """
-    removed = similar_lines(docs, similarity, min_words, id_column, text_column)
+    removed = similar_lines(docs, similarity, min_chars, id_column, text_column)
     places = removed.groupBy("doc_id").agg(F.collect_set("place").alias("places"))
     rest = F.array_join(F.filter(F.split(F.col(f"d.{text_column}"), "\n"),
                                  lambda line, i: ~F.array_contains("r.places", i)), "\n")
