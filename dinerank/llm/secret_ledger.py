@@ -92,7 +92,7 @@ def scan_versions(versions: DataFrame, ledger: str, rules: tuple[Rule, ...] = RU
 
     One row per row of ``versions``: (path, blob, spans), spans being an array of
     (start, kind_order, kind, end) in order of start and rule, empty without
-    findings. Equal texts are scanned once, through one of their paths. Findings
+    findings. Equal texts are scanned once, whatever their paths. Findings
     are written before the texts are entered as scanned, so a run that breaks off
     leaves nothing out; the next one scans again and repeated findings are merged.
     Null texts count as empty. An empty table gives no rows.
@@ -101,10 +101,9 @@ def scan_versions(versions: DataFrame, ledger: str, rules: tuple[Rule, ...] = RU
     version = rules_version(rules)
     addressed = versions.select(F.col(path_column).alias("path"), blob_address(text_column).alias("blob"))
     seen = _ledger_table(spark, ledger, "scanned", SCANNED).where(F.col("rules") == version)
-    unseen = addressed.groupBy("blob").agg(F.min("path").alias("path")).join(seen, "blob", "left_anti")
-    texts = versions.select(F.col(path_column).alias("path"), blob_address(text_column).alias("blob"),
-                            F.coalesce(F.col(text_column), F.lit("")).alias("text"))
-    found = find_secrets(texts.join(unseen, ["path", "blob"], "left_semi").select("blob", "text"), rules)
+    texts = versions.select(blob_address(text_column).alias("blob"), F.coalesce(F.col(text_column), F.lit("")).alias("text"))
+    unseen = addressed.select("blob").distinct().join(seen, "blob", "left_anti")
+    found = find_secrets(texts.join(seen, "blob", "left_anti").dropDuplicates(["blob"]), rules)
     found.select("blob", F.lit(version).alias("rules"), "kind", "kind_order", "start", "end").write.mode("append").parquet(
         f"{ledger}/findings")
     unseen.select("blob", F.lit(version).alias("rules")).write.mode("append").parquet(f"{ledger}/scanned")
