@@ -78,18 +78,15 @@ def document_lines(docs: DataFrame, id_column: str, text_column: str, host_colum
     )
 
 
-def frequent_lines(lines: DataFrame, share: float, least: int) -> DataFrame:
-    """(host, line): lines in more than a share of a host's distinct texts, and in more than ``least``."""
-    texts = lines.select("host", "mark").distinct().groupBy("host").agg(F.count("*").alias("n_texts"))
+def frequent_lines(lines: DataFrame, least: int) -> DataFrame:
+    """(host, line): lines in more than ``least`` distinct texts of a host, however many texts it has."""
     found = lines.select("host", "line", "mark").distinct().groupBy("host", "line").agg(F.count("*").alias("n_found"))
-    found = found.where(F.col("n_found") > least)
-    return found.alias("f").join(texts.alias("t"), F.expr("f.host <=> t.host")).where(
-        F.col("n_found") > F.col("n_texts") * share).select("f.host", "f.line")
+    return found.where(F.col("n_found") > least).select("host", "line")
 
 
-def quality_verdicts(docs: DataFrame, min_words: int = 50, max_repeated: float = 0.5, line_share: float = 0.1,
-                     line_documents: int = 20, max_removed: float = 0.5, id_column: str = "doc_id",
-                     text_column: str = "text", host_column: str = "source") -> DataFrame:
+def quality_verdicts(docs: DataFrame, min_words: int = 50, max_repeated: float = 0.5, line_documents: int = 20,
+                     max_removed: float = 0.5, id_column: str = "doc_id", text_column: str = "text",
+                     host_column: str = "source") -> DataFrame:
     """Judges every document by its own text and by its host's frequent lines.
 
     Returns the columns of ``line_statistics`` with removed_places (the numbers,
@@ -101,7 +98,7 @@ def quality_verdicts(docs: DataFrame, min_words: int = 50, max_repeated: float =
     get the same verdict each; an empty table gives no rows.
     """
     lines = document_lines(docs, id_column, text_column, host_column)
-    frequent = frequent_lines(lines, line_share, line_documents)
+    frequent = frequent_lines(lines, line_documents)
     removed = (
         lines.alias("l").join(frequent.alias("f"), F.expr("l.host <=> f.host AND l.line = f.line"))
         .groupBy("l.doc_id", "l.mark").agg(F.collect_set(F.struct("l.place", "l.n_words")).alias("gone"))
