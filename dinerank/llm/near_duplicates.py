@@ -84,7 +84,8 @@ def _candidate_groups(signatures: DataFrame, similarity: float, k: int) -> DataF
     values = signatures.select("doc_id", F.explode("sketch").alias("value"))
     shared = values.groupBy("value").agg(F.count("*").alias("n")).where("n > 1")
     retained = F.least("n_shingles", F.lit(k))
-    common = F.when(F.col("n_shingles") <= k, F.ceil(F.col("n_shingles") * similarity - 1e-9)).otherwise(
+    # A partner can be longer by 1 / similarity; only if its sketch is whole too is the number of common values exact.
+    common = F.when(F.col("n_shingles") <= k * similarity + 1e-9, F.ceil(F.col("n_shingles") * similarity - 1e-9)).otherwise(
         F.floor(F.lit(k * (similarity - estimate_margin(k, similarity)))))
     lists = (
         values.join(shared, "value").groupBy("doc_id")
