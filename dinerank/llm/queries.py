@@ -4,16 +4,19 @@ from __future__ import annotations
 
 import os
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from dinerank.llm.fuzzy_lines import remove_similar_lines
 from dinerank.llm.host_trust import UrlRule, judge_pages
 from dinerank.llm.html_text import extract_text
+from dinerank.llm.license_scan import scan_licences
 from dinerank.llm.line_frequency import quality_verdicts
+from dinerank.llm.middle_last import middle_last_digests
 from dinerank.llm.near_duplicates import near_duplicates
 from dinerank.llm.nearest_vectors import nearest_vectors as find_nearest
 from dinerank.llm.packing import pack_documents
+from dinerank.llm.periodic_runs import periodic_runs
 from dinerank.llm.secret_ledger import BASE_RULES, scan_versions, span_text
 from dinerank.llm.source_mix import mix_sources
 from dinerank.llm.warc import archive_pages
@@ -91,3 +94,32 @@ def archived_pages(spark: SparkSession, tables_dir: str) -> DataFrame:
 def packed_documents(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The place of every document in training sequences of 4,096 tokens."""
     return pack_documents(_table(spark, tables_dir, "documents"), tokenizer_file())
+
+
+def middle_last(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """How every document is rewritten for learning to fill gaps, with digests of the output and the restored text."""
+    return middle_last_digests(_table(spark, tables_dir, "documents"))
+
+
+def document_licences(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The licences that every document names."""
+    found = scan_licences(_table(spark, tables_dir, "documents"))
+
+    def joined(labels: str | Column) -> Column:
+        return F.array_join(F.array_sort(F.array_distinct(labels)), ",")
+
+    return found.select("doc_id", "n_words", F.size("places").cast("long").alias("n_base"),
+                        F.array_min("places.word").alias("first_word"), F.array_max("places.word").alias("last_word"),
+                        joined("places.label").alias("base_labels"), joined("labels").alias("labels"), "score", "openness")
+
+
+def run_digests(docs: DataFrame) -> DataFrame:
+    """Number, longest and digest of the periodic runs of every document, and a digest of the text without repeats."""
+    runs = periodic_runs(docs)
+    # The longest; of equal ones the first, then the one with the shortest period.
+    best = F.array_max(F.transform("runs", lambda r: F.struct(r.length, (-r.start).alias("start"), (-r.period).alias("period"))))
+    listed = F.array_join(F.transform("runs", lambda r: F.concat(F.concat_ws(",", r.start, r.length, r.period), F.lit("\n"))), "")
+    return runs.select("doc_id", F.size("runs").cast("long").alias("n_runs"), best.alias("best"),
+                       F.sha2(listed, 256).alias("runs_sha256"), F.sha2("collapsed", 256).alias("collapsed_sha256")).select(
+        "doc_id", "n_runs", (-F.col("best.start")).alias("start"), "best.length", (-F.col("best.period")).alias("period"),
+        F.expr("1000 * best.length DIV -best.period").alias("exponent_milli"), "runs_sha256", "collapsed_sha256")
