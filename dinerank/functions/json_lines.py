@@ -17,6 +17,8 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import StringType, StructType
 
+# Lets variants take objects that repeat a key; the last value wins, as in typed columns.
+ALLOW_REPEATED_KEYS = "spark.sql.variant.allowDuplicateKeys"
 # Variant type names of JSON numbers.
 _NUMBER_TYPES = ("TINYINT", "SMALLINT", "INT", "BIGINT", "FLOAT", "DOUBLE")
 
@@ -65,24 +67,30 @@ def with_record(lines: DataFrame, schema: StructType) -> DataFrame:
     """Adds ``record`` and ``variant``: the line parsed once each way.
 
     A generator makes them, since the optimizer would copy plain expressions
-    into every field that reads them.
+    into every field that reads them. Of a repeated key the last value counts,
+    which needs a setting that this turns on for the session of ``lines``.
     """
+    lines.sparkSession.conf.set(ALLOW_REPEATED_KEYS, "true")
     parsed = F.struct(decode("line", schema).alias("record"), parse_variant("line").alias("variant"))
     return lines.select("*", F.inline(F.array(parsed)))
 
 
-def typed_fields(schema: StructType) -> list[Column]:
+def typed_fields(schema: StructType, numbers_as_text: bool = False) -> list[Column]:
     """Of the columns of :func:`with_record`, one column per schema field, null where the JSON value has the wrong type.
 
     Spark's reader already nulls a mistyped number, array or bool (a quoted
     "4" in a double column); a string column would instead receive the text
-    of a number, so string columns also require a JSON string.
+    of any value, so string columns also require a JSON string or, with
+    ``numbers_as_text``, a number.
     """
     rec, v = F.col("record"), F.col("variant")
     cols = []
     for field in schema.fields:
         value = rec[field.name]
         if isinstance(field.dataType, StringType):
-            value = F.when(is_json_string(v, field.name), value)
+            fits = is_json_string(v, field.name)
+            if numbers_as_text:
+                fits = fits | is_json_number(v, field.name)
+            value = F.when(fits, value)
         cols.append(value.alias(field.name))
     return cols

@@ -91,6 +91,8 @@ def _json_field(field: str, spark_type: str, line: str = "line") -> str:
     t = f"json_type({line}, '$.{field}')"
     if spark_type == "string":
         value = f"CASE WHEN {t} = 'VARCHAR' THEN json_extract_string({line}, '$.{field}') END"
+    elif spark_type == "text":
+        value = f"CASE WHEN {t} IN ('VARCHAR', 'UBIGINT', 'BIGINT', 'DOUBLE') THEN json_extract_string({line}, '$.{field}') END"
     elif spark_type == "double":
         value = f"CASE WHEN {t} IN ('UBIGINT', 'BIGINT', 'DOUBLE') THEN CAST(json_extract({line}, '$.{field}') AS DOUBLE) END"
     elif spark_type == "bigint":
@@ -113,10 +115,11 @@ BUSINESS_FIELDS = [
     ("attributes", "array<string>"), ("categories", "array<string>"), ("hours", "array<string>"),
     ("type", "string"),
 ]
+# Numbers in these text columns become text.
 REVIEW_FIELDS = [
-    ("review_id", "string"), ("user_id", "string"), ("business_id", "string"), ("stars", "double"),
-    ("date", "string"), ("text", "string"), ("useful", "bigint"), ("funny", "bigint"), ("cool", "bigint"),
-    ("type", "string"),
+    ("review_id", "text"), ("user_id", "text"), ("business_id", "text"), ("stars", "double"),
+    ("date", "text"), ("text", "text"), ("useful", "bigint"), ("funny", "bigint"), ("cool", "bigint"),
+    ("type", "text"),
 ]
 IS_OBJECT_LINE = "(CASE WHEN json_valid(line) THEN json_type(line) = 'OBJECT' ELSE false END)"
 

@@ -76,7 +76,8 @@ def decode_business_lines(lines: DataFrame) -> DataFrame:
 def read_businesses(lines: DataFrame) -> DataFrame:
     """Typed business records of the lines that are one JSON object each.
 
-    Other lines give no row; ``line_no`` is carried; repeats stay.
+    Other lines give no row; ``line_no`` is carried; repeats stay. Of a key that
+    an object repeats, the last value counts.
     """
     decoded = decode_business_lines(lines)
     return decoded.where("is_object").select("line_no", *schemas.BUSINESS_COLUMNS)
@@ -108,7 +109,7 @@ def decode_review_feed(feed: DataFrame) -> DataFrame:
     v, rec = F.col("variant"), F.col("record")
     ok = is_json_object(v)
     # The review id is reported as decoded even when it is not a string.
-    typed = [rec["review_id"]] + typed_fields(schemas.REVIEW)[1:]
+    typed = [rec["review_id"]] + typed_fields(schemas.REVIEW, numbers_as_text=True)[1:]
     ids_ok = is_json_string(v, REVIEW_IDS[0])
     for field in REVIEW_IDS[1:]:
         ids_ok = ids_ok & is_json_string(v, field)
@@ -130,11 +131,13 @@ def decode_review_feed(feed: DataFrame) -> DataFrame:
 def read_reviews(feed: DataFrame) -> DataFrame:
     """Typed reviews of the feed lines that are one JSON object each.
 
-    A field of the wrong JSON type (quoted stars, a misnamed key) is null
-    while the row stays; ``feed_seq`` and ``arrived_at`` are carried.
+    Numbers in text columns, such as ids, become text. Any other field of the
+    wrong JSON type (quoted stars, a misnamed key) is null while the row stays.
+    Of a key that an object repeats, the last value counts. ``feed_seq`` and
+    ``arrived_at`` are carried.
     """
     parsed = with_record(feed, schemas.REVIEW).where(is_json_object(F.col("variant")))
-    return parsed.select("feed_seq", "arrived_at", *typed_fields(schemas.REVIEW))
+    return parsed.select("feed_seq", "arrived_at", *typed_fields(schemas.REVIEW, numbers_as_text=True))
 
 
 def load_business_files(spark: SparkSession, path: str) -> DataFrame:

@@ -95,7 +95,25 @@ def test_read_reviews_nulls_wrong_types_only(spark):
     assert rows[5]["stars"] is None and rows[5]["review_id"] == "r3"
     assert rows[4]["user_id"] is None
     assert rows[1]["text"] == "a\nb"
-    assert rows[11]["review_id"] is None
+    assert rows[11]["review_id"] == "77"
+
+
+def test_numbers_in_text_columns_become_text(spark):
+    # Made-up lines.
+    lines = ['{"review_id":123,"user_id":9007199254740993,"business_id":"b","stars":4,"text":4,"date":true,"type":["x"]}',
+             '{"review_id":"r","review_id":"last","stars":1,"stars":5,"text":null}']
+    feed = spark.createDataFrame([(i, T0, line) for i, line in enumerate(lines)], "feed_seq bigint, arrived_at timestamp, line string")
+    first, second = sorted(deliveries.read_reviews(feed).collect(), key=lambda r: r["feed_seq"])
+    assert (first["review_id"], first["user_id"], first["text"], first["date"], first["type"]) == (
+        "123", "9007199254740993", "4", None, None)
+    assert (second["review_id"], second["stars"], second["text"]) == ("last", 5.0, None)
+
+
+def test_the_last_value_of_a_repeated_key_counts(spark):
+    # Made-up lines.
+    lines = ['{"business_id":"b1","name":"First","name":"Last","categories":[],"categories":["Food"]}', '{"name":"a","name":"b"']
+    rows = deliveries.audit_businesses(spark.createDataFrame(list(enumerate(lines)), "line_no bigint, line string")).collect()
+    assert sorted(map(tuple, rows)) == [(0, "b1", "Last", True, False), (1, None, None, False, True)]
 
 
 def test_feed_merge_latest_arrival_wins(spark):
