@@ -53,6 +53,7 @@ from dinerank.operators.scoring import (
     top_n,
 )
 from dinerank.operators.model import fit_als
+from dinerank.operators.similarity import similar_restaurants
 from dinerank.operators.summaries import (
     approx_rating_summary,
     collision_candidates,

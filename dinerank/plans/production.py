@@ -42,6 +42,12 @@ def recommend_from_friends(spark: SparkSession, tables_dir: str) -> DataFrame:
                                      inputs.regional_restaurants.where("is_open = 1"))
 
 
+def similar_restaurants(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The ten restaurants of the region whose raters overlap most with those of each one."""
+    inputs = ReviewInputs(spark, tables_dir)
+    return op.similar_restaurants(inputs.reviews, inputs.regional_restaurants)
+
+
 def load_json_files(spark: SparkSession, business_path: str, review_path: str) -> DataFrame:
     """Loads business and review files in JSON-lines form into typed tables; returns the reviews."""
     folder = run_folder(spark, "load_json_files")
