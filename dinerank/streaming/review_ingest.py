@@ -31,6 +31,7 @@ import uuid
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.streaming import DataStreamWriter
 from pyspark.sql.utils import AnalysisException
 
 from dinerank import schemas
@@ -86,14 +87,8 @@ def batch_writer(folder: str):
     return apply
 
 
-def ingest_review_feed(spark: SparkSession, source: str, folder: str,
-                       max_files_per_trigger: int | None = None, timeout_s: float | None = None) -> str:
-    """Runs the ingest stream over everything available in ``source``, then stops.
-
-    ``folder`` holds the checkpoint, the upsert log and the quarantine; a
-    later call with the same folder resumes after the last committed batch.
-    Returns ``folder``.
-    """
+def feed_stream(spark: SparkSession, source: str, max_files_per_trigger: int | None = None) -> DataFrame:
+    """The review feed files in ``source``, a folder or a single file, as a stream."""
     # A new file counts however old its timestamp is; by default old ones are passed over in silence.
     reader = spark.readStream.schema(schemas.REVIEW_FEED).option("maxFileAge", "36500d")
     if max_files_per_trigger:
@@ -103,23 +98,34 @@ def ingest_review_feed(spark: SparkSession, source: str, folder: str,
         # A single-file table is watched through its folder, filtered to its name.
         reader = reader.option("pathGlobFilter", os.path.basename(local))
         source = os.path.dirname(local)
-    stream = reader.parquet(source)
-    query = (
-        stream.writeStream.foreachBatch(batch_writer(folder))
-        .option("checkpointLocation", f"{folder}/checkpoint")
-        .trigger(availableNow=True)
-        .start()
-    )
+    return reader.parquet(source)
+
+
+def run_to_end(writer: DataStreamWriter, folder: str, timeout_s: float | None = None) -> None:
+    """Runs a stream over everything available, with its progress in ``folder``, then stops it."""
+    query = writer.option("checkpointLocation", f"{folder}/checkpoint").trigger(availableNow=True).start()
     query.awaitTermination(timeout_s)
     if query.isActive:
         query.stop()
     if query.exception() is not None:
         raise query.exception()
+
+
+def ingest_review_feed(spark: SparkSession, source: str, folder: str,
+                       max_files_per_trigger: int | None = None, timeout_s: float | None = None) -> str:
+    """Runs the ingest stream over everything available in ``source``, then stops.
+
+    ``folder`` holds the checkpoint, the upsert log and the quarantine; a
+    later call with the same folder resumes after the last committed batch.
+    Returns ``folder``.
+    """
+    stream = feed_stream(spark, source, max_files_per_trigger)
+    run_to_end(stream.writeStream.foreachBatch(batch_writer(folder)), folder, timeout_s)
     compact(spark, folder, min_new_batches=SNAPSHOT_EVERY)
     return folder
 
 
-def _latest_snapshot(spark: SparkSession, folder: str):
+def latest_snapshot(spark: SparkSession, folder: str):
     """``(upto, path)`` of the newest snapshot, or None."""
     try:
         markers = spark.read.schema(SNAPSHOT_SCHEMA).parquet(f"{folder}/snapshots/*/marker")
@@ -129,6 +135,14 @@ def _latest_snapshot(spark: SparkSession, folder: str):
     return None if row is None else (row["upto"], row["path"])
 
 
+def write_snapshot(table: DataFrame, folder: str, upto: int) -> None:
+    """Stores ``table`` as the state after batch ``upto``; the marker comes last, so a cut-off snapshot is never read."""
+    path = f"{folder}/snapshots/{uuid.uuid4().hex}"
+    table.write.parquet(f"{path}/data")
+    table.sparkSession.createDataFrame([(int(upto), path)], SNAPSHOT_SCHEMA).coalesce(1).write.parquet(f"{path}/marker")
+    log.info("snapshot up to batch %d written to %s", upto, path)
+
+
 def current_reviews(spark: SparkSession, folder: str) -> DataFrame:
     """The upserted review table: one current row per review_id.
 
@@ -140,7 +154,7 @@ def current_reviews(spark: SparkSession, folder: str) -> DataFrame:
         # No batch has produced a valid line yet.
         return spark.createDataFrame([], LOG_SCHEMA).select(*CURRENT_COLUMNS)
     changes = changes.select(*CURRENT_COLUMNS, "batch_id")
-    snapshot = _latest_snapshot(spark, folder)
+    snapshot = latest_snapshot(spark, folder)
     if snapshot is not None:
         upto, path = snapshot
         base = spark.read.parquet(f"{path}/data").select(*CURRENT_COLUMNS)
@@ -155,25 +169,20 @@ def compact(spark: SparkSession, folder: str, min_new_batches: int = 1) -> bool:
     """Writes the current table as a snapshot covering every logged batch.
 
     Only when at least ``min_new_batches`` batches were logged since the latest
-    snapshot. The snapshot's data is written before its marker, so a cut-off
-    snapshot is never read. Returns whether a snapshot was written.
+    snapshot. Returns whether a snapshot was written.
     """
     try:
         logged = spark.read.schema(LOG_SCHEMA).parquet(f"{folder}/upserts")
     except AnalysisException:
         return False
-    snapshot = _latest_snapshot(spark, folder)
+    snapshot = latest_snapshot(spark, folder)
     since = -1 if snapshot is None else snapshot[0]
     row = logged.where(F.col("batch_id") > since).agg(
         F.max("batch_id").alias("upto"), F.count_distinct("batch_id").alias("n")
     ).first()
     if row["upto"] is None or row["n"] < min_new_batches:
         return False
-    path = f"{folder}/snapshots/{uuid.uuid4().hex}"
-    current = current_reviews(spark, folder)
-    current.write.parquet(f"{path}/data")
-    spark.createDataFrame([(int(row["upto"]), path)], SNAPSHOT_SCHEMA).coalesce(1).write.parquet(f"{path}/marker")
-    log.info("review table snapshot up to batch %d written", row["upto"])
+    write_snapshot(current_reviews(spark, folder), folder, row["upto"])
     return True
 
 
