@@ -9,6 +9,8 @@ from dinerank.operators.catalog import (
     regional_restaurants,
 )
 from dinerank.operators.community import checkin_popularity, recommend_from_friends
+from dinerank.operators.dated import active_raters, daily_raters, rating_as_of, rating_bursts, raters_in_periods
+from dinerank.operators.fold_in import fold_in_users
 from dinerank.operators.ratings import (
     assign_buckets,
     encode_ids,

@@ -48,6 +48,54 @@ def similar_restaurants(spark: SparkSession, tables_dir: str) -> DataFrame:
     return op.similar_restaurants(inputs.reviews, inputs.regional_restaurants)
 
 
+def rating_as_of(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Each restaurant rating beside what was known about restaurant and user the day before."""
+    return op.rating_as_of(ReviewInputs(spark, tables_dir, durable=True).lean)
+
+
+def rating_bursts(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The period in which a restaurant drew far more ratings than its usual share."""
+    return op.rating_bursts(ReviewInputs(spark, tables_dir, durable=True).lean)
+
+
+def active_raters(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """How many people rated restaurants in the 30 days up to each day, from stored daily summaries."""
+    summaries = write_table(op.daily_raters(ReviewInputs(spark, tables_dir).lean), f"{run_folder(spark, 'daily_raters')}/days")
+    return op.active_raters(summaries)
+
+
+def _updated(spark: SparkSession, tables_dir: str) -> tuple[DataFrame, DataFrame, DataFrame, DataFrame]:
+    """Ratings after the feed, the people who rated in it, their new vectors and the model's restaurant vectors."""
+    fitted = ReviewInputs(spark, tables_dir, durable=True).ratings.select("user", "item", "rating")
+    _, item_factors = jobs.fitted_factors(spark, fitted)
+    merged = jobs.review_feed_merge(spark, tables_dir)
+    inputs = ReviewInputs(spark, tables_dir, durable=True)
+    inputs.reviews = merged.drop("origin")
+    # A feed review replaces every stored row of its id, so the id tells where a rating is from.
+    fed = inputs.lean.join(merged.where("origin = 'feed'").select("review_id"), "review_id", "left_semi")
+    fed = fed.where("user_id IS NOT NULL AND stars IS NOT NULL")
+    ratings = inputs.ratings.select("user", "item", "rating")
+    users = op.to_ratings(fed).join(item_factors.withColumnRenamed("id", "item"), "item", "left_semi").select("user").distinct()
+    vectors = op.fold_in_users(ratings.join(users, "user", "left_semi"), item_factors)
+    return ratings, fed.select("user_id").distinct(), vectors, item_factors
+
+
+def updated_user_factors(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """A new vector for everyone who rated in the feed, beside the restaurant vectors as fitted."""
+    _, _, vectors, item_factors = _updated(spark, tables_dir)
+    return op.factors_long(vectors, item_factors)
+
+
+def recommend_between_fits(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Ten unrated restaurants of the region for everyone who rated in the feed, without a new fit."""
+    ratings, users, vectors, item_factors = _updated(spark, tables_dir)
+    vectors = write_table(vectors, f"{run_folder(spark, 'updated_users')}/vectors")
+    offered = op.item_dictionary(ReviewInputs(spark, tables_dir).regional_restaurants)
+    found = op.recommend(users, offered, ratings, vectors, item_factors)
+    named = op.attach_item_names(found, offered).select("user_id", "position", "business_id", "name", "prediction")
+    return write_table(named, f"{run_folder(spark, 'recommend_between_fits')}/recommendations")
+
+
 def load_json_files(spark: SparkSession, business_path: str, review_path: str) -> DataFrame:
     """Loads business and review files in JSON-lines form into typed tables; returns the reviews."""
     folder = run_folder(spark, "load_json_files")
