@@ -48,6 +48,11 @@ def similar_restaurants(spark: SparkSession, tables_dir: str) -> DataFrame:
     return op.similar_restaurants(inputs.reviews, inputs.regional_restaurants)
 
 
+def nearby_restaurants(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The ten restaurants nearest to each restaurant."""
+    return op.nearby_places(ReviewInputs(spark, tables_dir).restaurants)
+
+
 def rating_as_of(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Each restaurant rating beside what was known about restaurant and user the day before."""
     return op.rating_as_of(ReviewInputs(spark, tables_dir, durable=True).lean)
