@@ -8,6 +8,7 @@ distrusted ones.
 
 from __future__ import annotations
 
+from functools import reduce
 from typing import NamedTuple
 
 from pyspark.sql import Column, DataFrame
@@ -51,31 +52,27 @@ def host_links(pages: DataFrame, url_column: str, html_column: str) -> DataFrame
     )
 
 
-def spread(links: DataFrame, seeds: DataFrame, damping: float, steps: int, tolerance: float) -> DataFrame:
+def spread(links: DataFrame, seeds: DataFrame, damping: float, tolerance: float) -> DataFrame:
     """(host, score): personalised PageRank from ``seeds`` (host, weight) along ``links`` (source, target, n).
 
     The weights of the seeds add up to one. Mass that reaches a host without
-    links ends there. Each step is checkpointed; it stops when the scores change
-    by less than the tolerance in all.
+    links ends there. Each step moves what the last one brought and is
+    checkpointed. As damping shrinks it every time, less than the tolerance is
+    left after log(tolerance) / log(damping) steps, however long the chains are.
     """
     totals = links.groupBy("source").agg(F.sum("n").alias("total"))
     shares = links.join(totals, "source").select("source", "target", (damping * F.col("n") / F.col("total")).alias("share"))
     shares = shares.checkpoint()
-    start = seeds.select("host", ((1 - damping) * F.col("weight")).alias("score")).checkpoint()
-    scores, moved = start, start
-    for _ in range(steps):
+    moved = seeds.select("host", ((1 - damping) * F.col("weight")).alias("score")).checkpoint()
+    steps = [moved]
+    while (moved.agg(F.sum("score")).first()[0] or 0) >= tolerance:
         moved = moved.join(shares, moved.host == shares.source).groupBy("target").agg(
             F.sum(F.col("score") * F.col("share")).alias("score")).withColumnRenamed("target", "host").checkpoint()
-        change = moved.agg(F.sum("score")).first()[0]
-        if change is None:
-            break
-        scores = scores.unionByName(moved).groupBy("host").agg(F.sum("score").alias("score")).checkpoint()
-        if change < tolerance:
-            break
-    return scores
+        steps.append(moved)
+    return reduce(DataFrame.unionByName, steps).groupBy("host").agg(F.sum("score").alias("score")).checkpoint()
 
 
-def judge_pages(pages: DataFrame, rules: tuple[UrlRule, ...], damping: float = 0.85, steps: int = 30,
+def judge_pages(pages: DataFrame, rules: tuple[UrlRule, ...], damping: float = 0.85,
                 tolerance: float = 1e-6, id_column: str = "page_id", url_column: str = "url",
                 html_column: str = "html") -> DataFrame:
     """Allows or blocks every page.
@@ -98,7 +95,7 @@ def judge_pages(pages: DataFrame, rules: tuple[UrlRule, ...], damping: float = 0
     for verdict, name, edges in (("allow", "trust", links), ("block", "distrust", back)):
         seeds = hosts.where(F.col(verdict) > 0.5)
         seeds = seeds.select("host", F.lit(1 / max(seeds.count(), 1)).alias("weight"))
-        found = spread(edges, seeds, damping, steps, tolerance).withColumnRenamed("score", name)
+        found = spread(edges, seeds, damping, tolerance).withColumnRenamed("score", name)
         scores = scores.join(found, "host", "left")
     return judged.join(scores, "host", "left").select(
         "page_id", "host", "path", "rule",

@@ -5,7 +5,7 @@ from __future__ import annotations
 import numpy as np
 from pyspark.sql import functions as F
 
-from dinerank.llm.host_trust import UrlRule, judge_pages
+from dinerank.llm.host_trust import UrlRule, judge_pages, spread
 from dinerank.llm.html_text import main_text
 from dinerank.llm.nearest_vectors import nearest_vectors
 from dinerank.llm.warc import archive_pages, payload_digest
@@ -75,6 +75,29 @@ def test_trust_and_distrust_spread(spark):
         7: ("", "", None, "allow")}
 
 
+def test_scores_equal_plain_page_rank_along_a_chain(spark):
+    hosts = [f"h{i}.net" for i in range(61)]
+    edges = [(i, i + 1, 1) for i in range(60)] + [(3, 50, 2), (50, 3, 1), (7, 7, 1)]
+    links = spark.createDataFrame([(hosts[a], hosts[b], n) for a, b, n in edges if a != b], "source string, target string, n long")
+    seeds = spark.createDataFrame([(hosts[0], 0.75), (hosts[3], 0.25)], "host string, weight double")
+    found = {r.host: r.score for r in spread(links, seeds, 0.85, 1e-9).collect()}
+    ways = np.zeros((61, 61))
+    for a, b, n in edges:
+        ways[a, b] += n * (a != b)
+    ways /= np.maximum(ways.sum(axis=1, keepdims=True), 1)
+    start = np.zeros(61)
+    start[[0, 3]] = 0.75, 0.25
+    expected = np.linalg.solve(np.eye(61) - 0.85 * ways.T, 0.15 * start)
+    assert np.allclose([found.get(host, 0.0) for host in hosts], expected, rtol=0, atol=1e-8)
+
+
+def test_distrust_reaches_the_end_of_a_long_chain(spark):
+    rows = [(i, f"http://h{i}.net/", f'<a href="http://h{i + 1}.net/">next</a>') for i in range(60)] + [(60, "http://h60.net/", "")]
+    pages = spark.createDataFrame(rows, "page_id long, url string, html string")
+    found = judge_pages(pages, (UrlRule("block", "h60.net", "/"),)).collect()
+    assert {r.verdict for r in found} == {"block"}
+
+
 def test_nearest_vectors_against_all_pairs(spark):
     rng = np.random.default_rng(3)
     vectors = rng.normal(size=(1500, 16)).astype(np.float32)
