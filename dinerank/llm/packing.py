@@ -13,7 +13,9 @@ import string
 import zlib
 from collections import defaultdict
 from collections.abc import Iterable, Iterator
+from functools import lru_cache
 from typing import TYPE_CHECKING
+from unicodedata import normalize
 
 import numpy as np
 import pandas as pd
@@ -27,7 +29,7 @@ if TYPE_CHECKING:
 
 # Pieces that are packed together; groups are drawn by hash, so all have like lengths.
 GROUP_PIECES = 25_000
-# Words whose ids a task remembers before it starts afresh.
+# Words whose ids a worker remembers before it starts afresh.
 KNOWN_WORDS = 500_000
 PUNCTUATION = string.punctuation.encode()
 
@@ -87,7 +89,9 @@ class WordTokenizer:
 
     def encode(self, text: str) -> bytes:
         """The ids of a whole text as little-endian 32-bit integers. Bytes split and lower-case as ASCII only."""
-        words = text.encode().lower().split()
+        data = text.encode()
+        # Special tokens count as they are written.
+        words = [w if b"<|" in w else w.lower() for w in data.split()] if b"<|" in data else data.lower().split()
         if len(self.known) > KNOWN_WORDS:
             self.known.clear()
         if new := set(words).difference(self.known):
@@ -95,10 +99,19 @@ class WordTokenizer:
         return b"".join(map(self.known.__getitem__, words))
 
 
+@lru_cache(maxsize=2)
+def worker_tokenizer(path: str) -> WordTokenizer:
+    """One tokenizer for all tasks of a Python worker, which keeps the words it has seen."""
+    return WordTokenizer(path)
+
+
 def split_punctuation(word: bytes) -> tuple[bytes, bytes]:
-    """A word and the ASCII punctuation behind its last letter or digit; special tokens stay whole."""
+    """A word and the ASCII punctuation behind its last letter or digit; special tokens stay whole.
+
+    So do words whose last letter is rewritten as a letter and a mark, which shares tokens with the punctuation.
+    """
     stem = word.rstrip(PUNCTUATION)
-    if len(stem) == len(word) or b"<|" in word or not stem.decode()[-1:].isalnum():
+    if len(stem) == len(word) or b"<|" in word or not normalize("NFC", stem.decode()[-1:]).lower()[-1:].isalnum():
         return word, b""
     return stem, word[len(stem):]
 
@@ -109,7 +122,7 @@ def token_pieces(docs: DataFrame, tokenizer: str, length: int, end_id: int, id_c
 
     def cut(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         os.environ["TOKENIZERS_PARALLELISM"] = "false"
-        encoder = WordTokenizer(tokenizer)
+        encoder = worker_tokenizer(tokenizer)
         end = np.array([end_id], dtype="<u4").tobytes()
         for batch in batches:
             rows = []
