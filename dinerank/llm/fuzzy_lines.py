@@ -3,7 +3,7 @@
 A line's shingles are the eight bytes from every character of its normalised form:
 A-Z in lower case, white space as single spaces.
 Their hashes fall into bins by their leading bits; the least value of every bin
-forms the line's MinHash signature, and two distant bins make a band. All lines that
+forms the line's MinHash signature, and three distant bins make a band. All lines that
 share a band are compared on their full shingle sets, and connected components
 of similar lines keep one line each.
 """
@@ -14,18 +14,21 @@ from collections.abc import Iterator
 
 import numpy as np
 import pandas as pd
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from dinerank.llm.components import connected_components
 from dinerank.llm.shingles import byte_batches, mix
 from dinerank.plans.writes import run_folder, write_table
 
-BINS = 16
-BANDS = [f"band_{i}" for i in range(BINS // 2)]
+BINS = 32
+# Of two lines with a similarity of 0.8, each band is shared with a chance of 0.5, and all eight are missed by 0.3%.
+BANDS = [f"band_{i}" for i in range(8)]
 # Lines of a group that one task compares at a time, and shingles looked up at once.
 BLOCK_LINES = 2_000
 PART_SHINGLES = 1_000_000
+# Codes that tell in advance most documents without a wanted line; a set of them takes some 20 MB at most.
+ID_CODES = 1 << 20
 EMPTY = np.iinfo(np.uint64).max
 # A-Z become lower case and all white space but the line feed a space; other control characters count as one sign.
 _NORMAL = np.arange(256, dtype=np.uint8)
@@ -74,12 +77,13 @@ class Lines:
     def bands(self) -> np.ndarray:
         """One key for each line and band; blank lines share theirs."""
         least = np.full((len(self.bounds) - 1) * BINS, EMPTY, dtype=np.uint64)
-        np.minimum.at(least, self.line * BINS + (self.shingles >> np.uint64(60)).astype(np.int64), self.shingles)
+        np.minimum.at(least, self.line * BINS + (self.shingles >> np.uint64(59)).astype(np.int64), self.shingles)
         bins = least.reshape(-1, BINS)
-        # An empty bin borrows from the next filled one, so that a band speaks for two shingles in short lines too.
-        for step in (1, 2, 4, 8):
+        # An empty bin borrows from the next filled one, so that a band speaks for three shingles in short lines too.
+        for step in (1, 2, 4, 8, 16):
             bins = np.where(bins == EMPTY, np.roll(bins, -step, axis=1), bins)
-        return mix(bins[:, : BINS // 2] * np.uint64(3) + mix(bins[:, BINS // 2 :])).view(np.int64)
+        first, second, third = (bins[:, i : i + len(BANDS)] for i in (0, 8, 16))
+        return mix(mix(mix(first) * np.uint64(3) + second) * np.uint64(3) + third).view(np.int64)
 
 
 def line_signatures(docs: DataFrame, min_chars: int) -> DataFrame:
@@ -188,6 +192,15 @@ def compare_members(members: DataFrame, lines: DataFrame, similarity: float) ->
             .mapInPandas(confirm, "a long, b long"))
 
 
+def id_code(column: str) -> Column:
+    return F.pmod(F.xxhash64(F.col(column).cast("long")), F.lit(ID_CODES))
+
+
+def id_codes(ids: DataFrame) -> DataFrame:
+    """(code): hashes of ``doc_id``, of which there are at most ``ID_CODES``, so that they can be broadcast."""
+    return ids.select(id_code("doc_id").alias("code")).distinct()
+
+
 def similar_lines(docs: DataFrame, similarity: float = 0.8, min_chars: int = 10, id_column: str = "doc_id",
                   text_column: str = "text") -> DataFrame:
     """(doc_id, place): the lines to remove, every one similar to a line that stays.
@@ -200,18 +213,20 @@ def similar_lines(docs: DataFrame, similarity: float = 0.8, min_chars: int = 10,
     folder = run_folder(docs.sparkSession, "fuzzy_lines")
     texts = docs.select(F.col(id_column).alias("doc_id"), F.col(text_column).cast("binary").alias("text"))
     signed = write_table(line_signatures(texts, min_chars), f"{folder}/signatures")
-    marks = signed.groupBy("mark").agg(F.min(F.struct("doc_id", "place")).alias("first"), F.count("*").alias("n"),
-                                       *[F.first(band).alias(band) for band in BANDS])
-    marks = write_table(marks, f"{folder}/marks")
-    banded = marks.select("mark", F.explode(F.array_distinct(F.array(*BANDS))).alias("band"))
+    marks = write_table(signed.groupBy("mark").agg(F.min(F.struct("doc_id", "place")).alias("first"), F.count("*").alias("n")),
+                        f"{folder}/marks")
+    banded = signed.select("mark", F.explode(F.array_distinct(F.array(*BANDS))).alias("band"))
     # Bands with the same smallest mark are compared as one group.
-    hubs = banded.groupBy("band").agg(F.min("mark").alias("hub"), F.count("*").alias("n")).where("n > 1")
+    hubs = banded.groupBy("band").agg(F.min("mark").alias("hub"), F.max("mark").alias("last")).where("hub != last")
     members = write_table(banded.join(hubs, "band").select("hub", "mark").distinct(), f"{folder}/members")
     wanted = members.select("mark").distinct()
-    places = marks.join(wanted, "mark", "left_semi").groupBy("first.doc_id").agg(
-        F.collect_list(F.struct("mark", "first.place")).alias("places"))
+    firsts = marks.join(wanted, "mark", "left_semi").select("mark", "first.*")
+    places = firsts.groupBy("doc_id").agg(
+        F.collect_list(F.struct("mark", "place")).alias("places"))
     rows = F.split(F.col("text").cast("string"), "\n")
-    lines = texts.join(places, "doc_id").select(F.explode(F.transform(
+    # Most texts without such lines drop before the shuffle.
+    wanted_texts = texts.withColumn("code", id_code("doc_id")).join(F.broadcast(id_codes(firsts)), "code", "left_semi")
+    lines = wanted_texts.join(places, "doc_id").select(F.explode(F.transform(
         "places", lambda p: F.struct(p.mark.alias("mark"), F.get(rows, p.place).cast("binary").alias("line")))).alias("l"))
     links = compare_members(members, lines.select("l.*").where("line IS NOT NULL"), similarity)
     components = connected_components(links, "a", "b").withColumnRenamed("id", "mark")
@@ -232,10 +247,16 @@ def remove_similar_lines(docs: DataFrame, similarity: float = 0.8, min_chars: in
     Null texts stay null. Rows that repeat an id lose the same lines. An empty
     table gives no rows.
     """
-    removed = similar_lines(docs, similarity, min_chars, id_column, text_column)
+    removed = write_table(similar_lines(docs, similarity, min_chars, id_column, text_column),
+                          f"{run_folder(docs.sparkSession, 'fuzzy_lines')}/removed")
     places = removed.groupBy("doc_id").agg(F.collect_set("place").alias("places"))
     rest = F.array_join(F.filter(F.split(F.col(f"d.{text_column}"), "\n"),
                                  lambda line, i: ~F.array_contains("r.places", i)), "\n")
     text = F.when(F.col("r.places").isNull(), F.col(f"d.{text_column}")).otherwise(rest)
     columns = [text.alias(c) if c == text_column else F.col(f"d.`{c}`") for c in docs.columns]
-    return docs.alias("d").join(places.alias("r"), F.col(f"d.{id_column}") == F.col("r.doc_id"), "left").select(*columns)
+    # Texts that surely keep all lines are not shuffled.
+    codes = F.broadcast(id_codes(removed))
+    code = id_code(id_column)
+    changed = docs.join(codes, code == codes.code, "left_semi").alias("d").join(
+        places.alias("r"), F.col(f"d.{id_column}") == F.col("r.doc_id"), "left").select(*columns)
+    return changed.unionByName(docs.join(codes, code == codes.code, "left_anti"))
