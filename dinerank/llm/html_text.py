@@ -2,8 +2,9 @@
 
 Text length and punctuation are summed for every path of tags that leads to
 text. Both are smoothed over the page, since content comes in runs, and fused
-into one score. The paths above the threshold show where the content lies; the
-smallest section or article that holds them is read whole, without furniture.
+into one score, which the names of menus, adverts and the like lower to nothing.
+The paths above the threshold are the content. Short blocks with a score, such as
+headings, join it in the smallest section or article that holds it.
 """
 
 from __future__ import annotations
@@ -18,7 +19,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 # Elements without text for readers.
-SILENT = "script style template noscript svg math head iframe object canvas select textarea".split()
+SILENT = "script style template noscript svg head iframe object canvas select textarea".split()
 # Page furniture by element, and by the names in its class, id or role.
 FURNITURE_TAGS = set("nav aside form footer header button dialog menu".split())
 FURNITURE_NAMES = set(
@@ -27,6 +28,8 @@ FURNITURE_NAMES = set(
     "alert popup modal overlay newsletter subscribe signup login form search share sharing social related "
     "recommended comment comments respond disqus replies pagination pager complementary contentinfo".split())
 COMMENTS = {"comment", "comments", "respond", "disqus", "replies"}
+# Inside an article these can also name its own sections, such as related work; then only long text counts.
+OWN_SECTIONS = {"related", "search"}
 # Words that may stand beside those in a name: site-footer and comments-area are furniture, has-sidebar is not.
 PARTS = set(
     "area bar block bottom box buttons container global inner left links list main outer page posts primary right "
@@ -57,7 +60,7 @@ _marks = re.compile(r"[.,;:!?…。，、؟]")
 class Node:
     """An open or closed element; ``path`` names it and its ancestors."""
 
-    __slots__ = ("tag", "parent", "path", "depth", "odd", "article", "size", "blocks")
+    __slots__ = ("tag", "parent", "path", "depth", "odd", "doubtful", "article", "size", "blocks")
 
     def __init__(self, tag: str, names: list[str], parent: Node | None):
         self.tag, self.parent = tag, parent
@@ -70,6 +73,7 @@ class Node:
             if found <= FURNITURE_NAMES | PARTS:
                 odd |= found & FURNITURE_NAMES
         self.odd = odd - HEADERS if within else odd
+        self.doubtful = within and bool(self.odd) and self.odd <= OWN_SECTIONS
         # The innermost article or main element around the text.
         own = tag in ("article", "main") or {"main"} in words
         self.article = self if own else parent.article if parent else None
@@ -77,12 +81,13 @@ class Node:
         self.size = self.blocks = 0
 
 
-def without_furniture(blocks: list[tuple[Node, str]]) -> list[tuple[Node, str]]:
-    """The blocks outside menus, adverts, comments and the like.
+def name_weights(blocks: list[tuple[Node, str]]) -> np.ndarray:
+    """What names leave of each block's score: nothing in menus, adverts, comments and the like.
 
     A form or a named element that holds most of the page's text, in several
     blocks, is a frame around the page and not furniture. Comments are never one:
-    they can be longer than their article.
+    they can be longer than their article. An article or main element doubles
+    the score; a section whose name is in doubt keeps three quarters of it.
     """
     for node, text in blocks:
         while node:
@@ -91,15 +96,16 @@ def without_furniture(blocks: list[tuple[Node, str]]) -> list[tuple[Node, str]]:
             node = node.parent
     total = sum(len(text) for _, text in blocks)
 
-    def furniture(node: Node | None) -> bool:
+    def weight(node: Node | None) -> float:
+        left = 2.0 if node.article else 1.0
         while node:
             frame = node.blocks > 1 and 2 * node.size > total and node.tag in FRAMES and not node.odd & COMMENTS
             if node.odd and not frame:
-                return True
+                left *= 0.75 if node.doubtful else 0
             node = node.parent
-        return False
+        return left
 
-    return [(node, text) for node, text in blocks if not furniture(node)]
+    return np.array([weight(node) for node, _ in blocks])
 
 
 def text_blocks(page: str) -> list[tuple[Node, str]]:
@@ -157,30 +163,34 @@ def text_blocks(page: str) -> list[tuple[Node, str]]:
 
 
 def path_scores(blocks: list[tuple[Node, str]]) -> np.ndarray:
-    """The fused ratio of every block's path: smoothed text length and punctuation per block.
-
-    An article or main element doubles the score of what it holds.
-    """
-    _, numbers = np.unique([node.path for node, _ in blocks], return_inverse=True)
-    count = np.bincount(numbers)
-    scores = []
-    for values in ([len(text) for _, text in blocks], [len(_marks.findall(text)) for _, text in blocks]):
-        ratio = (np.bincount(numbers, values) / count)[numbers]
-        window = np.array([1, 2, 4, 2, 1]) / 10
-        scores.append(np.convolve(np.pad(ratio, 2, mode="edge"), window, mode="valid"))
-    fused = scores[0] * (1 + scores[1]) * [2 if node.article else 1 for node, _ in blocks]
-    return (np.bincount(numbers, fused) / count)[numbers]
+    """The fused ratio of every block's path: smoothed text length and punctuation per block, weighted by names."""
+    weights = name_weights(blocks)
+    scores = np.zeros(len(blocks))
+    # Furniture neither lends to the text beside it nor borrows from it.
+    content = np.flatnonzero(weights)
+    if len(content):
+        texts = [blocks[i][1] for i in content]
+        _, numbers = np.unique([blocks[i][0].path for i in content], return_inverse=True)
+        count = np.bincount(numbers)
+        smooth = []
+        for values in (list(map(len, texts)), [len(_marks.findall(text)) for text in texts]):
+            ratio = (np.bincount(numbers, values) / count)[numbers]
+            smooth.append(np.convolve(np.pad(ratio, 2, mode="edge"), np.array([1, 2, 4, 2, 1]) / 10, mode="valid"))
+        fused = smooth[0] * (1 + smooth[1]) * weights[content]
+        scores[content] = (np.bincount(numbers, fused) / count)[numbers]
+    return scores
 
 
 def main_text(page: str | None) -> str:
     """The article of a page, one line per block; empty if there is none."""
-    blocks = without_furniture(text_blocks(page or ""))
-    if not blocks:
-        return ""
+    blocks = text_blocks(page or "")
     scores = path_scores(blocks)
-    chosen = [node for (node, _), score in zip(blocks, scores) if score >= scores.mean() / 2]
-    root = chosen[0]
-    for node in chosen[1:]:
+    if not scores.any():
+        return ""
+    chosen = (scores > 0) & (scores >= scores[scores > 0].mean() / 2)
+    nodes = [node for (node, _), good in zip(blocks, chosen) if good]
+    root = nodes[0]
+    for node in nodes[1:]:
         while root is not node:
             if root.depth >= node.depth:
                 root = root.parent
@@ -190,17 +200,34 @@ def main_text(page: str | None) -> str:
     while root.parent and root.tag not in SECTIONS:
         root = root.parent
     root = root.article or root
-    articles = {id(node.article) for node in chosen}
+    articles = {id(node.article) for node in nodes}
+    # Elements with content, up to the page.
+    filled = set()
+    for node in nodes:
+        while node and id(node) not in filled:
+            filled.add(id(node))
+            node = node.parent
 
-    def inside(node: Node | None) -> bool:
+    def joins(node: Node | None) -> bool:
         # An article of its own without content is a teaser for another page.
         if node.article and node.article is not root.article and id(node.article) not in articles:
             return False
         while node and node.depth > root.depth:
+            if node.doubtful and id(node) not in filled:
+                return False
             node = node.parent
         return node is root
 
-    return "\n".join(text for node, text in blocks if inside(node))
+    taken = [good or score > 0 and joins(node) for (node, _), good, score in zip(blocks, chosen, scores)]
+    # A title in an element of its own starts the content, if no furniture lies between.
+    first = taken.index(True)
+    start = first
+    while start and scores[start - 1] > 0 and not (blocks[start - 1][0].article and id(blocks[start - 1][0].article) not in articles):
+        start -= 1
+        if blocks[start][0].tag == "h1":
+            taken[start:first] = [True] * (first - start)
+            break
+    return "\n".join(text for (_, text), good in zip(blocks, taken) if good)
 
 
 def extract_text(pages: DataFrame, html_column: str = "html") -> DataFrame:

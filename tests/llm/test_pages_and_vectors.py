@@ -5,8 +5,9 @@ from __future__ import annotations
 import numpy as np
 from pyspark.sql import functions as F
 
+from dinerank.llm import html_text
 from dinerank.llm.host_trust import UrlRule, judge_pages, spread
-from dinerank.llm.html_text import main_text
+from dinerank.llm.html_text import extract_text, main_text
 from dinerank.llm.nearest_vectors import nearest_vectors
 from dinerank.llm.warc import archive_pages, payload_digest
 
@@ -45,6 +46,32 @@ def test_names_of_the_layout_are_no_furniture():
         assert len(found) == 6 and found[0] == "Head"
 
 
+def test_parts_of_the_article_are_kept():
+    text = "".join(f"<p>Sentence {i}, with a few words, and an end. It goes on for a while.</p>" for i in range(5))
+    own_title = main_text(PAGE % f"<div><h1>Head</h1><p>Short.</p></div><div>{text}</div>").split("\n")
+    assert own_title[:2] == ["Head", "Short."] and len(own_title) == 7
+    for name in ("id='related'", "class='search'"):
+        found = main_text(PAGE % f"<article><h1>Head</h1>{text}<section {name}><h2>Related work</h2>{text}</section></article>")
+        assert len(found.split("\n")) == 12
+        links = "<ul><li>Other</li><li>More</li></ul>"
+        assert "Other" not in main_text(PAGE % f"<article><h1>Head</h1>{text}<section {name}>{links}</section></article>")
+    assert "x + 1" in main_text(PAGE % f"<article>{text}<p>Let <math><mi>x</mi> + <mn>1</mn></math> be.</p></article>")
+
+
+def test_path_scores_choose_the_content(monkeypatch):
+    page = PAGE % "<article><h1>Head</h1><p>One sentence, with a few words, and an end.</p></article>"
+    assert main_text(page).split("\n")[0] == "Head"
+    monkeypatch.setattr(html_text, "path_scores", lambda blocks: np.ones(len(blocks)))
+    assert "Home" in main_text(page).split("\n")
+
+
+def test_extracted_rows(spark):
+    pages = spark.createDataFrame([(1, PAGE % "<main><p>A é.</main>", "x"), (1, None, "x"), (None, "", None)],
+                                  "page_id long, html string, text string")
+    assert sorted(map(tuple, extract_text(pages).collect()), key=str) == [(1, "", 0), (1, "A é.", 4), (None, "", 0)]
+    assert extract_text(pages.limit(0)).count() == 0
+
+
 def test_odd_pages():
     assert [main_text(page) for page in (None, "", "<p>", "<!-- x", "<div><p>cut <a hre")] == ["", "", "", "", "cut"]
 
