@@ -11,6 +11,7 @@ from dinerank.operators.catalog import (
 from dinerank.operators.community import checkin_popularity, recommend_from_friends
 from dinerank.operators.dated import active_raters, daily_raters, rating_as_of, rating_bursts, raters_in_periods
 from dinerank.operators.fold_in import fold_in_users
+from dinerank.operators.history import catalogue_history
 from dinerank.operators.nearby import nearby_places
 from dinerank.operators.ratings import (
     assign_buckets,

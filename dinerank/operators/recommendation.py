@@ -149,7 +149,7 @@ def unseen_candidates(users: DataFrame, items: DataFrame, seen: DataFrame,
 
 def recommend(users: DataFrame, items: DataFrame, seen: DataFrame, user_factors: DataFrame,
               item_factors: DataFrame, n: int = 10, rank: int | None = None,
-              block_items: int = 20_000, block_users: int = 2_000) -> DataFrame:
+              block_items: int = 20_000, block_users: int = 200_000) -> DataFrame:
     """``(user_id, user, position, item, prediction)``: top ``n`` unseen catalogue items per cohort user.
 
     ``users`` holds cohort user id strings, ``items`` the catalogue's hashed
@@ -158,7 +158,9 @@ def recommend(users: DataFrame, items: DataFrame, seen: DataFrame, user_factors:
     scorable unseen items, ties by lower item.
 
     Blocks of users meet blocks of items, and each meeting keeps the best
-    ``n`` of every user; only these short lists are sorted and merged.
+    ``n`` of every user; only these short lists are sorted and merged. The
+    catalogue is copied once for each block of users, so blocks are as large as a
+    task can hold: 200,000 users take some 100 MB.
     """
     partitions = int(users.sparkSession.conf.get("spark.sql.shuffle.partitions"))
     rank = rank or factor_rank(item_factors) or 1
