@@ -8,6 +8,7 @@ from dinerank.operators.catalog import (
     item_dictionary,
     regional_restaurants,
 )
+from dinerank.operators.circles import friend_communities
 from dinerank.operators.community import checkin_popularity, recommend_from_friends
 from dinerank.operators.dated import active_raters, daily_raters, rating_as_of, rating_bursts, raters_in_periods
 from dinerank.operators.fold_in import fold_in_users

@@ -48,6 +48,11 @@ def similar_restaurants(spark: SparkSession, tables_dir: str) -> DataFrame:
     return op.similar_restaurants(inputs.reviews, inputs.regional_restaurants)
 
 
+def friend_communities(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The circle of friends that each user belongs to."""
+    return op.friend_communities(read_users(spark, tables_dir))
+
+
 def nearby_restaurants(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The ten restaurants nearest to each restaurant."""
     return op.nearby_places(ReviewInputs(spark, tables_dir).restaurants)
