@@ -53,6 +53,15 @@ def friend_communities(spark: SparkSession, tables_dir: str) -> DataFrame:
     return op.friend_communities(read_users(spark, tables_dir))
 
 
+def recommend_new_places(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Ten open restaurants of the region that nobody has rated, for every returning user."""
+    inputs = ReviewInputs(spark, tables_dir, durable=True)
+    inputs.businesses = jobs.catalogue_refresh(spark, tables_dir).drop("origin")
+    ratings = inputs.lean.where("user_id IS NOT NULL AND stars IS NOT NULL")
+    fresh = inputs.regional_restaurants.where("is_open = 1").join(ratings.select("business_id"), "business_id", "left_anti")
+    return op.recommend_new_places(ratings.join(inputs.cohort, "user_id", "left_semi"), inputs.restaurants, fresh)
+
+
 def nearby_restaurants(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The ten restaurants nearest to each restaurant."""
     return op.nearby_places(ReviewInputs(spark, tables_dir).restaurants)
