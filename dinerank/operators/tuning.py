@@ -24,6 +24,7 @@ from pyspark.sql.utils import AnalysisException
 
 from dinerank.operators.model import DEFAULT_SEED, blocks_for, fit_als
 from dinerank.operators.scoring import dot, rmse, score_pairs
+from dinerank.plans.writes import cached
 from dinerank.schemas import struct
 
 log = logging.getLogger(__name__)
@@ -136,29 +137,26 @@ def grid_search(train: DataFrame, validation: DataFrame, ranks: Sequence[int] =
     result does not depend on it.
     """
     spark = train.sparkSession
-    train = train.select("user", "item", "rating").persist()
-    stats = pair_stats(validation).persist()
-    _check_train(train)
-    _check_scorable(train, stats)
-    blocks = num_blocks or blocks_for(train)
-
-    def run(setting) -> Trial:
-        trial, rank, lam, iters = setting
-        model = fit_als(train, rank, lam, iters, seed, blocks)
-        uf, itf = model.userFactors, model.itemFactors
-        score, n_scored = _score(stats, uf, itf, rank)
-        log.info("trial %d rank=%d reg_param=%s max_iter=%d validation rmse=%s n_scored=%d",
-                 trial, rank, lam, iters, score, n_scored)
-        return Trial(trial, rank, lam, iters, score, n_scored, uf, itf)
-
-    settings = grid(ranks, reg_params, max_iters)
-    if parallelism > 1:
-        with ThreadPoolExecutor(max_workers=parallelism) as pool:
-            trials = list(pool.map(run, settings))
-    else:
-        trials = [run(s) for s in settings]
-    stats.unpersist()
-    train.unpersist()
+    with cached(train.select("user", "item", "rating")) as train, cached(pair_stats(validation)) as stats:
+        _check_train(train)
+        _check_scorable(train, stats)
+        blocks = num_blocks or blocks_for(train)
+
+        def run(setting) -> Trial:
+            trial, rank, lam, iters = setting
+            model = fit_als(train, rank, lam, iters, seed, blocks)
+            uf, itf = model.userFactors, model.itemFactors
+            score, n_scored = _score(stats, uf, itf, rank)
+            log.info("trial %d rank=%d reg_param=%s max_iter=%d validation rmse=%s n_scored=%d",
+                     trial, rank, lam, iters, score, n_scored)
+            return Trial(trial, rank, lam, iters, score, n_scored, uf, itf)
+
+        settings = grid(ranks, reg_params, max_iters)
+        if parallelism > 1:
+            with ThreadPoolExecutor(max_workers=parallelism) as pool:
+                trials = list(pool.map(run, settings))
+        else:
+            trials = [run(s) for s in settings]
     _check_scored(trials)
     best = min((t for t in trials if t.rmse is not None and t.rmse == t.rmse), key=lambda t: (t.rmse, t.trial))
     return _trials_frame(spark, trials), best
@@ -226,39 +224,36 @@ def resume_grid_search(train: DataFrame, validation: DataFrame, store: str,
     and, when all are done, the winner.
     """
     spark = train.sparkSession
-    train = train.select("user", "item", "rating").persist()
-    stats = pair_stats(validation).persist()
-    _check_train(train)
-    _check_scorable(train, stats)
-    blocks = num_blocks or blocks_for(train)
-    settings = grid(ranks, reg_params, max_iters)
-    done = {r["trial"] for r in _stored_trials(spark, store)}
-    todo = [s for s in settings if s[0] not in done]
-    if stop_after is not None:
-        todo = todo[:stop_after]
-
-    def run(setting) -> None:
-        trial, rank, lam, iters = setting
-        model = fit_als(train, rank, lam, iters, seed, blocks)
-        folder = f"{store}/trial-{trial}/attempt-{uuid.uuid4().hex}"
-        model.userFactors.write.parquet(f"{folder}/user_factors")
-        model.itemFactors.write.parquet(f"{folder}/item_factors")
-        uf = spark.read.parquet(f"{folder}/user_factors")
-        itf = spark.read.parquet(f"{folder}/item_factors")
-        score, n_scored = _score(stats, uf, itf, rank)
-        spark.createDataFrame([(trial, rank, lam, iters, score, n_scored, folder)], STORED_TRIALS_SCHEMA) \
-            .coalesce(1).write.parquet(f"{folder}/metrics")
-        log.info("stored trial %d rank=%d reg_param=%s max_iter=%d validation rmse=%s",
-                 trial, rank, lam, iters, score)
-
-    if parallelism > 1 and len(todo) > 1:
-        with ThreadPoolExecutor(max_workers=parallelism) as pool:
-            list(pool.map(run, todo))
-    else:
-        for setting in todo:
-            run(setting)
-    stats.unpersist()
-    train.unpersist()
+    with cached(train.select("user", "item", "rating")) as train, cached(pair_stats(validation)) as stats:
+        _check_train(train)
+        _check_scorable(train, stats)
+        blocks = num_blocks or blocks_for(train)
+        settings = grid(ranks, reg_params, max_iters)
+        done = {r["trial"] for r in _stored_trials(spark, store)}
+        todo = [s for s in settings if s[0] not in done]
+        if stop_after is not None:
+            todo = todo[:stop_after]
+
+        def run(setting) -> None:
+            trial, rank, lam, iters = setting
+            model = fit_als(train, rank, lam, iters, seed, blocks)
+            folder = f"{store}/trial-{trial}/attempt-{uuid.uuid4().hex}"
+            model.userFactors.write.parquet(f"{folder}/user_factors")
+            model.itemFactors.write.parquet(f"{folder}/item_factors")
+            uf = spark.read.parquet(f"{folder}/user_factors")
+            itf = spark.read.parquet(f"{folder}/item_factors")
+            score, n_scored = _score(stats, uf, itf, rank)
+            spark.createDataFrame([(trial, rank, lam, iters, score, n_scored, folder)], STORED_TRIALS_SCHEMA) \
+                .coalesce(1).write.parquet(f"{folder}/metrics")
+            log.info("stored trial %d rank=%d reg_param=%s max_iter=%d validation rmse=%s",
+                     trial, rank, lam, iters, score)
+
+        if parallelism > 1 and len(todo) > 1:
+            with ThreadPoolExecutor(max_workers=parallelism) as pool:
+                list(pool.map(run, todo))
+        else:
+            for setting in todo:
+                run(setting)
     rows = sorted(_stored_trials(spark, store), key=lambda r: r["trial"])
     table = spark.createDataFrame([tuple(r[c] for c in TRIAL_COLUMNS) for r in rows], TRIALS_SCHEMA)
     if len(rows) < len(settings):

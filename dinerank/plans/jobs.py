@@ -10,7 +10,6 @@ from __future__ import annotations
 
 import logging
 
-from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -19,7 +18,7 @@ from dinerank.operators.model import DEFAULT_SEED, blocks_for
 from dinerank.operators.sql_parts import SPLIT_RATINGS
 from dinerank.operators.tuning import Trial
 from dinerank.plans.inputs import ReviewInputs
-from dinerank.plans.writes import run_folder, write_table
+from dinerank.plans.writes import cached, run_folder, write_table
 from dinerank.session import job_folder
 from dinerank.sources import deliveries
 from dinerank.sources.tables import (
@@ -339,11 +338,10 @@ def catalogue_refresh(spark: SparkSession, tables_dir: str) -> DataFrame:
     """
     inputs = ReviewInputs(spark, tables_dir)
     lines = load_business_lines(spark, tables_dir)
-    decoded = deliveries.decode_business_lines(lines).persist(StorageLevel.MEMORY_AND_DISK)
-    folder = run_folder(spark, "catalogue_refresh")
-    write_table(op.invalid_business_lines(lines, decoded), f"{folder}/quarantine")
-    refreshed = write_table(op.refresh_catalogue(inputs.businesses, decoded), f"{folder}/catalogue")
-    decoded.unpersist()
+    with cached(deliveries.decode_business_lines(lines)) as decoded:
+        folder = run_folder(spark, "catalogue_refresh")
+        write_table(op.invalid_business_lines(lines, decoded), f"{folder}/quarantine")
+        refreshed = write_table(op.refresh_catalogue(inputs.businesses, decoded), f"{folder}/catalogue")
     return refreshed
 
 
@@ -354,10 +352,9 @@ def review_feed_merge(spark: SparkSession, tables_dir: str) -> DataFrame:
     is written and returned.
     """
     inputs = ReviewInputs(spark, tables_dir)
-    decoded = deliveries.decode_review_feed(load_review_feed(spark, tables_dir)).persist(StorageLevel.MEMORY_AND_DISK)
-    folder = run_folder(spark, "review_feed_merge")
-    write_table(decoded.where(F.col("reason").isNotNull()).select("feed_seq", "arrived_at", "reason", "line"),
-                f"{folder}/quarantine")
-    merged = write_table(op.merge_review_feed(inputs.reviews, decoded), f"{folder}/reviews")
-    decoded.unpersist()
+    with cached(deliveries.decode_review_feed(load_review_feed(spark, tables_dir))) as decoded:
+        folder = run_folder(spark, "review_feed_merge")
+        write_table(decoded.where(F.col("reason").isNotNull()).select("feed_seq", "arrived_at", "reason", "line"),
+                    f"{folder}/quarantine")
+        merged = write_table(op.merge_review_feed(inputs.reviews, decoded), f"{folder}/reviews")
     return merged

@@ -8,6 +8,8 @@ of what follows.
 from __future__ import annotations
 
 import uuid
+from collections.abc import Iterator
+from contextlib import contextmanager
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -23,3 +25,13 @@ def write_table(df: DataFrame, path: str) -> DataFrame:
     """Writes ``df`` as Parquet at a new ``path`` and returns the written table."""
     df.write.mode("errorifexists").parquet(path)
     return df.sparkSession.read.parquet(path)
+
+
+@contextmanager
+def cached(df: DataFrame) -> Iterator[DataFrame]:
+    """Keeps ``df`` for the block and releases it afterwards, also after an error, so that no later job reads old rows."""
+    df = df.persist()
+    try:
+        yield df
+    finally:
+        df.unpersist()

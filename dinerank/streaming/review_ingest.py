@@ -39,6 +39,7 @@ from dinerank.functions import is_restaurant, java_string_hash
 from dinerank.functions.ids import duckdb_java_hash
 from dinerank.operators.sql_parts import IS_RESTAURANT, LATEST_FEED_REVIEWS
 from dinerank.operators.upserts import latest_feed_reviews
+from dinerank.plans.writes import cached
 from dinerank.schemas import struct
 from dinerank.session import job_folder, local_path
 from dinerank.sources.deliveries import decode_review_feed
@@ -74,14 +75,13 @@ def batch_writer(folder: str):
     """The foreachBatch function: quarantine rejected lines, append each review's latest valid line."""
 
     def apply(batch: DataFrame, batch_id: int) -> None:
-        decoded = decode_review_feed(batch).persist()
-        rejected = decoded.where(F.col("reason").isNotNull()).select(
-            "feed_seq", "arrived_at", "reason", "line", F.lit(batch_id).cast("bigint").alias("batch_id")
-        )
-        rejected.write.mode("append").parquet(f"{folder}/quarantine")
-        winners = latest_feed_reviews(decoded).withColumn("batch_id", F.lit(batch_id).cast("bigint"))
-        winners.write.mode("append").parquet(f"{folder}/upserts")
-        decoded.unpersist()
+        with cached(decode_review_feed(batch)) as decoded:
+            rejected = decoded.where(F.col("reason").isNotNull()).select(
+                "feed_seq", "arrived_at", "reason", "line", F.lit(batch_id).cast("bigint").alias("batch_id")
+            )
+            rejected.write.mode("append").parquet(f"{folder}/quarantine")
+            winners = latest_feed_reviews(decoded).withColumn("batch_id", F.lit(batch_id).cast("bigint"))
+            winners.write.mode("append").parquet(f"{folder}/upserts")
         log.info("review feed batch %d applied", batch_id)
 
     return apply
