@@ -3,8 +3,8 @@
     spark-submit --py-files dinerank.zip dinerank/__main__.py recommend_returning_users /data/tables /data/out/recs
     python -m dinerank returning_users /data/tables /tmp/returning --master local[8]
 
-The job name is any job function of ``dinerank.plans.jobs``,
-``dinerank.plans.pipeline`` or ``dinerank.streaming.review_ingest``.
+The job name is any job function of ``dinerank.plans`` or ``dinerank.streaming``;
+``--list`` names them all.
 """
 
 from __future__ import annotations
@@ -14,11 +14,11 @@ import inspect
 import logging
 import sys
 
-from dinerank.plans import jobs, pipeline
+from dinerank.plans import jobs, pipeline, preference, production
 from dinerank.session import build_session
-from dinerank.streaming import review_ingest
+from dinerank.streaming import live_counts, review_ingest
 
-JOB_MODULES = (pipeline, jobs, review_ingest)
+JOB_MODULES = (pipeline, production, preference, jobs, review_ingest, live_counts)
 
 
 def job_names() -> list[str]:

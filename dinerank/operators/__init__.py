@@ -15,6 +15,7 @@ from dinerank.operators.fold_in import fold_in_users
 from dinerank.operators.history import catalogue_history
 from dinerank.operators.nearby import nearby_places
 from dinerank.operators.new_places import recommend_new_places
+from dinerank.operators.preference import fit_preferences, outranking_share, raters_as_factors
 from dinerank.operators.ratings import (
     assign_buckets,
     encode_ids,

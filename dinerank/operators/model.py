@@ -1,4 +1,4 @@
-"""Explicit-feedback matrix factorisation with Spark ML's ALS.
+"""Matrix factorisation with Spark ML's ALS.
 
 Raw stars are factorised with no centring, bias terms or non-negativity;
 regularisation scales with each user's or item's rating count. The seed and
@@ -33,9 +33,12 @@ def blocks_for(df: DataFrame, rows: int | None = None) -> int:
 
 def fit_als(train: DataFrame, rank: int = 8, reg_param: float = 0.1, max_iter: int = 10,
             seed: int = DEFAULT_SEED, num_blocks: int | None = None,
-            checkpoint_interval: int = 10) -> ALSModel:
+            checkpoint_interval: int = 10, confidence: float | None = None) -> ALSModel:
     """Fits ALS on ``(user, item, rating)`` rows; a pair rated k times weighs k rows.
 
+    With ``confidence`` the fit learns who rates what: pairs in ``train`` should
+    score 1, all others 0, and the former weigh more by that factor of their rating.
+
     Ids absent from ``train`` get no factors (cold start: they are dropped
     when scoring).
     """
@@ -49,7 +52,8 @@ def fit_als(train: DataFrame, rank: int = 8, reg_param: float = 0.1, max_iter: i
         userCol="user",
         itemCol="item",
         ratingCol="rating",
-        implicitPrefs=False,
+        implicitPrefs=confidence is not None,
+        alpha=confidence or 1.0,
         nonnegative=False,
         coldStartStrategy="drop",
         numUserBlocks=blocks,

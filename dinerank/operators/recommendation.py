@@ -13,6 +13,7 @@
 from __future__ import annotations
 
 import math
+from collections.abc import Callable, Iterator
 
 import numpy as np
 import pandas as pd
@@ -162,7 +163,6 @@ def recommend(users: DataFrame, items: DataFrame, seen: DataFrame, user_factors:
     catalogue is copied once for each block of users, so blocks are as large as a
     task can hold: 200,000 users take some 100 MB.
     """
-    partitions = int(users.sparkSession.conf.get("spark.sql.shuffle.partitions"))
     rank = rank or factor_rank(item_factors) or 1
     offered = items.select("item").distinct().join(
         item_factors.select(F.col("id").alias("item"), F.col("features").alias("itf")), "item"
@@ -170,6 +170,24 @@ def recommend(users: DataFrame, items: DataFrame, seen: DataFrame, user_factors:
     asking = cohort_keys(users).select("user").distinct().join(
         user_factors.select(F.col("id").alias("user"), F.col("features").alias("uf")), "user"
     )
+
+    def best(us: pd.DataFrame, its: pd.DataFrame) -> pd.DataFrame:
+        return best_of_block(us, its.sort_values("item"), n, rank)
+
+    tops = meet_in_blocks(asking, offered, seen, best, "user int, item int, prediction double", block_items, block_users)
+    return cohort_keys(users).join(top_n(tops, n), "user").select("user_id", "user", "position", "item", "prediction")
+
+
+def meet_in_blocks(asking: DataFrame, offered: DataFrame, seen: DataFrame,
+                   meet: Callable[[pd.DataFrame, pd.DataFrame], pd.DataFrame], schema: str,
+                   block_items: int = 20_000, block_users: int = 200_000) -> DataFrame:
+    """What ``meet`` returns for every block of users with every block of items.
+
+    ``asking`` has one row per user with its vector ``uf``, ``offered`` one per item
+    with its vector ``itf``. The users that ``meet`` gets also have ``seen``: those
+    of the block's items that the pairs in ``seen`` name for them, or null.
+    """
+    partitions = int(asking.sparkSession.conf.get("spark.sql.shuffle.partitions"))
     item_blocks = max(1, math.ceil(offered.count() / block_items))
     # Small cohorts are cut up as well, so that every partition has work.
     user_blocks = max(partitions, math.ceil(asking.count() / block_users))
@@ -180,19 +198,25 @@ def recommend(users: DataFrame, items: DataFrame, seen: DataFrame, user_factors:
     key = ["user_block", "item_block"]
     # A given number of partitions keeps adaptive execution from merging them.
     asking = (
-        asking.select("user", "uf", user_block, F.explode(F.sequence(F.lit(0), F.lit(item_blocks - 1))).alias("item_block"))
-        .join(skipped, ["user", "item_block"], "left").select(*key, "user", "uf", "seen").repartition(partitions, *key)
+        asking.select("*", user_block, F.explode(F.sequence(F.lit(0), F.lit(item_blocks - 1))).alias("item_block"))
+        .join(skipped, ["user", "item_block"], "left").repartition(partitions, *key)
     )
     offered = offered.select(
         F.explode(F.sequence(F.lit(0), F.lit(user_blocks - 1))).alias("user_block"), item_block, "item", "itf"
     ).repartition(partitions, *key)
+    return asking.groupBy(*key).cogroup(offered.groupBy(*key)).applyInPandas(meet, schema)
 
-    def best(us: pd.DataFrame, its: pd.DataFrame) -> pd.DataFrame:
-        return best_of_block(us, its.sort_values("item"), n, rank)
 
-    tops = asking.groupBy(*key).cogroup(offered.groupBy(*key)).applyInPandas(
-        best, "user int, item int, prediction double")
-    return cohort_keys(users).join(top_n(tops, n), "user").select("user_id", "user", "position", "item", "prediction")
+def block_scores(users: pd.DataFrame, items: pd.DataFrame, rank: int) -> Iterator[tuple[np.ndarray, np.ndarray]]:
+    """For each user the scores of the block's items and the places of those not seen."""
+    ids = items["item"].to_numpy()
+    vectors = np.stack(items["itf"].to_numpy()).astype(np.float64)
+    for features, seen in zip(users["uf"], users["seen"]):
+        # Summed in the order of ``dot``, so both give the same doubles.
+        scores = np.float64(features[0]) * vectors[:, 0]
+        for k in range(1, rank):
+            scores += np.float64(features[k]) * vectors[:, k]
+        yield scores, np.arange(len(ids)) if seen is None else np.flatnonzero(~np.isin(ids, seen))
 
 
 def best_of_block(users: pd.DataFrame, items: pd.DataFrame, n: int, rank: int) -> pd.DataFrame:
@@ -200,13 +224,7 @@ def best_of_block(users: pd.DataFrame, items: pd.DataFrame, n: int, rank: int) -
     found = []
     if len(users) and len(items):
         ids = items["item"].to_numpy()
-        vectors = np.stack(items["itf"].to_numpy()).astype(np.float64)
-        for user, features, seen in zip(users["user"], users["uf"], users["seen"]):
-            # Summed in the order of ``dot``, so both give the same doubles.
-            scores = np.float64(features[0]) * vectors[:, 0]
-            for k in range(1, rank):
-                scores += np.float64(features[k]) * vectors[:, k]
-            left = np.arange(len(ids)) if seen is None else np.flatnonzero(~np.isin(ids, seen))
+        for user, (scores, left) in zip(users["user"], block_scores(users, items, rank)):
             if len(left) > n:
                 limit = np.partition(scores[left], len(left) - n)[len(left) - n]
                 left = left[scores[left] >= limit]

@@ -292,7 +292,8 @@ FIT_SCHEMA = struct("factors string")
 
 
 def stored_fit(train: DataFrame, store: str, rank: int = 8, reg_param: float = 0.1, max_iter: int = 10,
-               seed: int = DEFAULT_SEED, num_blocks: int | None = None) -> tuple[DataFrame, DataFrame]:
+               seed: int = DEFAULT_SEED, num_blocks: int | None = None,
+               confidence: float | None = None) -> tuple[DataFrame, DataFrame]:
     """``(user_factors, item_factors)`` of one ALS fit, fitted once per ``store``.
 
     ``store`` should be keyed by the training rows and settings (see
@@ -304,7 +305,7 @@ def stored_fit(train: DataFrame, store: str, rank: int = 8, reg_param: float = 0
     markers = _read_or_none(spark, f"{store}/attempt-*/marker", FIT_SCHEMA)
     rows = [] if markers is None else sorted(r["factors"] for r in markers.collect())
     if not rows:
-        model = fit_als(train, rank, reg_param, max_iter, seed, num_blocks)
+        model = fit_als(train, rank, reg_param, max_iter, seed, num_blocks, confidence=confidence)
         folder = f"{store}/attempt-{uuid.uuid4().hex}"
         model.userFactors.write.parquet(f"{folder}/user_factors")
         model.itemFactors.write.parquet(f"{folder}/item_factors")

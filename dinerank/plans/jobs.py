@@ -262,12 +262,12 @@ def _train_validation_test(inputs: ReviewInputs):
 
 
 def fitted_factors(spark: SparkSession, train: DataFrame, rank: int = 8, reg_param: float = 0.1,
-                   max_iter: int = 10) -> tuple[DataFrame, DataFrame]:
+                   max_iter: int = 10, confidence: float | None = None) -> tuple[DataFrame, DataFrame]:
     """Factor tables of one ALS fit on ``train``, stored and shared by every job over the same rows."""
     blocks = blocks_for(train)
     store = job_folder(spark, "fits", op.ratings_fingerprint(train), f"rank={rank}", f"reg_param={reg_param}",
-                       f"max_iter={max_iter}", f"seed={DEFAULT_SEED}", f"blocks={blocks}")
-    return op.stored_fit(train, store, rank, reg_param, max_iter, num_blocks=blocks)
+                       f"max_iter={max_iter}", f"seed={DEFAULT_SEED}", f"blocks={blocks}", f"confidence={confidence}")
+    return op.stored_fit(train, store, rank, reg_param, max_iter, num_blocks=blocks, confidence=confidence)
 
 
 def fit_als(spark: SparkSession, tables_dir: str) -> DataFrame:
