@@ -6,11 +6,14 @@ name a bucket. The difference of two vectors' projections is normal with their
 distance as its deviation, so the chance that a neighbour at a given distance
 lies in a bucket is a product of normal probabilities. A query visits buckets in
 order of that chance until the tables together reach the wanted recall, and the
-vectors found are ranked by their exact distance.
+vectors found are ranked by their exact distance. The number of projections and the
+width of the cells are those that leave the least work on a sample: the more
+clustered the vectors and the larger the table, the finer the buckets.
 """
 
 from __future__ import annotations
 
+import itertools
 import math
 from collections.abc import Iterator
 from dataclasses import dataclass
@@ -20,21 +23,32 @@ import pandas as pd
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from dinerank.plans.writes import run_folder, write_table
+
 # Rows of one bucket, and queries, that a task compares at a time.
 BLOCK_ROWS = 20_000
+# Settings to choose from: projections of a table, and widths of a cell in distances to the neighbours sought.
+PROJECTIONS = (2, 4, 6, 8)
+WIDTHS = (2.5, 4.0)
+# Sending a query to a bucket takes about as long as comparing it with so many vectors.
+VISIT_ROWS = 500
+TRIED_QUERIES = 48
 FOUND = "query_id long, vec_id long, score double"
 
 
 @dataclass(frozen=True)
 class HashTables:
-    """Projections of all tables, cell width, and the fitted sample."""
+    """Projections of all tables, cell width, and the fitted sample.
+
+    The neighbours sought lie about as far away as the ``place``-th neighbour in the sample.
+    """
 
     directions: np.ndarray  # tables x dimensions x projections
     offsets: np.ndarray  # tables x projections
     width: float
     sample: np.ndarray
     recall: float
-    k: int
+    place: int
 
     def cells(self, vectors: np.ndarray, table: int) -> np.ndarray:
         """Projections of the vectors in units of the cell width."""
@@ -48,9 +62,9 @@ def usable(vector: str) -> F.Column:
     return v.isNotNull() & finite & F.exists(v, lambda x: x != 0)
 
 
-def fit_tables(vectors: DataFrame, k: int, tables: int, projections: int, recall: float,
-               sample_rows: int, seed: int) -> HashTables | None:
-    """Draws the projections and fits the cell width to a bounded sample.
+def fit_tables(vectors: DataFrame, n: int, k: int, tables: int, recall: float, sample_rows: int,
+               seed: int) -> HashTables | None:
+    """Draws the projections that leave the least work for ``n`` vectors, judged by a bounded sample.
 
     The sample holds the ``sample_rows`` rows with the lowest hashed ids. The
     dimension is the one most of them have. None without vectors.
@@ -59,13 +73,38 @@ def fit_tables(vectors: DataFrame, k: int, tables: int, projections: int, recall
     if not rows:
         return None
     sizes = [len(r.vector) for r in rows]
-    dimension = max(set(sizes), key=lambda n: (sizes.count(n), n))
-    sample = np.array([r.vector for r in rows if len(r.vector) == dimension], dtype=np.float64)
-    random = np.random.default_rng(seed)
-    near = neighbour_distance(sample[:256], sample, k)
-    width = float(np.median(near)) * 1.25 or float(np.linalg.norm(sample, axis=1).mean())
-    return HashTables(random.normal(size=(tables, dimension, projections)),
-                      random.uniform(size=(tables, projections)), width, sample, recall, k)
+    dimension = max(set(sizes), key=lambda size: (sizes.count(size), size))
+    return best_tables(np.array([r.vector for r in rows if len(r.vector) == dimension], dtype=np.float64),
+                       n, k, tables, recall, seed)
+
+
+def best_tables(sample: np.ndarray, n: int, k: int, tables: int, recall: float, seed: int) -> HashTables:
+    """Of all settings, the one with the fewest expected comparisons and visits of a query."""
+    # The sample is thinner than the table, so fewer of its vectors are as near; two more allow for chance.
+    place = min(k, math.ceil(k * len(sample) / max(n, 1)) + 2)
+    tried = sample[:TRIED_QUERIES]
+    near = neighbour_distance(tried, sample, place)
+    unit = float(np.median(near)) or float(np.linalg.norm(sample, axis=1).mean())
+    found = []
+    for projections, width in itertools.product(PROJECTIONS, WIDTHS):
+        random = np.random.default_rng(seed)
+        hashes = HashTables(random.normal(size=(tables, sample.shape[1], projections)),
+                            random.uniform(size=(tables, projections)), unit * width, sample, recall, place)
+        share, visits = expected_work(hashes, tried, near)
+        found.append((share * n + visits * VISIT_ROWS, hashes))
+    return min(found, key=lambda work: work[0])[1]
+
+
+def expected_work(hashes: HashTables, queries: np.ndarray, near: np.ndarray) -> tuple[float, float]:
+    """The share of all vectors that a query is compared with, all tables added up, and the buckets it visits."""
+    met = visits = 0
+    for table in range(len(hashes.directions)):
+        keys = np.sort(bucket_keys(np.floor(hashes.cells(hashes.sample, table))))
+        for query, distance in zip(queries, near):
+            visited = probes(hashes, query, distance, table)
+            visits += len(visited)
+            met += int((np.searchsorted(keys, visited, "right") - np.searchsorted(keys, visited, "left")).sum())
+    return met / len(queries) / len(hashes.sample), visits / len(queries)
 
 
 def neighbour_distance(queries: np.ndarray, vectors: np.ndarray, k: int) -> np.ndarray:
@@ -117,7 +156,7 @@ def probes(hashes: HashTables, query: np.ndarray, distance: float, table: int) -
 
 
 def nearest_vectors(df: DataFrame, queries: F.Column, k: int = 10, id_column: str = "vec_id",
-                    vector_column: str = "embedding", tables: int = 2, projections: int = 4,
+                    vector_column: str = "embedding", tables: int = 2,
                     recall: float = 0.97, sample_rows: int = 4096, seed: int = 7) -> DataFrame:
     """The k nearest rows found for every row of ``df`` that meets ``queries``.
 
@@ -135,7 +174,8 @@ def nearest_vectors(df: DataFrame, queries: F.Column, k: int = 10, id_column: st
         F.col(vector_column).cast("array<double>").alias("vector"),
         F.coalesce(queries, F.lit(False)).alias("is_query"),
     ).dropDuplicates(["vec_id"])
-    hashes = fit_tables(rows, k, tables, projections, recall, sample_rows, seed)
+    counts = rows.agg(F.count("*").alias("n"), F.count_if("is_query").alias("q")).first()
+    hashes = fit_tables(rows, counts.n, k, tables, recall, sample_rows, seed)
     if hashes is None:
         return spark.createDataFrame([], "query_id long, rank int, vec_id long, score double")
     rows = rows.where(F.size("vector") == hashes.sample.shape[1])
@@ -152,20 +192,20 @@ def nearest_vectors(df: DataFrame, queries: F.Column, k: int = 10, id_column: st
     def visits(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for batch in batches:
             for query_id, vector in zip(batch["vec_id"], batch["vector"]):
-                near = neighbour_distance(vector[None, :], hashes.sample, k)[0]
+                near = neighbour_distance(vector[None, :], hashes.sample, hashes.place)[0]
                 for table in range(tables):
                     keys = probes(hashes, vector, near, table)
-                    yield pd.DataFrame({"part": table, "bucket": keys, "query_id": query_id,
-                                        "query": [vector] * len(keys)})
+                    yield pd.DataFrame({"part": table, "bucket": keys, "query_id": query_id})
 
-    counts = rows.agg(F.count("*").alias("n"), F.count_if("is_query").alias("q")).first()
     indexed = rows.select("vec_id", "vector").mapInPandas(
         index, "part int, bucket long, vec_id long, vector array<double>")
-    sizes = indexed.groupBy("part", "bucket").agg(F.ceil(F.count("*") / BLOCK_ROWS).cast("int").alias("blocks"))
-    visited = rows.where("is_query").select("vec_id", "vector").mapInPandas(
-        visits, "part int, bucket long, query_id long, query array<double>")
-    found = _compare(indexed.join(sizes, ["part", "bucket"]), visited.join(sizes, ["part", "bucket"]), k,
-                     math.ceil(counts.q / BLOCK_ROWS))
+    visited = write_table(rows.where("is_query").select("vec_id", "vector").mapInPandas(
+        visits, "part int, bucket long, query_id long"), f"{run_folder(spark, 'nearest_vectors')}/visits")
+    # Large buckets are cut into blocks of vectors and, where many queries visit them, of queries.
+    sizes = _blocks(indexed, "blocks").join(_blocks(visited, "query_blocks"), ["part", "bucket"])
+    asking = rows.where("is_query").select(F.col("vec_id").alias("query_id"), F.col("vector").alias("query"))
+    found = _compare(indexed.join(sizes, ["part", "bucket"]),
+                     visited.join(sizes, ["part", "bucket"]).join(asking, "query_id"), k)
     found = _nearest(found, k).checkpoint()
 
     enough = min(k, counts.n - 1)
@@ -173,17 +213,23 @@ def nearest_vectors(df: DataFrame, queries: F.Column, k: int = 10, id_column: st
     short = rows.where("is_query").join(served, rows.vec_id == served.query_id, "left_anti")
     if enough > 0 and not short.isEmpty():
         blocks = math.ceil(counts.n / BLOCK_ROWS)
+        one_block, query_blocks = F.lit(1).alias("blocks"), F.lit(math.ceil(counts.q / BLOCK_ROWS)).alias("query_blocks")
         everywhere = rows.select(F.lit(0).alias("part"), F.pmod(F.xxhash64("vec_id"), F.lit(blocks)).alias("bucket"),
-                                 "vec_id", "vector", F.lit(1).alias("blocks"))
+                                 "vec_id", "vector", one_block, query_blocks)
         asked = short.select(F.lit(0).alias("part"), F.explode(F.sequence(F.lit(0), F.lit(blocks - 1))).cast("long")
                              .alias("bucket"), F.col("vec_id").alias("query_id"), F.col("vector").alias("query"),
-                             F.lit(1).alias("blocks"))
-        rest = _nearest(_compare(everywhere, asked, k, math.ceil(counts.q / BLOCK_ROWS)), k)
+                             one_block, query_blocks)
+        rest = _nearest(_compare(everywhere, asked, k), k)
         found = found.join(rest.select("query_id").distinct(), "query_id", "left_anti").unionByName(rest)
     return found.select("query_id", "rank", "vec_id", "score")
 
 
-def _compare(indexed: DataFrame, visited: DataFrame, k: int, query_blocks: int) -> DataFrame:
+def _blocks(rows: DataFrame, name: str) -> DataFrame:
+    """How many blocks of bounded size the rows of each bucket make."""
+    return rows.groupBy("part", "bucket").agg(F.ceil(F.count("*") / BLOCK_ROWS).cast("int").alias(name))
+
+
+def _compare(indexed: DataFrame, visited: DataFrame, k: int) -> DataFrame:
     """Exact distances of queries and vectors that meet in a bucket: the k best of each block."""
 
     def rank(vectors: pd.DataFrame, queries: pd.DataFrame) -> pd.DataFrame:
@@ -205,11 +251,12 @@ def _compare(indexed: DataFrame, visited: DataFrame, k: int, query_blocks: int)
         return pd.concat(out)
 
     salted = indexed.withColumn("block", F.pmod(F.xxhash64("vec_id"), "blocks").cast("int")).withColumn(
-        "asked", F.explode(F.sequence(F.lit(0), F.lit(max(query_blocks, 1) - 1))))
+        "asked", F.explode(F.sequence(F.lit(0), F.col("query_blocks") - 1)))
     spread = visited.withColumn("block", F.explode(F.sequence(F.lit(0), F.col("blocks") - 1))).withColumn(
-        "asked", F.pmod(F.hash("query_id"), F.lit(max(query_blocks, 1))))
+        "asked", F.pmod(F.hash("query_id"), "query_blocks"))
     key = ["part", "bucket", "block", "asked"]
-    return salted.drop("blocks").groupBy(key).cogroup(spread.drop("blocks").groupBy(key)).applyInPandas(rank, FOUND)
+    return salted.drop("blocks", "query_blocks").groupBy(key).cogroup(
+        spread.drop("blocks", "query_blocks").groupBy(key)).applyInPandas(rank, FOUND)
 
 
 def _nearest(found: DataFrame, k: int) -> DataFrame:

@@ -6,9 +6,10 @@ import numpy as np
 from pyspark.sql import functions as F
 
 from dinerank.llm import html_text
+from dinerank.llm import nearest_vectors as nearest_vectors_module
 from dinerank.llm.host_trust import UrlRule, judge_pages, spread
 from dinerank.llm.html_text import extract_text, main_text
-from dinerank.llm.nearest_vectors import nearest_vectors
+from dinerank.llm.nearest_vectors import best_tables, expected_work, nearest_vectors, neighbour_distance
 from dinerank.llm.warc import archive_pages, payload_digest
 
 PAGE = """<!DOCTYPE html><html><head><title>T</title><style>p{}</style><script>var a="</p>";</script></head>
@@ -146,3 +147,21 @@ def test_nearest_vectors_against_all_pairs(spark):
     few = nearest_vectors(df.where("vec_id in (0, 1, 2, 2000)"), F.col("vec_id") == 0)
     assert few.count() == 2
     assert nearest_vectors(df.limit(0), F.lit(True)).count() == 0
+
+
+def test_clustered_vectors_are_found_with_little_work(spark, monkeypatch):
+    # Cheap visits give this small table the fine buckets of a large one.
+    monkeypatch.setattr(nearest_vectors_module, "VISIT_ROWS", 5)
+    random = np.random.default_rng(3)
+    centres = random.normal(size=(80, 32)) / np.sqrt(32)
+    vectors = centres[random.integers(0, 80, 6000)] + 0.03 * random.normal(size=(6000, 32))
+    hashes = best_tables(vectors[:2000], len(vectors), 10, 2, 0.97, 7)
+    share, _ = expected_work(hashes, vectors[2000:2100], neighbour_distance(vectors[2000:2100], vectors[:2000], hashes.place))
+    assert share < 0.1
+    rows = spark.createDataFrame([(i, v.tolist()) for i, v in enumerate(vectors)], "vec_id long, embedding array<double>")
+    found = nearest_vectors(rows, F.col("vec_id") % 50 == 0).collect()
+    exact = set()
+    for i in range(0, 6000, 50):
+        distances = np.sqrt(((vectors - vectors[i]) ** 2).sum(1))
+        exact |= {(i, int(j)) for j in np.argsort(distances) if j != i and distances[j] <= np.sort(distances)[10]}
+    assert len(found) == 1200 and len({(r.query_id, r.vec_id) for r in found} & exact) >= 0.9 * 1200
