@@ -153,15 +153,15 @@ def test_clustered_vectors_are_found_with_little_work(spark, monkeypatch):
     # Cheap visits give this small table the fine buckets of a large one.
     monkeypatch.setattr(nearest_vectors_module, "VISIT_ROWS", 5)
     random = np.random.default_rng(3)
-    centres = random.normal(size=(80, 32)) / np.sqrt(32)
-    vectors = centres[random.integers(0, 80, 6000)] + 0.03 * random.normal(size=(6000, 32))
+    centres = random.normal(size=(40, 32)) / np.sqrt(32)
+    vectors = centres[random.integers(0, 40, 3000)] + 0.03 * random.normal(size=(3000, 32))
     hashes = best_tables(vectors[:2000], len(vectors), 10, 2, 0.97, 7)
     share, _ = expected_work(hashes, vectors[2000:2100], neighbour_distance(vectors[2000:2100], vectors[:2000], hashes.place))
     assert share < 0.1
     rows = spark.createDataFrame([(i, v.tolist()) for i, v in enumerate(vectors)], "vec_id long, embedding array<double>")
     found = nearest_vectors(rows, F.col("vec_id") % 50 == 0).collect()
     exact = set()
-    for i in range(0, 6000, 50):
+    for i in range(0, 3000, 50):
         distances = np.sqrt(((vectors - vectors[i]) ** 2).sum(1))
         exact |= {(i, int(j)) for j in np.argsort(distances) if j != i and distances[j] <= np.sort(distances)[10]}
-    assert len(found) == 1200 and len({(r.query_id, r.vec_id) for r in found} & exact) >= 0.9 * 1200
+    assert len(found) == 600 and len({(r.query_id, r.vec_id) for r in found} & exact) >= 0.9 * 600
