@@ -16,8 +16,10 @@ from pyspark.sql import DataFrame
 from dinerank.session import work_root
 
 DEFAULT_SEED = 42
-# Training rows per ALS block, and the fewest blocks, so that small fits run in parallel too.
-ROWS_PER_BLOCK = 500_000
+# Training rows per ALS block, and the fewest blocks, so that small fits run in parallel too. Every
+# iteration sends each vector to all blocks that hold ratings of it, so more blocks shuffle more. A
+# rating takes 8 bytes of a block, and some 40 while the block is built.
+ROWS_PER_BLOCK = 10_000_000
 LEAST_BLOCKS = 4
 
 

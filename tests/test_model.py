@@ -10,6 +10,7 @@ import numpy as np
 import pytest
 
 from dinerank import operators as op
+from dinerank.operators.model import blocks_for
 
 RANK = 3
 
@@ -143,3 +144,9 @@ def test_stored_fit_fits_once(spark, planted, scratch_dir):
     assert sorted(map(tuple, uf1.collect())) == sorted(map(tuple, uf2.collect()))
     assert if1.count() == if2.count() > 0
     assert len(glob.glob(os.path.join(store, "attempt-*"))) == 1
+
+
+def test_large_fits_keep_few_blocks():
+    """Each iteration sends a vector to every block with ratings of it, so blocks must not multiply with the rows."""
+    assert blocks_for(None, rows=1_000) == blocks_for(None, rows=40_000_000) == 4
+    assert blocks_for(None, rows=400_000_000) == 40
