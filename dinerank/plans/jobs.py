@@ -272,7 +272,7 @@ def fitted_factors(spark: SparkSession, train: DataFrame, rank: int = 8, reg_par
 
 def fit_als(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Factors of ALS (rank 8, reg_param 0.1, 10 iterations) on the train split."""
-    train, _, _ = _train_validation_test(ReviewInputs(spark, tables_dir))
+    train, _, _ = _train_validation_test(ReviewInputs(spark, tables_dir, durable=True))
     return op.factors_long(*fitted_factors(spark, train))
 
 
@@ -322,7 +322,7 @@ def evaluate_best(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def resume_grid_search(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Grid search whose finished trials are stored and never refitted on restart."""
-    train, validation, _ = _train_validation_test(ReviewInputs(spark, tables_dir))
+    train, validation, _ = _train_validation_test(ReviewInputs(spark, tables_dir, durable=True))
     trials, _ = stored_grid(spark, train, validation)
     return trials
 

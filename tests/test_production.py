@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from dinerank import operators as op
 from dinerank.operators import community
-from dinerank.plans import production
+from dinerank.plans import jobs, production
 from dinerank.plans.inputs import ReviewInputs
 from tests.builders import business, businesses_df
 from tests.oracle import compare
@@ -70,3 +70,18 @@ def test_popular_friends_do_not_multiply_shuffled_rows(spark):
     assert len(rows) == 80
     assert (rows["u1", 1], rows["u1", 2]) == (("b20", 2, 2.5), ("b00", 1, 4.0))
     assert (rows["u0", 1], rows["u0", 2]) == (("b00", 1, 4.0), ("b01", 1, 4.0))
+
+
+@pytest.mark.parametrize("job", [jobs.resume_grid_search])
+def test_grid_jobs_compare_repeated_reviews_once(spark, sf001, monkeypatch, job):
+    """The many passes over the ratings read the stored reviews without repeats, not the raw ones."""
+    class Reached(Exception):
+        pass
+
+    def grid(spark, train, validation):
+        assert all("enriched_reviews" in file for file in train.inputFiles() + validation.inputFiles())
+        raise Reached
+
+    monkeypatch.setattr(jobs, "stored_grid", grid)
+    with pytest.raises(Reached):
+        job(spark, sf001)
