@@ -297,7 +297,7 @@ def stored_grid(spark: SparkSession, train: DataFrame, validation: DataFrame) ->
 
 
 def _grid(spark: SparkSession, tables_dir: str) -> tuple[DataFrame, Trial, DataFrame]:
-    train, validation, test = _train_validation_test(ReviewInputs(spark, tables_dir))
+    train, validation, test = _train_validation_test(ReviewInputs(spark, tables_dir, durable=True))
     trials, best = stored_grid(spark, train, validation)
     return trials, best, test
 

@@ -72,7 +72,7 @@ def test_popular_friends_do_not_multiply_shuffled_rows(spark):
     assert (rows["u0", 1], rows["u0", 2]) == (("b00", 1, 4.0), ("b01", 1, 4.0))
 
 
-@pytest.mark.parametrize("job", [jobs.resume_grid_search])
+@pytest.mark.parametrize("job", [jobs.resume_grid_search, jobs.evaluate_best])
 def test_grid_jobs_compare_repeated_reviews_once(spark, sf001, monkeypatch, job):
     """The many passes over the ratings read the stored reviews without repeats, not the raw ones."""
     class Reached(Exception):
