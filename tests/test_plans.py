@@ -66,3 +66,16 @@ def test_unseen_pairs_are_spread_over_partitions(spark):
     pairs = op.unseen_candidates(users, items, seen)
     assert pairs.count() == 50 * 39
     assert pairs.select(F.spark_partition_id()).distinct().count() > 1
+
+
+def test_texts_of_a_dominant_business_are_spread(spark, sf001):
+    """With a catalogue too large to broadcast, reviews are compared where their whole row puts them, and never sorted."""
+    before = spark.conf.get("spark.sql.autoBroadcastJoinThreshold")
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+    try:
+        for job in (jobs.enrich_reviews, jobs.enrich_reviews_wide):
+            text = plan_text(job(spark, sf001))
+            assert "ShuffledHashJoin" in text and "SortMergeJoin" not in text
+            assert re.search(r"hashpartitioning\(review_id#\d+, user_id#\d+, business_id#\d+, stars#\d+, date#\d+, text#\d+", text)
+    finally:
+        spark.conf.set("spark.sql.autoBroadcastJoinThreshold", before)
