@@ -46,3 +46,12 @@ def test_every_batch_and_restart_equals_a_recount(spark, sf001, scratch_dir):
     live_counts.compact_changes(spark, folder)
     assert live_counts.latest_snapshot(spark, folder)[0] == 2
     assert normalise(live_counts.restaurant_counts(live_counts.current_totals(spark, folder), restaurants).collect()) == normalise(recount.collect())
+
+
+def test_stored_reviews_stay_out_of_the_stream(spark, sf001, scratch_dir):
+    """Only reviews of the feed are kept as state; each notes once that its stored rows no longer count."""
+    folder = os.path.join(scratch_dir, "noted")
+    live_counts.follow_feed(spark, load_reviews(spark, sf001), f"{sf001}/review_feed.parquet", folder)
+    noted = spark.read.parquet(f"{folder}/changes").where("replaced IS NOT NULL")
+    fed = decode_review_feed(load_review_feed(spark, sf001)).where("reason IS NULL").select("review_id").distinct()
+    assert sorted(r["replaced"] for r in noted.collect()) == sorted(r["review_id"] for r in fed.collect())
