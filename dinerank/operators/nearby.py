@@ -32,8 +32,9 @@ WHERE position <= 10
 RADIUS_M = 6_371_000
 # Sides of the cubes in metres; one of the widest and its neighbours hold the whole sphere.
 SIDES_M = [100 * 4**k for k in range(9)]
-# The search starts with the widest cubes that hold no more locations than this.
-CROWD = 500
+# The search starts with the widest cubes that hold no more locations than this. A location is compared
+# with those of up to 27 cubes, so a larger crowd costs more than the few that have to look again.
+CROWD = 50
 
 
 def distance_m(a: str, b: str) -> Column:
@@ -78,10 +79,13 @@ def nearby_places(places: DataFrame, n: int = 10, crowd: int = CROWD) -> DataFra
     around = F.explode(F.array(*[F.struct(*[F.lit(s).alias(c) for s, c in zip((i, j, k), "xyz")])
                                  for i in (-1, 0, 1) for j in (-1, 0, 1) for k in (-1, 0, 1)])).alias("shift")
     nearest = Window.partitionBy("at").orderBy("distance_m", "near_id")
+    partitions = int(places.sparkSession.conf.get("spark.sql.shuffle.partitions"))
     searching, settled = locations, []
     for side in SIDES_M[fitting or 0 :]:
-        cubes = locations.select(cube(side).alias("cube"), F.col("at").alias("other"), "ids")
-        asked = searching.select("at", "x", "y", "z", around).select("at", cube(side, F.col("shift")).alias("cube"))
+        cubes = locations.select(cube(side).alias("cube"), F.col("at").alias("other"), "ids").repartition(partitions, "cube")
+        # The pairs are many more than what they are made from, so adaptive execution must not merge the partitions.
+        asked = searching.select("at", "x", "y", "z", around).select("at", cube(side, F.col("shift")).alias("cube")).repartition(
+            partitions, "cube")
         found = asked.join(cubes, "cube").select("at", distance_m("at", "other").alias("distance_m"), F.explode("ids").alias("near_id"))
         best = found.withColumn("k", F.row_number().over(nearest)).where(F.col("k") <= n + 1).groupBy("at").agg(
             F.sort_array(F.collect_list(F.struct("distance_m", "near_id"))).alias("near"))

@@ -46,3 +46,14 @@ def test_few_places_get_few_neighbours(spark):
     df = spark.createDataFrame([("a", "A", 0.0, 0.0), ("b", None, 0.0, 180.0)], "business_id string, name string, latitude double, longitude double")
     assert sorted(map(tuple, op.nearby_places(df).collect())) == [("a", 1, "b", None, 20015087), ("b", 1, "a", "A", 20015087)]
     assert op.nearby_places(df.limit(0)).count() == 0
+
+
+def test_pairs_are_spread_over_partitions(spark, monkeypatch):
+    """A few small rows make many pairs, so their partitions must not be merged by size."""
+    plans, write = [], nearby.write_table
+    monkeypatch.setattr(nearby, "write_table", lambda df, path: (
+        plans.append((path, df._jdf.queryExecution().executedPlan().toString())), write(df, path))[1])
+    places = spark.range(60).selectExpr("cast(id as string) business_id", "'x' name", "40 + id / 100 latitude", "-74 + id / 90 longitude")
+    assert nearby.nearby_places(places).count() == 600
+    searches = [plan for path, plan in plans if "/side-" in path]
+    assert searches and all("REPARTITION_BY_NUM" in plan for plan in searches)
