@@ -69,13 +69,13 @@ def test_unseen_pairs_are_spread_over_partitions(spark):
 
 
 def test_texts_of_a_dominant_business_are_spread(spark, sf001):
-    """With a catalogue too large to broadcast, reviews are compared where their whole row puts them, and never sorted."""
+    """With a catalogue too large to broadcast, repeated reviews go before the join, which does not sort."""
     before = spark.conf.get("spark.sql.autoBroadcastJoinThreshold")
     spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
     try:
         for job in (jobs.enrich_reviews, jobs.enrich_reviews_wide):
             text = plan_text(job(spark, sf001))
             assert "ShuffledHashJoin" in text and "SortMergeJoin" not in text
-            assert re.search(r"hashpartitioning\(review_id#\d+, user_id#\d+, business_id#\d+, stars#\d+, date#\d+, text#\d+", text)
+            assert text.index("ShuffledHashJoin") < text.index("Aggregate")    # repeats go before the join
     finally:
         spark.conf.set("spark.sql.autoBroadcastJoinThreshold", before)
