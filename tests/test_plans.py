@@ -5,6 +5,7 @@ from __future__ import annotations
 import contextlib
 import io
 import re
+from pathlib import Path
 
 from pyspark.sql import functions as F
 
@@ -68,6 +69,18 @@ def test_unseen_pairs_are_spread_over_partitions(spark):
     assert pairs.select(F.spark_partition_id()).distinct().count() > 1
 
 
+def test_files_of_pairs_stay_small_with_a_large_catalogue(spark, scratch_dir):
+    users = spark.range(200).select(F.sha1(F.col("id").cast("string")).alias("user_id"))
+    items = spark.range(20_000).select(F.hash("id").alias("item")).distinct()
+    seen = op.cohort_keys(users).select("user", F.hash(F.lit(3).cast("long")).alias("item"))
+    for name, pairs in [("unseen", op.unseen_candidates(users, items, seen))]:
+        pairs.write.parquet(f"{scratch_dir}/{name}")
+        size = sum(file.stat().st_size for file in Path(scratch_dir, name).glob("*.parquet"))
+        rows = spark.read.parquet(f"{scratch_dir}/{name}").distinct().count()
+        assert rows == 200 * (items.count() - (name == "unseen"))
+        assert size < rows
+
+
 def test_texts_of_a_dominant_business_are_spread(spark, sf001):
     """With a catalogue too large to broadcast, repeated reviews go before the join, which does not sort."""
     before = spark.conf.get("spark.sql.autoBroadcastJoinThreshold")
