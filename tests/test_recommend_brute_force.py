@@ -5,10 +5,13 @@ from __future__ import annotations
 import math
 
 import numpy as np
+import pandas as pd
 import pytest
 
 from dinerank import operators as op
 from dinerank.functions import java_string_hash
+from dinerank.operators.preference import outranked
+from dinerank.operators.recommendation import BlockScores, best_of_block
 
 
 @pytest.mark.parametrize("max_items", [1000, 7])
@@ -49,6 +52,33 @@ def test_recommend_matches_brute_force(spark, max_items):
         assert [pos for pos, _, _ in have] == list(range(1, len(want) + 1))
 
 
+def test_scores_that_differ_by_less_than_rounding_are_ranked_exactly():
+    """Products in single precision cannot tell these items apart."""
+    rng = np.random.default_rng(3)
+    items = pd.DataFrame({"item": np.arange(500), "itf": [[1.0, x] for x in rng.permutation(500) * 1e-12]})
+    users = pd.DataFrame({"user": range(300), "uf": [[1.0, 1.0]] * 300, "seen": [None, [3, 7, 900]] * 150,
+                          "marks": [[1.0 + 250e-12], [1.0 + i * 1e-12 for i in range(100, 140)]] * 150})
+    scores = {i: v[0] + v[1] for i, v in zip(items["item"], items["itf"])}
+    best = best_of_block(users, items.sample(frac=1, random_state=1), 10, 2).groupby("user")["item"].agg(list)
+    above = pairs = 0
+    for user, seen, marks in zip(users["user"], users["seen"], users["marks"]):
+        left = [i for i in scores if i not in (seen or [])]
+        assert best[user] == sorted(left, key=lambda i: (-scores[i], i))[:10]
+        others = np.array([scores[i] for i in left])
+        above += sum((others < m).sum() + (others == m).sum() / 2 for m in marks)
+        pairs += len(others) * len(marks)
+    assert outranked(users, items, 2) == (above, pairs)
+
+
+def test_scoring_a_block_makes_no_pass_over_it_for_each_user():
+    """Users are scored together: a thousand of them take a few matrix products."""
+    rng = np.random.default_rng(4)
+    items = pd.DataFrame({"item": np.arange(2_000), "itf": list(rng.normal(size=(2_000, 8)))})
+    users = pd.DataFrame({"user": range(1_000), "uf": list(rng.normal(size=(1_000, 8))), "seen": [None] * 1_000})
+    parts = list(BlockScores(users, items, 8).parts(-np.inf))
+    assert len(parts) < 10 and sum(len(scores) for _, scores, _ in parts) == 1_000
+
+
 def test_rmse_matches_brute_force(spark):
     rng = np.random.default_rng(5)
     rows = [(int(rng.integers(0, 8)), int(rng.integers(0, 6)), float(rng.integers(1, 6))) for _ in range(200)]
