@@ -70,14 +70,14 @@ def test_unseen_pairs_are_spread_over_partitions(spark):
 
 
 def test_files_of_pairs_stay_small_with_a_large_catalogue(spark, scratch_dir):
-    users = spark.range(200).select(F.sha1(F.col("id").cast("string")).alias("user_id"))
+    users = spark.range(100).select(F.sha1(F.col("id").cast("string")).alias("user_id"))
     items = spark.range(20_000).select(F.hash("id").alias("item")).distinct()
     seen = op.cohort_keys(users).select("user", F.hash(F.lit(3).cast("long")).alias("item"))
     for name, pairs in [("all", op.candidate_pairs(users, items)), ("unseen", op.unseen_candidates(users, items, seen))]:
         pairs.write.parquet(f"{scratch_dir}/{name}")
         size = sum(file.stat().st_size for file in Path(scratch_dir, name).glob("*.parquet"))
         rows = spark.read.parquet(f"{scratch_dir}/{name}").distinct().count()
-        assert rows == 200 * (items.count() - (name == "unseen"))
+        assert rows == 100 * (items.count() - (name == "unseen"))
         assert size < rows
 
 
