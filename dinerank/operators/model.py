@@ -21,6 +21,9 @@ DEFAULT_SEED = 42
 # rating takes 8 bytes of a block, and some 40 while the block is built.
 ROWS_PER_BLOCK = 10_000_000
 LEAST_BLOCKS = 4
+# A block of ratings by user takes the ratings of this many blocks, one by item those of twice as many: there
+# are more users than items, so sending the users' vectors to several blocks costs most.
+BLOCKS_JOINED = 2
 
 
 def blocks_for(df: DataFrame, rows: int | None = None) -> int:
@@ -58,8 +61,8 @@ def fit_als(train: DataFrame, rank: int = 8, reg_param: float = 0.1, max_iter: i
         alpha=confidence or 1.0,
         nonnegative=False,
         coldStartStrategy="drop",
-        numUserBlocks=blocks,
-        numItemBlocks=blocks,
+        numUserBlocks=math.ceil(blocks / BLOCKS_JOINED),
+        numItemBlocks=math.ceil(blocks / (2 * BLOCKS_JOINED)),
         checkpointInterval=checkpoint_interval,
     )
     return als.fit(train.select("user", "item", "rating"))

@@ -150,3 +150,10 @@ def test_large_fits_keep_few_blocks():
     """Each iteration sends a vector to every block with ratings of it, so blocks must not multiply with the rows."""
     assert blocks_for(None, rows=1_000) == blocks_for(None, rows=40_000_000) == 4
     assert blocks_for(None, rows=400_000_000) == 40
+
+
+def test_vectors_are_sent_to_few_blocks(spark, planted):
+    """A user's vector goes to each block of items with ratings of it, an item's to each block of users."""
+    model = op.fit_als(planted[0], rank=2, max_iter=1, num_blocks=4)
+    assert model.userFactors.rdd.getNumPartitions() == 2
+    assert model.itemFactors.rdd.getNumPartitions() == 1
