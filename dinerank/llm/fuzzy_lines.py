@@ -116,7 +116,8 @@ def linked_lines(groups: pd.DataFrame, similarity: float) -> np.ndarray:
     # Row and 40 bits of the hash in one number, so that one sort gives the distinct shingles of every row.
     low = np.uint64(40)
     rows = np.repeat(np.arange(len(groups), dtype=np.uint64), np.diff(lines.bounds))
-    sets = np.unique((rows << low) + (lines.shingles >> np.uint64(24)))
+    sets = np.sort((rows << low) + (lines.shingles >> np.uint64(24)))
+    sets = sets[np.concatenate(([True], sets[1:] != sets[:-1]))]
     bounds = np.searchsorted(sets, np.arange(len(groups) + 1, dtype=np.uint64) << low)
     sizes = np.diff(bounds)
     own = groups["own"].to_numpy()
@@ -215,7 +216,7 @@ def similar_lines(docs: DataFrame, similarity: float = 0.8, min_chars: int = 10,
     signed = write_table(line_signatures(texts, min_chars), f"{folder}/signatures")
     marks = write_table(signed.groupBy("mark").agg(F.min(F.struct("doc_id", "place")).alias("first"), F.count("*").alias("n")),
                         f"{folder}/marks")
-    banded = signed.select("mark", F.explode(F.array_distinct(F.array(*BANDS))).alias("band"))
+    banded = signed.select("mark", F.explode(F.array(*BANDS)).alias("band"))
     # Bands with the same smallest mark are compared as one group.
     hubs = banded.groupBy("band").agg(F.min("mark").alias("hub"), F.max("mark").alias("last")).where("hub != last")
     members = write_table(banded.join(hubs, "band").select("hub", "mark").distinct(), f"{folder}/members")
